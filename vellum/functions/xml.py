@@ -22,19 +22,32 @@ from pyspark.sql.functions import pandas_udf
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def is_well_formed(text: str | None) -> bool | None:
-    """One root element, an optional XML declaration first, only white space outside.
+def xml_problem(text: str | None) -> str | None:
+    """Why a document is not well-formed XML, or None when it is (or is NULL).
 
-    The declared encoding is ignored: the text is already decoded.
+    Well-formed: one root element, an optional XML declaration first, only
+    white space outside. The declared encoding is ignored: the text is
+    already decoded.
     """
     if text is None:
         return None
     parser = expat.ParserCreate(encoding="UTF-8")
     try:
         parser.Parse(text.encode("utf-8", "surrogatepass"), True)
-        return True
-    except (expat.ExpatError, ValueError, UnicodeError):
-        return False
+        return None
+    except expat.ExpatError as e:
+        return f"not well-formed XML: {e}"
+    except (ValueError, UnicodeError) as e:
+        return f"unreadable text: {e}"
+
+
+def is_well_formed(text: str | None) -> bool | None:
+    return None if text is None else xml_problem(text) is None
+
+
+@pandas_udf("string")
+def _xml_problem_udf(s: pd.Series) -> pd.Series:
+    return s.map(xml_problem, na_action="ignore")
 
 
 @pandas_udf("boolean")
@@ -48,6 +61,12 @@ def well_formed(c: Column | str) -> Column:
     return _well_formed_udf(c)
 
 
+def xml_problem_col(c: Column | str) -> Column:
+    """The parser's reason a document is not well-formed; NULL when it is, or when NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return _xml_problem_udf(c)
+
+
 def _elem(name: str) -> str:
     # Element step matching a local name in any namespace, at any depth.
     return f"//*[local-name()='{name}']"
