@@ -19,32 +19,60 @@ def java_quote(s: str) -> str:
     return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda over Columns).
+
+    The optimiser inlines named intermediate columns into every place that
+    uses them (filters pushed below projections included); binding through a
+    one-element ``transform`` keeps each costly expression evaluated once and
+    the plan size linear.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def mask_comments(text: Column) -> Column:
     """Replace every ``<!-- ... -->`` with spaces of the same length; an unclosed one stays."""
-    pieces = F.split(text, COMMENT_RX, -1)
-    comments = F.regexp_extract_all(text, F.lit(f"({COMMENT_RX})"), 1)
-    rest = F.zip_with(comments, F.slice(pieces, 2, F.size(pieces)),
-                      lambda c, p: F.concat(F.repeat(F.lit(" "), F.length(c)), p))
-    return F.when(F.size(comments) == 0, text).otherwise(
-        F.concat(F.get(pieces, 0), F.array_join(rest, "")))
+    def blank(t: Column) -> Column:
+        pieces = F.split(t, COMMENT_RX, -1)
+        comments = F.regexp_extract_all(t, F.lit(f"({COMMENT_RX})"), 1)
+        rest = F.zip_with(comments, F.slice(pieces, 2, F.size(pieces)),
+                          lambda c, p: F.concat(F.repeat(F.lit(" "), F.length(c)), p))
+        return F.when(F.size(comments) == 0, t).otherwise(
+            F.concat(F.get(pieces, 0), F.array_join(rest, "")))
+    return let(text, blank)
+
+
+TAG_TYPE = "array<struct<start:int,len:int,text:string>>"
 
 
 def find_tags(blanked: Column, tag_rx: str) -> Column:
-    """All matches of ``tag_rx``: array<struct<start:int, len:int, text:string>>, in order."""
-    pieces = F.split(blanked, tag_rx, -1)
-    tags = F.regexp_extract_all(blanked, F.lit(f"({tag_rx})"), 1)
-    n = F.size(tags)
-
-    def start(i: Column) -> Column:
-        return (F.length(F.array_join(F.slice(pieces, 1, i + 1), ""))
-                + F.length(F.array_join(F.slice(tags, 1, i), "")))
-
-    return F.when(n > 0, F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(start(i).cast("int").alias("start"),
-                           F.length(F.get(tags, i)).cast("int").alias("len"),
-                           F.get(tags, i).alias("text")))).otherwise(
-        F.array().cast("array<struct<start:int,len:int,text:string>>"))
+    """All matches of ``tag_rx``: array<struct<start:int, len:int, text:string>>, in order.
+
+    Start offsets accumulate the lengths of the text between matches and of
+    the matches before, in one ``aggregate`` pass.
+    """
+    def spans(b: Column) -> Column:
+        parts = F.struct(F.split(b, tag_rx, -1).alias("p"),
+                         F.regexp_extract_all(b, F.lit(f"({tag_rx})"), 1).alias("t"))
+
+        def walk(pt: Column) -> Column:
+            p, t = pt["p"], pt["t"]
+            init = F.struct(F.array().cast(TAG_TYPE).alias("acc"), F.lit(0).alias("pos"))
+
+            def step(acc: Column, i: Column) -> Column:
+                start = acc["pos"] + F.length(F.get(p, i))
+                tag = F.get(t, i)
+                item = F.struct(start.cast("int").alias("start"),
+                                F.length(tag).cast("int").alias("len"), tag.alias("text"))
+                return F.struct(F.concat(acc["acc"], F.array(item)).alias("acc"),
+                                (start + F.length(tag)).alias("pos"))
+
+            return F.when(F.size(t) > 0, F.aggregate(
+                F.sequence(F.lit(0), F.size(t) - 1), init, step, lambda acc: acc["acc"])
+            ).otherwise(F.array().cast(TAG_TYPE))
+
+        return let(parts, walk)
+    return let(blanked, spans)
 
 
 def start_tag_rx(element: str) -> str:

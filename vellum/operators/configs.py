@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import codecs
-from vellum.functions.tags import (attribute_rx, attribute_value, find_tags, first_attribute_rx,
-                                   insert_attribute, java_quote, java_replacement, mask_comments,
-                                   set_first_attribute, start_tag_rx, CLOSE_RX)
+from vellum.functions.tags import (CLOSE_RX, attribute_rx, attribute_value, find_tags,
+                                   first_attribute_rx, insert_attribute, java_quote,
+                                   java_replacement, let, mask_comments, set_first_attribute,
+                                   start_tag_rx)
 
 # Install roots of the product on an application host.
 PRODUCT_ROOTS = [
@@ -94,49 +95,67 @@ def decode_configs(cfg: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- locating tags
 
-def _pick(tags: Column, ok) -> Column:
+LOCATED_FIELDS = ["tag_start", "tag_end", "tag_text"]
+
+
+def _locate(text: Column, tag_rx: str, choose) -> Column:
+    """struct<tag_start, tag_end, tag_text> of the chosen tag (all NULL when none).
+
+    ``choose(blanked, tags)`` returns the index of the chosen tag or NULL.
+    """
+    def with_blank(b: Column) -> Column:
+        def with_tags(tags: Column) -> Column:
+            def at(idx: Column) -> Column:
+                t = F.get(tags, idx)
+                return F.struct(t["start"].alias("tag_start"),
+                                (t["start"] + t["len"] - 1).cast("int").alias("tag_end"),
+                                F.substring(text, t["start"] + 1, t["len"]).alias("tag_text"))
+            return let(choose(b, tags), at)
+        return let(find_tags(b, tag_rx), with_tags)
+    return let(mask_comments(text), with_blank)
+
+
+def _first_index(tags: Column, ok) -> Column:
     """Index of the first tag satisfying ``ok`` (NULL when none)."""
     idx = F.filter(F.sequence(F.lit(0), F.size(tags) - 1), lambda i: ok(F.get(tags, i)))
     return F.when(F.size(tags) > 0, F.get(idx, 0))
 
 
-def _span(text: Column, tags: Column, idx: Column) -> list[Column]:
-    t = F.get(tags, idx)
-    start = t["start"]
-    return [start.alias("tag_start"), (start + t["len"] - 1).cast("int").alias("tag_end"),
-            F.substring(text, start + 1, t["len"]).alias("tag_text")]
+def settings_tag(text: Column, lookahead: int = LOOKAHEAD_CHARS) -> Column:
+    """The active ``<dataSettings ...>`` start tag: the first one followed by
+    ``<dataProviders`` within ``lookahead`` characters of its end, else the first one."""
+    def choose(blank: Column, tags: Column) -> Column:
+        def active(t: Column) -> Column:
+            after = F.substring(blank, t["start"] + t["len"] + 1, lookahead)
+            return after.rlike(PROVIDERS_OPEN_RX)
+        return F.coalesce(_first_index(tags, active), F.when(F.size(tags) > 0, F.lit(0)))
+    return _locate(text, SETTINGS_TAG_RX, choose)
 
 
-def locate_settings_tag(texts: DataFrame, lookahead: int = LOOKAHEAD_CHARS) -> DataFrame:
-    """The active ``<dataSettings ...>`` start tag: first one followed by ``<dataProviders``
-    within ``lookahead`` characters of its end, else the first one."""
-    blanked = mask_comments(F.col("text"))
-    d = texts.select("*", blanked.alias("_blank"))
-    tags = find_tags(F.col("_blank"), SETTINGS_TAG_RX)
-    d = d.withColumn("_tags", tags)
+def provider_name_rx(provider: str) -> str:
+    return rf"(?i)\sname\s*=\s*(['\"]){java_quote(provider)}\1"
 
-    def active(t: Column) -> Column:
-        after = F.substring(F.col("_blank"), t["start"] + t["len"] + 1, lookahead)
-        return after.rlike(PROVIDERS_OPEN_RX)
 
-    idx = F.coalesce(_pick(F.col("_tags"), active), F.when(F.size("_tags") > 0, F.lit(0)))
-    d = d.withColumn("_idx", idx)
-    return d.select(*[c for c in texts.columns], *_span(F.col("text"), F.col("_tags"),
-                                                        F.col("_idx")))
+def provider_tag(text: Column, provider: str = "SqlClient") -> Column:
+    """The first uncommented ``<dataProvider ...>`` whose name is ``provider`` (no fallback)."""
+    rx = provider_name_rx(provider)
+    return _locate(text, PROVIDER_TAG_RX,
+                   lambda blank, tags: _first_index(tags, lambda t: t["text"].rlike(rx)))
 
 
-def provider_name_rx(provider: str) -> str:
-    return rf"(?i)\sname\s*=\s*(['\"]){java_quote(provider)}\1"
+def _expand(df: DataFrame, loc: Column) -> DataFrame:
+    return df.select("*", loc.alias("_loc")).select(
+        *df.columns, *[F.col("_loc")[f].alias(f) for f in LOCATED_FIELDS])
+
+
+def locate_settings_tag(texts: DataFrame, lookahead: int = LOOKAHEAD_CHARS) -> DataFrame:
+    """Each config with the span and text of its active data-settings start tag."""
+    return _expand(texts, settings_tag(F.col("text"), lookahead))
 
 
 def locate_provider_tag(texts: DataFrame, provider: str = "SqlClient") -> DataFrame:
-    """The first uncommented ``<dataProvider ...>`` tag whose name is ``provider`` (no fallback)."""
-    d = texts.select("*", mask_comments(F.col("text")).alias("_blank"))
-    d = d.withColumn("_tags", find_tags(F.col("_blank"), PROVIDER_TAG_RX))
-    rx = provider_name_rx(provider)
-    d = d.withColumn("_idx", _pick(F.col("_tags"), lambda t: t["text"].rlike(rx)))
-    return d.select(*[c for c in texts.columns], *_span(F.col("text"), F.col("_tags"),
-                                                        F.col("_idx")))
+    """Each config with the span and text of the chosen data-provider start tag."""
+    return _expand(texts, provider_tag(F.col("text"), provider))
 
 
 # --------------------------------------------------------------------------- rewriting tags
