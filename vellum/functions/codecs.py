@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,13 +62,13 @@ def python_codec(bom: Column) -> Column:
     return _by_bom(bom, lambda e: F.lit(e[4]), F.lit("utf-8"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _decode_udf(body: pd.Series, codec: pd.Series) -> pd.Series:
     return pd.Series([None if b is None else bytes(b).decode(c, errors="replace")
                       for b, c in zip(body, codec)], dtype=object)
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def _encode_udf(text: pd.Series, codec: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else t.encode(c, errors="surrogatepass")
                       for t, c in zip(text, codec)], dtype=object)

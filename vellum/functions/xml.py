@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's task-side helpers inside the task closures, so executors
@@ -45,12 +46,12 @@ def is_well_formed(text: str | None) -> bool | None:
     return None if text is None else xml_problem(text) is None
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _xml_problem_udf(s: pd.Series) -> pd.Series:
     return s.map(xml_problem, na_action="ignore")
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def _well_formed_udf(s: pd.Series) -> pd.Series:
     return s.map(is_well_formed, na_action="ignore").astype("boolean")
 
