@@ -1,9 +1,9 @@
 """XML columns: a well-formedness guard and first-match value extraction.
 
 Spark's ``xpath*`` functions parse each document on the JVM, but a document
-that is not well-formed aborts the whole job. Every XPath call therefore sits
-behind :func:`well_formed`, a vectorised (Arrow-batched) check with the
-standard-library expat parser, and runs only on rows that pass it.
+that is not well-formed aborts the whole job. Every XPath call therefore reads
+:func:`guarded_doc`, which is NULL unless :func:`well_formed` (a vectorised,
+Arrow-batched check with the standard-library expat parser) accepts the text.
 """
 
 from __future__ import annotations
@@ -82,9 +82,16 @@ def path_of(*names: str) -> str:
     return p
 
 
-def guarded(ok: Column, value: Column) -> Column:
-    """Evaluate ``value`` only where the document is well-formed (NULL elsewhere)."""
-    return F.when(ok, value)
+def guarded_doc(c: Column | str) -> Column:
+    """The document where it is well-formed, NULL elsewhere.
+
+    Every XPath call takes this column as its input, so a broken document
+    reaches XPath as NULL even if the optimiser reorders or pushes down the
+    predicates around it (a filter on the guard alone would not stop a pushed
+    XPath filter from parsing it).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(well_formed(c), c)
 
 
 def xpath_list(doc: Column, path: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.keys import cut
-from vellum.functions.xml import first_attr, first_text, path_of, well_formed
+from vellum.functions.xml import first_attr, first_text, guarded_doc, path_of, well_formed
 
 REPORT_COLUMNS = ["SourceTable", "Info and Guids", "Info", "Web Connection Name", "Http Root",
                   "Machine", "Connection Information", "Query Text"]
@@ -136,14 +136,14 @@ DB_CONN = path_of("DatabaseConnection", "Connection")
 
 
 def parsed_settings(settings: DataFrame) -> DataFrame:
-    """Well-formed settings documents only (the guard runs before any XPath)."""
+    """Well-formed settings documents only, with ``_doc``: the guarded text every XPath reads."""
     return (settings.filter(F.col("settings").isNotNull())
-            .withColumn("_ok", well_formed("settings")).filter(F.col("_ok")).drop("_ok"))
+            .withColumn("_doc", guarded_doc("settings")).filter(F.col("_doc").isNotNull()))
 
 
 def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
     """Documents with a WebConnection: guid, type, first name, httpRoot and machine."""
-    doc = F.col("settings")
+    doc = F.col("_doc")
     d = parsed_settings(settings).filter(F.xpath_boolean(doc, F.lit(WEB)))
     return _section(
         d, "DWSystemSettings",
@@ -151,12 +151,13 @@ def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFr
         web_name=cut(first_attr(doc, WEB, "name"), 200),
         http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
         machine=cut(first_attr(doc, WEB, "machine"), 200),
-        query=restore_statement(F.coalesce("guid", F.lit("")), doc) if with_query_text else None)
+        query=(restore_statement(F.coalesce("guid", F.lit("")), F.col("settings"))
+               if with_query_text else None))
 
 
 def database_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
     """Documents with a DatabaseConnection: server and 'Name=..; Database=..; Port=..; Login=..'."""
-    doc = F.col("settings")
+    doc = F.col("_doc")
     d = parsed_settings(settings).filter(
         F.xpath_boolean(doc, F.lit(path_of("DatabaseConnection"))))
 
@@ -174,7 +175,8 @@ def database_connections(settings: DataFrame, with_query_text: bool = True) -> D
         web_name=cut(first_attr(doc, WEB, "name"), 200),
         http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
         machine=conn("Server", 200), conn=info,
-        query=restore_statement(F.coalesce("guid", F.lit("")), doc) if with_query_text else None)
+        query=(restore_statement(F.coalesce("guid", F.lit("")), F.col("settings"))
+               if with_query_text else None))
 
 
 def health_report(tasks: DataFrame, settings: DataFrame, log: DataFrame | None = None,
@@ -236,7 +238,7 @@ LOGIN_USER = path_of("Login", "UserName")
 
 def settings_credential_scan(settings: DataFrame) -> DataFrame:
     """Well-formed settings that store non-empty passwords; the values never leave the scan."""
-    doc = F.col("settings")
+    doc = F.col("_doc")
     d = parsed_settings(settings).select(
         "guid", "type", first_text(doc, LOGIN_USER).alias("user_name"),
         F.xpath_int(doc, F.lit(PASSWORD_COUNT)).alias("password_elements"))
@@ -252,7 +254,7 @@ def settings_xml_quarantine(settings: DataFrame) -> DataFrame:
 
 def database_server_inventory(settings: DataFrame) -> DataFrame:
     """Per database server named in the settings: documents using it and its databases."""
-    doc = F.col("settings")
+    doc = F.col("_doc")
     d = (parsed_settings(settings)
          .filter(F.xpath_boolean(doc, F.lit(path_of("DatabaseConnection"))))
          .select(first_text(doc, f"{DB_CONN}/*[local-name()='Server']").alias("server"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.keys import cut, local_time, match_key, whole_days_between
-from vellum.functions.xml import well_formed
+from vellum.functions.xml import guarded_doc
 
 # Audit codes: object type of a user, and the event types the audit reads.
 USER_OBJECT = 2
@@ -42,12 +42,11 @@ def rename_entries(audit: DataFrame) -> DataFrame:
     docs = (audit
             .filter((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == EV_CHANGE)
                     & F.col("event_data").isNotNull())
-            .select("event_data")
-            .withColumn("ok", well_formed("event_data"))
-            .filter(F.col("ok")))
+            .select(guarded_doc("event_data").alias("doc"))
+            .filter(F.col("doc").isNotNull()))
     pairs = docs.select(
-        F.xpath("event_data", F.lit(RENAME_NODE + "/@oldValue")).alias("olds"),
-        F.xpath("event_data", F.lit(RENAME_NODE + "/@newValue")).alias("news"))
+        F.xpath("doc", F.lit(RENAME_NODE + "/@oldValue")).alias("olds"),
+        F.xpath("doc", F.lit(RENAME_NODE + "/@newValue")).alias("news"))
     z = pairs.select(F.explode(F.arrays_zip("olds", "news")).alias("z"))
     return z.select(cut(F.col("z.olds"), NAME_CAP).alias("old"),
                     cut(F.col("z.news"), NAME_CAP).alias("new"))

@@ -72,14 +72,14 @@ def ingest_validation_report(spark: SparkSession, root: str,
     """
     parts = []
     for name in tables or INSTALLATION_TABLES:
-        declared = declared_schema(name)
+        declared = declared_schema(name) if name in INSTALLATION_TABLES else None
         try:
             found = spark.read.parquet(table_path(root, name))
             found_schema = found.schema
         except Exception:  # missing folder or unreadable footer: report, do not fail
             parts.append(spark.createDataFrame([(name, 0, 0, 0, False)], VALIDATION_SCHEMA))
             continue
-        ok = _same_columns(found_schema, declared)
+        ok = declared is not None and _same_columns(found_schema, declared)
         df = read_table(spark, root, name) if ok else found
         first = df.columns[0]
         total = df.agg(F.count(F.lit(1)).alias("rows"),

@@ -88,9 +88,10 @@ def latest_snapshot(spark: SparkSession, base: str) -> str | None:
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return None
-    names = sorted(str(s.getPath().toString()) for s in fs.listStatus(p)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
                    if s.getPath().getName().startswith("snapshot-"))
-    for cand in reversed(names):
+    for name in reversed(names):
+        cand = f"{base.rstrip('/')}/{name}"
         if is_complete(spark, cand):
             return cand
     return None
