@@ -3,7 +3,6 @@
 import math
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tests.helpers import table, ts
 from vellum.operators import activity as ops
@@ -107,4 +106,3 @@ def test_forecast_covers_the_horizon(spark, sf001):
     assert len(f) == 7 * 24 and (f.forecast_files >= 0).all()
     assert f.forecast_hour.is_monotonic_increasing
     assert pd.Series(f.forecast_hour).diff().dropna().eq(pd.Timedelta(hours=1)).all()
-    assert F is not None

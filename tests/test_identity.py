@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests.helpers import rename_xml, table, ts
 from vellum.operators import identity as ops
@@ -200,4 +199,3 @@ def test_report_plan_has_no_python_udf_or_nested_loop(spark, sf0001):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     # The only Python step is the XML guard on user-change rows.
     assert plan.count("ArrowEvalPython") <= 1
-    assert F is not None

@@ -56,16 +56,22 @@ def _well_formed_udf(s: pd.Series) -> pd.Series:
     return s.map(is_well_formed, na_action="ignore").astype("boolean")
 
 
+# Marked non-deterministic so the optimiser evaluates the check exactly once
+# per row and never moves a predicate (an XPath filter above all) below it.
+_well_formed_once = _well_formed_udf.asNondeterministic()
+_xml_problem_once = _xml_problem_udf.asNondeterministic()
+
+
 def well_formed(c: Column | str) -> Column:
     """True / False per document, NULL for a NULL document."""
     c = F.col(c) if isinstance(c, str) else c
-    return _well_formed_udf(c)
+    return _well_formed_once(c)
 
 
 def xml_problem_col(c: Column | str) -> Column:
     """The parser's reason a document is not well-formed; NULL when it is, or when NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return _xml_problem_udf(c)
+    return _xml_problem_once(c)
 
 
 def _elem(name: str) -> str:

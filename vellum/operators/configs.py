@@ -187,40 +187,53 @@ def enforce_attributes(tag: Column, desired: dict[str, str]) -> Column:
     return F.aggregate(_desired_array(desired), init, step)
 
 
+def settings_rewrite(tag: Column, desired: dict[str, str] | None = None) -> Column:
+    """struct<new_tag, changed, status> for a located data-settings tag."""
+    return let(enforce_attributes(tag, desired or DESIRED_SETTINGS), lambda r: F.struct(
+        r["new_tag"].alias("new_tag"), r["changed"].alias("changed"),
+        F.when(r["changed"], "Patched").otherwise("AlreadyCompliant").alias("status")))
+
+
 def enforce_settings(located: DataFrame, desired: dict[str, str] | None = None) -> DataFrame:
     """Rewrite each located data-settings tag to carry the desired attributes."""
-    desired = desired or DESIRED_SETTINGS
     r = located.filter(F.col("tag_text").isNotNull()).select(
-        "host", "Path", enforce_attributes(F.col("tag_text"), desired).alias("r"))
-    return r.select("host", "Path", F.col("r.new_tag").alias("new_tag"),
-                    F.col("r.changed").alias("changed"),
-                    F.when(F.col("r.changed"), "Patched").otherwise("AlreadyCompliant")
-                    .alias("status"))
+        "host", "Path", settings_rewrite(F.col("tag_text"), desired).alias("r"))
+    return r.select("host", "Path", "r.new_tag", "r.changed", "r.status")
 
 
 CHECK_VERSION = "checkVersion"
 
 
+def provider_rewrite(tag: Column, value: str = "true", add_missing: bool = False,
+                     attribute: str = CHECK_VERSION) -> Column:
+    """struct<new_tag, changed, missing, status> for a located data-provider tag."""
+    def body(t: Column) -> Column:
+        found = t.rlike(attribute_rx(attribute))
+        cur = attribute_value(t, attribute)
+        changed_existing = found & (F.lower(cur) != F.lit(value.lower()))
+        missing = ~found
+        if add_missing:
+            changed = changed_existing | missing
+            new_tag = (F.when(changed_existing, set_first_attribute(t, attribute, value))
+                       .when(missing, insert_attribute(t, attribute, value)).otherwise(t))
+        else:
+            changed = changed_existing
+            new_tag = F.when(changed, set_first_attribute(t, attribute, value)).otherwise(t)
+        status = (F.when(changed, "Patched").when(missing, "MissingCheckVersion")
+                  .otherwise("AlreadyCompliant"))
+        return F.struct(new_tag.alias("new_tag"), changed.alias("changed"),
+                        (missing & F.lit(not add_missing)).alias("missing"),
+                        status.alias("status"))
+    return let(tag, body)
+
+
 def set_provider_attribute(located: DataFrame, value: str = "true", add_missing: bool = False,
                            attribute: str = CHECK_VERSION) -> DataFrame:
     """Set ``checkVersion`` on each located provider tag; report tags that lack it."""
-    t = F.col("tag_text")
-    found = t.rlike(attribute_rx(attribute))
-    cur = attribute_value(t, attribute)
-    changed_existing = found & (F.lower(cur) != F.lit(value.lower()))
-    missing = ~found
-    if add_missing:
-        changed = changed_existing | missing
-        new_tag = (F.when(changed_existing, set_first_attribute(t, attribute, value))
-                   .when(missing, insert_attribute(t, attribute, value)).otherwise(t))
-    else:
-        changed = changed_existing
-        new_tag = F.when(changed, set_first_attribute(t, attribute, value)).otherwise(t)
-    status = (F.when(changed, "Patched").when(missing, "MissingCheckVersion")
-              .otherwise("AlreadyCompliant"))
-    return located.filter(t.isNotNull()).select(
-        "host", "Path", new_tag.alias("new_tag"), changed.alias("changed"),
-        (missing & F.lit(not add_missing)).alias("missing"), status.alias("status"))
+    r = located.filter(F.col("tag_text").isNotNull()).select(
+        "host", "Path", provider_rewrite(F.col("tag_text"), value, add_missing, attribute)
+        .alias("r"))
+    return r.select("host", "Path", "r.new_tag", "r.changed", "r.missing", "r.status")
 
 
 # --------------------------------------------------------------------------- writing back
@@ -231,21 +244,6 @@ def final_text(text: Column, start: Column, tag_text: Column, new_tag: Column,
     return F.when(patched, F.overlay(text, new_tag, start + 1, F.length(tag_text))).otherwise(text)
 
 
-def encode_configs(decoded: DataFrame, located: DataFrame, rewritten: DataFrame,
-                   strip_bom: bool = True) -> DataFrame:
-    """Bytes of each non-empty config's final text, converting marked files to plain UTF-8."""
-    j = (decoded.join(located.select("host", "Path", "tag_start", "tag_text"), ["host", "Path"],
-                      "left")
-         .join(rewritten.select("host", "Path", "new_tag", "status"), ["host", "Path"], "left"))
-    j = j.filter(F.length("content") > 0)
-    patched = F.coalesce(F.col("status") == "Patched", F.lit(False))
-    text = final_text(F.col("text"), F.col("tag_start"), F.col("tag_text"), F.col("new_tag"),
-                      patched)
-    status, content = encoding_outcome(text, F.col("content"), F.col("BomType"), patched,
-                                       strip_bom)
-    return j.select("host", "Path", status.alias("EncodingStatus"), content.alias("new_content"))
-
-
 def encoding_outcome(text: Column, original: Column, bom: Column, patched: Column,
                      strip_bom: bool) -> tuple[Column, Column]:
     """(EncodingStatus, final bytes) for one file."""
@@ -260,13 +258,42 @@ def encoding_outcome(text: Column, original: Column, bom: Column, patched: Colum
     return status, content
 
 
-def backup_once(discovered: DataFrame, files: DataFrame, cfg: DataFrame) -> DataFrame:
-    """BackupCreated when no ``<Path>.bak`` is listed on the host; the original bytes if so."""
+def _rewritten(dec: DataFrame, locate, rewrite) -> DataFrame:
+    """Decoded configs with the located tag and its rewrite (``_rw``), in one narrow stage."""
+    d = locate(dec)
+    return d.withColumn("_rw", F.when(F.col("tag_text").isNotNull(), rewrite(F.col("tag_text"))))
+
+
+def _final(d: DataFrame, strip_bom: bool) -> tuple[Column, Column, Column]:
+    patched = F.coalesce(F.col("_rw.status") == "Patched", F.lit(False))
+    text = final_text(F.col("text"), F.col("tag_start"), F.col("tag_text"),
+                      F.col("_rw.new_tag"), patched)
+    status, content = encoding_outcome(text, F.col("content"), F.col("BomType"), patched,
+                                       strip_bom)
+    return patched, status, content
+
+
+def encode_configs(decoded: DataFrame, strip_bom: bool = True, locate=None,
+                   rewrite=None) -> DataFrame:
+    """Bytes of each non-empty config's final text (timeout rule by default)."""
+    d = _rewritten(decoded, locate or locate_settings_tag, rewrite or settings_rewrite)
+    d = d.filter(F.length("content") > 0)
+    _, status, content = _final(d, strip_bom)
+    return d.select("host", "Path", status.alias("EncodingStatus"), content.alias("new_content"))
+
+
+def backup_flags(discovered: DataFrame, files: DataFrame) -> DataFrame:
+    """(host, Path, BackupCreated): true when no ``<Path>.bak`` is listed on the host."""
     baks = files.select(F.col("host").alias("h"), F.lower("path").alias("lp")).distinct()
     d = discovered.join(baks, (discovered.host == baks.h)
                         & (F.lower(F.concat(discovered.Path, F.lit(".bak"))) == baks.lp), "left")
-    d = d.select("host", "Path", F.col("h").isNull().alias("BackupCreated"))
-    j = d.join(cfg.select("host", "Path", "content"), ["host", "Path"], "left")
+    return d.select("host", "Path", F.col("h").isNull().alias("BackupCreated"))
+
+
+def backup_once(discovered: DataFrame, files: DataFrame, cfg: DataFrame) -> DataFrame:
+    """BackupCreated per config, with the original bytes where a backup is created."""
+    j = backup_flags(discovered, files).join(cfg.select("host", "Path", "content"),
+                                             ["host", "Path"], "left")
     return j.select("host", "Path", "BackupCreated",
                     F.when(F.col("BackupCreated"), F.col("content")).alias("backup_content"))
 
@@ -278,26 +305,19 @@ LOG_COLUMNS = ["host", "Path", "PatchStatus", "EncodingStatus", "BomType", "From
 EMPTY_FILE_ERROR = "Empty file: nothing to decode or patch"
 
 
-def _run(files: DataFrame, run_ts, rewrite, missing_status: str, strip_bom: bool,
+def _run(files: DataFrame, run_ts, locate, rewrite, missing_status: str, strip_bom: bool,
          roots, marker) -> DataFrame:
+    """One outcome row per discovered config: decode, locate, rewrite and encode in one
+    narrow stage; the backup lookup is the only join after discovery."""
     discovered = discover_configs(files, roots, marker)
-    cfg = config_files(files, discovered)
-    dec = decode_configs(cfg)
-    located, rewritten = rewrite(dec)
-    backups = backup_once(discovered, files, cfg).select("host", "Path", "BackupCreated")
-    j = (dec.join(located.select("host", "Path", "tag_start", "tag_text"), ["host", "Path"], "left")
-         .join(rewritten.select("host", "Path", "new_tag", F.col("status").alias("rstatus")),
-               ["host", "Path"], "left")
-         .join(backups, ["host", "Path"], "left"))
+    dec = decode_configs(config_files(files, discovered))
+    d = _rewritten(dec, locate, rewrite).join(backup_flags(discovered, files), ["host", "Path"],
+                                              "left")
     empty = F.length("content") == 0
-    patched = F.coalesce(F.col("rstatus") == "Patched", F.lit(False))
-    text = final_text(F.col("text"), F.col("tag_start"), F.col("tag_text"), F.col("new_tag"),
-                      patched)
-    enc_status, new_content = encoding_outcome(text, F.col("content"), F.col("BomType"),
-                                               patched, strip_bom)
+    _, enc_status, new_content = _final(d, strip_bom)
     converted = enc_status == "Converted_ToUtf8NoBOM"
-    patch_status = F.coalesce(F.col("rstatus"), F.lit(missing_status))
-    return j.select(
+    patch_status = F.coalesce(F.col("_rw.status"), F.lit(missing_status))
+    return d.select(
         "host", "Path",
         F.when(empty, "Error").otherwise(patch_status).alias("PatchStatus"),
         F.when(empty, "Error").otherwise(enc_status).alias("EncodingStatus"),
@@ -312,10 +332,8 @@ def _run(files: DataFrame, run_ts, rewrite, missing_status: str, strip_bom: bool
 def timeout_patch_log(files: DataFrame, run_ts, desired: dict[str, str] | None = None,
                       strip_bom: bool = True, roots=None, marker: str = MARKER_DLL) -> DataFrame:
     """One outcome row per discovered config for the timeout rule (nothing is applied)."""
-    def rewrite(dec):
-        located = locate_settings_tag(dec)
-        return located, enforce_settings(located, desired)
-    return _run(files, run_ts, rewrite, "MissingDataSettings", strip_bom, roots, marker)
+    return _run(files, run_ts, locate_settings_tag, lambda t: settings_rewrite(t, desired),
+                "MissingDataSettings", strip_bom, roots, marker)
 
 
 def provider_patch_log(files: DataFrame, run_ts, provider: str = "SqlClient",
@@ -323,11 +341,9 @@ def provider_patch_log(files: DataFrame, run_ts, provider: str = "SqlClient",
                        roots=None, marker: str = MARKER_DLL) -> DataFrame:
     """One outcome row per discovered config for the provider checkVersion rule."""
     value = value.lower()
-
-    def rewrite(dec):
-        located = locate_provider_tag(dec, provider)
-        return located, set_provider_attribute(located, value, add_missing)
-    log = _run(files, run_ts, rewrite, "MissingSelectedDataProvider", strip_bom, roots, marker)
+    log = _run(files, run_ts, lambda dec: locate_provider_tag(dec, provider),
+               lambda t: provider_rewrite(t, value, add_missing),
+               "MissingSelectedDataProvider", strip_bom, roots, marker)
     return log.select("host", "Path", F.lit(provider).alias("SelectedProvider"),
                       F.lit(value).alias("DesiredCheckVersion"), *LOG_COLUMNS[2:])
 
@@ -336,12 +352,13 @@ def patch_summary(logs: dict[str, DataFrame]) -> DataFrame:
     """Counts per rule and status (patch and encoding), plus rows in error per rule."""
     parts = []
     for rule, log in logs.items():
+        s = log.select("PatchStatus", "EncodingStatus")
         for col in ("PatchStatus", "EncodingStatus"):
-            parts.append(log.groupBy(F.col(col).alias("status")).agg(
+            parts.append(s.groupBy(F.col(col).alias("status")).agg(
                 F.count(F.lit(1)).alias("files")).select(
                 F.lit(rule).alias("rule"), F.lit(col).alias("status_column"), "status", "files"))
-        parts.append(log.agg(F.count_if((F.col("PatchStatus") == "Error")
-                                        | (F.col("EncodingStatus") == "Error")).alias("files"))
+        parts.append(s.agg(F.count_if((F.col("PatchStatus") == "Error")
+                                      | (F.col("EncodingStatus") == "Error")).alias("files"))
                      .select(F.lit(rule).alias("rule"), F.lit("AnyError").alias("status_column"),
                              F.lit("Error").alias("status"), F.col("files").cast("bigint")))
     out = parts[0]

@@ -55,9 +55,7 @@ def set_provider_attribute(spark: SparkSession, root: str, provider: str = PROVI
 
 
 def encode_configs(spark: SparkSession, root: str, strip_bom: bool = True) -> DataFrame:
-    dec = _decoded(spark, root)
-    located = ops.locate_settings_tag(dec)
-    return ops.encode_configs(dec, located, ops.enforce_settings(located), strip_bom)
+    return ops.encode_configs(_decoded(spark, root), strip_bom)
 
 
 def backup_once(spark: SparkSession, root: str) -> DataFrame:
