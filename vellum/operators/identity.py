@@ -172,18 +172,22 @@ def group_summary(accounts: DataFrame, account_groups: DataFrame, groups: DataFr
     return mem.groupBy("uid").agg(_joined_list(F.collect_list("name")).alias("AllGroups"))
 
 
+def _classes(active: Column, is_admin: Column, is_designer: Column) -> list[Column]:
+    """UserStatus, AccountType and the two 0/1 flags (missing flags count as 0)."""
+    adm = F.coalesce(is_admin, F.lit(0)).cast("int")
+    des = F.coalesce(is_designer, F.lit(0)).cast("int")
+    return [F.when(active == 1, "Active").otherwise("Inactive").alias("UserStatus"),
+            F.when((adm == 1) & (des == 1), "Admin / Designer").when(adm == 1, "Admin")
+            .when(des == 1, "Designer").otherwise("User").alias("AccountType"),
+            adm.alias("IsAdministrator"), des.alias("IsDesigner")]
+
+
 def classify_accounts(accounts: DataFrame, roles_by_uid: DataFrame) -> DataFrame:
     """UserStatus and AccountType per account from its active flag and role flags."""
     j = accounts.select("uid", "active").join(
         roles_by_uid.select("uid", "IsAdministrator", "IsDesigner"), "uid", "left")
-    adm = F.coalesce("IsAdministrator", F.lit(0)).cast("int")
-    des = F.coalesce("IsDesigner", F.lit(0)).cast("int")
-    return j.select(
-        "uid",
-        F.when(F.col("active") == 1, "Active").otherwise("Inactive").alias("UserStatus"),
-        F.when((adm == 1) & (des == 1), "Admin / Designer").when(adm == 1, "Admin")
-         .when(des == 1, "Designer").otherwise("User").alias("AccountType"),
-        adm.alias("IsAdministrator"), des.alias("IsDesigner"))
+    return j.select("uid", *_classes(F.col("active"), F.col("IsAdministrator"),
+                                     F.col("IsDesigner")))
 
 
 # --------------------------------------------------------------------------- reports
@@ -195,18 +199,17 @@ def user_audit_report(accounts: DataFrame, activity: DataFrame, roles_by_uid: Da
     All four inputs are at most one row per uid, so every join is a left join
     on uid that neither drops nor repeats accounts.
     """
-    cls = classify_accounts(accounts, roles_by_uid)
-    j = (accounts.join(cls.drop("active"), "uid", "left")
-         .join(roles_by_uid.select("uid", "AllRoles"), "uid", "left")
+    j = (accounts.join(roles_by_uid, "uid", "left")
          .join(groups_by_uid, "uid", "left")
          .join(activity, "uid", "left"))
+    cls = _classes(F.col("active"), F.col("IsAdministrator"), F.col("IsDesigner"))
 
     def shift(c: str) -> Column:
         return local_time(F.col(c), offset_hours)
 
     return j.select(
         "uid", F.col("shortname").alias("UserLogin"), F.col("name").alias("UserName"), "email",
-        "UserStatus", "AccountType", "IsAdministrator", "IsDesigner", "AllGroups", "AllRoles",
+        *cls, "AllGroups", "AllRoles",
         "CreationDate_UTC", shift("CreationDate_UTC").alias("CreationDate_CDT"),
         F.when(F.col("CreationDate_UTC").isNotNull(), "Audit - Created Event")
          .otherwise("No Create Event Found").alias("CreationDateSource"),

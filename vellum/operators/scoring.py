@@ -10,7 +10,7 @@ account's score is held out.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,10 +69,9 @@ def inactive_account_scoring(features: DataFrame, folds: int = 5, seed: int = 7)
     parts = []
     for f in range(folds):
         train = data.filter((F.col("fold") != f) & F.col("label").isNotNull())
-        scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
-        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                                   maxIter=100).fit(scaler.transform(train))
-        scored = model.transform(scaler.transform(data.filter(F.col("fold") == f)))
+        model = LogisticRegression(featuresCol="raw", labelCol="label", regParam=0.01,
+                                   standardization=True, maxIter=15, tol=1e-6).fit(train)
+        scored = model.transform(data.filter(F.col("fold") == f))
         parts.append(scored.select("uid", F.round(vector_to_array("probability")[1], 6)
                                    .alias("inactive_score")))
     out = parts[0]
