@@ -74,6 +74,13 @@ def _encode_udf(text: pd.Series, codec: pd.Series) -> pd.Series:
                       for t, c in zip(text, codec)], dtype=object)
 
 
+# Non-deterministic marks keep each codec call evaluated once per row, as its own
+# column: the optimiser then never inlines it into the higher-order functions
+# that later scan the text (Python calls cannot be evaluated inside those).
+_decode_once = _decode_udf.asNondeterministic()
+_encode_once = _encode_udf.asNondeterministic()
+
+
 def _wide(bom: Column) -> Column:
     return bom.isin("UTF32BE", "UTF32LE", "UTF16LE", "UTF16BE")
 
@@ -82,7 +89,7 @@ def decode_text(content: Column, bom: Column) -> Column:
     """Text after the mark; invalid sequences become U+FFFD; nothing fails."""
     body = F.substring(content, bom_length(bom) + 1, F.length(content) + 1)
     utf8 = F.make_valid_utf8(body.cast("string"))
-    wide = _decode_udf(F.when(_wide(bom), body), python_codec(bom))
+    wide = _decode_once(F.when(_wide(bom), body), python_codec(bom))
     return F.when(_wide(bom), wide).otherwise(utf8)
 
 
@@ -92,6 +99,6 @@ def mark_bytes(bom: Column) -> Column:
 
 def encode_text(text: Column, bom: Column) -> Column:
     """Text in the encoding of ``bom`` with its mark (UTF-8 without mark when none)."""
-    wide = _encode_udf(F.when(_wide(bom), text), python_codec(bom))
+    wide = _encode_once(F.when(_wide(bom), text), python_codec(bom))
     body = F.when(_wide(bom), wide).otherwise(F.encode(text, "UTF-8"))
     return F.concat(mark_bytes(bom), body)
