@@ -88,3 +88,19 @@ def test_ingest_validation_reports_missing_and_mistyped_tables(spark, sf001):
     assert (rep["server_log"].rows, rep["server_log"].schema_ok) == (0, False)
     assert rep["accounts"].schema_ok is True and rep["accounts"].repeated_rows == 0
     assert rep["task_queue"].schema_ok is False and rep["task_queue"].rows > 0
+
+
+def test_merge_appends_only_new_keys_and_ignores_unfinished_versions(spark):
+    from vellum.plans.audit_log import merge_new_keys
+    from vellum.sources.versioned import VersionedTable
+    t = VersionedTable(spark, new_run_dir(spark, "merge-test"))
+    schema = "audit_id bigint, v string"
+    t.commit(0, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], schema))  # repeats inside
+    merge_new_keys(t, spark.createDataFrame([(2, "b"), (3, "c"), (3, "c")], schema))
+    assert sorted(tuple(r) for r in t.latest()[2].collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    merge_new_keys(t, spark.createDataFrame([(3, "c"), (4, "d")], schema))
+    v, meta, df = t.latest()
+    assert len(meta["parts"]) == 2  # the second merge appended a part, it did not rewrite
+    spark.createDataFrame([(9, "z")], schema).write.parquet(f"{t.path}/v={v + 1:012d}/data")
+    again = merge_new_keys(t, spark.createDataFrame([(3, "c"), (4, "d")], schema))
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]

@@ -61,19 +61,25 @@ def audit_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
 def merge_new_keys(table: VersionedTable, batch: DataFrame, key: str = "audit_id") -> DataFrame:
     """Merge ``batch`` into the table by key: new keys are inserted, present ones kept.
 
-    The merged table (one row per key) is committed as the next version with a
-    marker written last, so readers see the old or the new table, never a
-    mix; rerunning the same merge, or rerunning after a stop, yields the same
-    table.
+    Once the table is known to hold one row per key, a merge reads only the
+    key column of the table (an anti-join) and commits the new rows as one
+    more part plus a manifest: its cost follows the batch, not the table. The
+    first merge into a table that may hold repeated rows compacts it once.
+    Each version appears whole or not at all; rerunning the same merge, or
+    rerunning after a stop, yields the same table.
     """
-    version, _, current = table.latest()
+    version, meta, current = table.latest()
     incoming = batch.dropDuplicates([key])
+    nxt = (version if version is not None else -1) + 1
     if current is None:
-        merged = incoming
+        table.commit(nxt, incoming, {"unique_key": key})
+    elif meta.get("unique_key") == key:
+        new = incoming.join(current.select(key), key, "left_anti")
+        table.commit_append(nxt, meta, new, {"unique_key": key})
     else:
         kept = current.dropDuplicates([key])
-        merged = kept.unionByName(incoming.join(kept.select(key), key, "left_anti"))
-    table.commit((version if version is not None else -1) + 1, merged)
+        table.commit(nxt, kept.unionByName(incoming.join(kept.select(key), key, "left_anti")),
+                     {"unique_key": key})
     return table.latest()[2]
 
 

@@ -1,10 +1,15 @@
-"""A result table rewritten once per micro-batch, exactly once.
+"""Versioned tables with atomic commits.
 
-Each micro-batch writes the table's next version into its own folder
-``v=<batch_id>`` and then a commit marker. Readers take the newest committed
-version; a batch that died before its marker is simply rewritten when Spark
-replays it after a restart (same batch id, same input, same previous version),
-so nothing is lost or counted twice.
+A version lives in its own folder ``v=<n>`` and becomes visible only when its
+commit marker (written last) exists. A version either holds its own data or
+lists the data parts it shares with earlier versions, so an append commits
+only the new rows plus a small manifest. Readers take the newest committed
+version; a writer that died before its marker left nothing a reader would use,
+and rerunning it rewrites the same version.
+
+Streams use it to commit one result per micro-batch (the batch id is the
+version), merges to publish a table whose new state appears whole or not at
+all.
 """
 
 from __future__ import annotations
@@ -40,16 +45,34 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def meta(self, version: int) -> dict:
+        return json.loads(read_text_file(self.spark, f"{self._dir(version)}/{COMMIT}"))
+
+    def _read(self, meta: dict) -> DataFrame:
+        parts = meta.get("parts")
+        if not parts:
+            raise FileNotFoundError("version lists no data parts")
+        return self.spark.read.parquet(*[f"{self.path}/{p}" for p in parts])
+
     def latest(self, before: int | None = None) -> tuple[int | None, dict, DataFrame | None]:
         """(version, metadata, table) of the newest committed version below ``before``."""
         vs = [v for v in self.committed_versions() if before is None or v < before]
         if not vs:
             return None, {}, None
-        v = vs[-1]
-        meta = json.loads(read_text_file(self.spark, f"{self._dir(v)}/{COMMIT}"))
-        return v, meta, self.spark.read.parquet(f"{self._dir(v)}/data")
+        meta = self.meta(vs[-1])
+        return vs[-1], meta, self._read(meta)
 
     def commit(self, version: int, df: DataFrame, meta: dict | None = None) -> None:
-        d = self._dir(version)
-        df.write.mode("overwrite").parquet(f"{d}/data")
-        write_text_file(self.spark, f"{d}/{COMMIT}", json.dumps(meta or {}))
+        """Write ``df`` as the whole content of ``version``, then its marker."""
+        part = f"v={version:012d}/data"
+        df.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
+                        json.dumps({**(meta or {}), "parts": [part]}))
+
+    def commit_append(self, version: int, base_meta: dict, rows: DataFrame,
+                      meta: dict | None = None) -> None:
+        """Commit ``version`` as the parts of ``base_meta`` plus ``rows`` (a new part)."""
+        part = f"v={version:012d}/data"
+        rows.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
+                        json.dumps({**(meta or {}), "parts": base_meta["parts"] + [part]}))
