@@ -162,3 +162,22 @@ def test_second_run_patches_nothing(spark, sf001):
     again = ops.timeout_patch_log(patched, RUN_TS)
     statuses = {r.PatchStatus for r in again.collect()}
     assert "Patched" not in statuses and "AlreadyCompliant" in statuses
+
+
+def test_patch_run_writes_backups_files_log_and_reports(spark, sf001):
+    import glob
+    from vellum.plans import configs as jobs
+    from vellum.session import new_run_dir
+    out = new_run_dir(spark, "patch-run-test")
+    log = jobs.dal_timeout_patch_run(spark, sf001, out_dir=out)
+    n = log.count()
+    backups = spark.read.parquet(f"{out}/backups")
+    assert backups.count() == log.filter("BackupCreated").count()
+    assert backups.filter(~F.col("path").endswith(".config.bak")).count() == 0
+    changed = log.filter("PatchStatus = 'Patched' OR EncodingStatus = 'Converted_ToUtf8NoBOM'")
+    assert spark.read.parquet(f"{out}/files").count() == changed.count()
+    reports = sorted(glob.glob(out.replace("file:", "") + "/reports/*"))
+    assert [r.rsplit("/", 1)[1] for r in reports] == [
+        "dal_timeout_patch_log_20250407_000000", "dal_timeout_patch_log_summary_20250407_000000"]
+    csv_rows = spark.read.option("header", True).csv(reports[0]).count()
+    assert csv_rows == n

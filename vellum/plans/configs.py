@@ -88,12 +88,12 @@ def patch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_run(spark: SparkSession, files: DataFrame, log: DataFrame, out_dir: str,
-              report_name: str, run_ts: dt.datetime) -> DataFrame:
+              report_name: str, run_ts: dt.datetime, rule: str) -> DataFrame:
     """Write a run's outputs below ``out_dir`` and return its log as written.
 
     Order: one-time backups first, then the log (the run's record), then the
-    changed files as a new file set, then the CSV report. Nothing is written
-    over an input.
+    changed files as a new file set, then the CSV report and the CSV of
+    outcome counts. Nothing is written over an input.
     """
     disc = ops.discover_configs(files)
     backups = ops.backup_once(disc, files, ops.config_files(files, disc))
@@ -108,6 +108,8 @@ def apply_run(spark: SparkSession, files: DataFrame, log: DataFrame, out_dir: st
      .select("host", F.col("Path").alias("path"), F.col("new_content").alias("content"))
      .write.mode("errorifexists").parquet(f"{out_dir}/files"))
     write_report(written.drop("new_content").coalesce(1), f"{out_dir}/reports", report_name, run_ts)
+    write_report(ops.patch_summary({rule: written}).coalesce(1), f"{out_dir}/reports",
+                 f"{report_name}_summary", run_ts)
     return written
 
 
@@ -117,7 +119,7 @@ def dal_timeout_patch_run(spark: SparkSession, root: str, run_ts: dt.datetime =
     files = _files(spark, root)
     out_dir = out_dir or new_run_dir(spark, "dal_timeout_patch_run")
     return apply_run(spark, files, ops.timeout_patch_log(files, run_ts), out_dir,
-                     "dal_timeout_patch_log", run_ts)
+                     "dal_timeout_patch_log", run_ts, "timeouts")
 
 
 def provider_checkversion_run(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
@@ -127,4 +129,4 @@ def provider_checkversion_run(spark: SparkSession, root: str, run_ts: dt.datetim
     files = _files(spark, root)
     out_dir = out_dir or new_run_dir(spark, "provider_checkversion_run")
     return apply_run(spark, files, ops.provider_patch_log(files, run_ts, provider, value),
-                     out_dir, "provider_checkversion_log", run_ts)
+                     out_dir, "provider_checkversion_log", run_ts, "checkversion")

@@ -15,6 +15,7 @@ all.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,17 +63,22 @@ class VersionedTable:
         meta = self.meta(vs[-1])
         return vs[-1], meta, self._read(meta)
 
+    def _new_part(self, version: int) -> str:
+        # Every attempt writes a folder of its own; an attempt that died before
+        # its marker is never read and never has to be removed.
+        return f"v={version:012d}/data-{uuid.uuid4().hex}"
+
     def commit(self, version: int, df: DataFrame, meta: dict | None = None) -> None:
         """Write ``df`` as the whole content of ``version``, then its marker."""
-        part = f"v={version:012d}/data"
-        df.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        part = self._new_part(version)
+        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
         write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
                         json.dumps({**(meta or {}), "parts": [part]}))
 
     def commit_append(self, version: int, base_meta: dict, rows: DataFrame,
                       meta: dict | None = None) -> None:
         """Commit ``version`` as the parts of ``base_meta`` plus ``rows`` (a new part)."""
-        part = f"v={version:012d}/data"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        part = self._new_part(version)
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{part}")
         write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
                         json.dumps({**(meta or {}), "parts": base_meta["parts"] + [part]}))
