@@ -100,10 +100,6 @@ def guarded_doc(c: Column | str) -> Column:
     return F.when(well_formed(c), c)
 
 
-def xpath_list(doc: Column, path: str) -> Column:
-    return F.xpath(doc, F.lit(path))
-
-
 def first_text(doc: Column, path: str) -> Column:
     """String value of the first element a path selects; NULL when it selects none."""
     return F.when(F.xpath_boolean(doc, F.lit(path)), F.xpath_string(doc, F.lit(f"({path})[1]")))
@@ -112,7 +108,3 @@ def first_text(doc: Column, path: str) -> Column:
 def first_attr(doc: Column, path: str, attr: str) -> Column:
     """Value of ``@attr`` on the first element the path selects that carries it."""
     return F.get(F.xpath(doc, F.lit(f"{path}/@{attr}")), 0)
-
-
-def has_element(doc: Column, path: str) -> Column:
-    return F.xpath_boolean(doc, F.lit(path))
