@@ -106,3 +106,40 @@ def test_forecast_covers_the_horizon(spark, sf001):
     assert len(f) == 7 * 24 and (f.forecast_files >= 0).all()
     assert f.forecast_hour.is_monotonic_increasing
     assert pd.Series(f.forecast_hour).diff().dropna().eq(pd.Timedelta(hours=1)).all()
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, data_dir):
+    import datetime as dt
+    import os
+    from vellum.operators.throughput import hourly_imports, import_volume_forecast
+    docs = read_table(spark, os.path.join(data_dir, "sf0.1"), "cabinet_docs")
+    hourly = hourly_imports(docs).toPandas().set_index("hour_start").files
+    cut = hourly.index.max() - dt.timedelta(days=7)
+    f = import_volume_forecast(docs, as_of=cut.to_pydatetime()).toPandas().set_index("forecast_hour")
+    actual = hourly.reindex(f.index, fill_value=0)
+    past = hourly[(hourly.index <= cut) & (hourly.index > cut - dt.timedelta(weeks=8))]
+    flat = past.sum() / (8 * 7 * 24)
+    mae_model = (f.forecast_files - actual).abs().mean()
+    mae_flat = (flat - actual).abs().mean()
+    assert mae_model < mae_flat
+
+
+def test_hour_anomalies_match_brute_force(spark, sf001):
+    a = read_table(spark, sf001, "settings_audit").filter(
+        "object_type = 2 AND event_type = 3 AND object_name IS NOT NULL "
+        "AND event_logged_date IS NOT NULL").toPandas().drop_duplicates("audit_id")
+    a["name_key"] = a.object_name.str.rstrip(" ").str.lower()
+    a["hour"] = a.event_logged_date.dt.hour
+    want = set()
+    for k, g in a.groupby("name_key"):
+        n = len(g)
+        if n < 30:
+            continue
+        counts = g.hour.value_counts()
+        for r in g.itertuples():
+            near = sum(counts.get((r.hour + d) % 24, 0) for d in (-1, 0, 1))
+            if near / n < 0.03:
+                want.add((k, r.audit_id))
+    got = {(r.name_key, r.login_audit_id)
+           for r in ops.login_hour_anomalies(read_table(spark, sf001, "settings_audit")).collect()}
+    assert got == want and got

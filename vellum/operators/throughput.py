@@ -85,8 +85,10 @@ def hourly_imports(docs: DataFrame, ts_col: str = "dwstoredatetime") -> DataFram
 
 
 def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks: int = 8,
-                           ts_col: str = "dwstoredatetime") -> DataFrame:
-    """Forecast hourly imports for the ``horizon_days`` after the last stored hour.
+                           ts_col: str = "dwstoredatetime",
+                           as_of: dt.datetime | None = None) -> DataFrame:
+    """Forecast hourly imports for the ``horizon_days`` after the last stored hour
+    (or after ``as_of``, using only the history up to it).
 
     Model: seasonal profile by (weekday, hour of day) - the mean hourly count
     of that slot over the last ``history_weeks`` weeks, counting hours with no
@@ -96,6 +98,8 @@ def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks
     and the number of history weeks behind it.
     """
     hourly = hourly_imports(docs, ts_col)
+    if as_of is not None:
+        hourly = hourly.filter(F.col("hour_start") <= F.lit(as_of).cast("timestamp_ntz"))
     last = hourly.agg(F.max("hour_start").alias("last_hour"))
     window_start = F.col("last_hour") - F.make_dt_interval(F.lit(7 * history_weeks))
     hist = (hourly.crossJoin(F.broadcast(last))
