@@ -42,13 +42,12 @@ def approx_top_login_names(audit: DataFrame, support: float = 0.01) -> DataFrame
 
     One scan of the log: per-name distinct counts from the two-level
     aggregate, the total as their sum (each audit_id has exactly one name),
-    attached as a one-row broadcast. The counts are exact, which is within
+    used as a scalar subquery. The counts are exact, which is within
     any approximation tolerance.
     """
     per = login_counts(audit)
-    total = per.agg(F.sum("logins").alias("n"))
-    return (per.crossJoin(F.broadcast(total))
-            .filter(F.col("logins") >= F.lit(support) * F.col("n"))
+    total = per.agg(F.sum("logins")).scalar()
+    return (per.filter(F.col("logins") >= F.lit(support) * total)
             .select("name_key", F.col("logins").cast("double").alias("approx_logins")))
 
 

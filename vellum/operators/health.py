@@ -1,8 +1,8 @@
 """Health report: versions, task backlog, settings documents and the server log.
 
 The report is a stack of sections sharing eight text columns. Every section
-is its own small plan; the log digest is a one-row DataFrame attached with a
-broadcast cross join (one row by construction), never a collected value.
+is its own small plan; the log digest is a one-row DataFrame used as a scalar
+subquery, never a collected value.
 Settings documents are parsed only after the well-formedness guard.
 """
 
@@ -79,8 +79,11 @@ def _sql_str(s: str) -> str:
 # --------------------------------------------------------------------------- sections
 
 def version_section(versions: DataFrame, digest: DataFrame) -> DataFrame:
-    """One row per version row, with the log digest beside it (no version, no digest)."""
-    j = versions.crossJoin(F.broadcast(digest.select(F.col("Info").alias("digest"))))
+    """One row per version row, with the log digest beside it (no version, no digest).
+
+    The digest (one row) is attached as a scalar subquery.
+    """
+    j = versions.withColumn("digest", digest.select("Info").scalar())
     return _section(j, "DWOrgDBVersion",
                     info_guids=F.concat(F.lit("DW Version: "), F.coalesce("version", F.lit(""))),
                     info=F.coalesce("digest", F.lit(DIGEST_MISSING)))

@@ -220,19 +220,18 @@ def user_audit_report(accounts: DataFrame, activity: DataFrame, roles_by_uid: Da
     ).orderBy(F.col("UserName").asc_nulls_first(), F.col("AccountType").asc_nulls_first())
 
 
-def audit_as_of(audit: DataFrame) -> DataFrame:
-    """One row: the latest non-NULL event time of the audit log (the report date)."""
-    return audit.agg(F.max("event_logged_date").alias("as_of"))
+def audit_as_of(audit: DataFrame) -> Column:
+    """The latest non-NULL event time of the audit log (the report date), as a scalar subquery."""
+    return audit.agg(F.max("event_logged_date")).scalar()
 
 
 def dormant_accounts(accounts: DataFrame, activity: DataFrame, classes: DataFrame,
                      audit: DataFrame, days: int = 30) -> DataFrame:
     """Active accounts with no login in the last ``days`` days before the report date."""
-    as_of = F.broadcast(audit_as_of(audit))  # exactly one row
     j = (accounts.filter(F.col("active") == 1).select("uid", "shortname")
          .join(classes.select("uid", "AccountType"), "uid", "left")
          .join(activity.select("uid", "LastLogin_UTC"), "uid", "left")
-         .crossJoin(as_of))
+         .withColumn("as_of", audit_as_of(audit)))
     cutoff = F.col("as_of") - F.make_dt_interval(F.lit(days))
     return j.filter(F.col("LastLogin_UTC").isNull() | (F.col("LastLogin_UTC") < cutoff)).select(
         "uid", F.col("shortname").alias("UserLogin"), "AccountType", "LastLogin_UTC",
@@ -241,10 +240,9 @@ def dormant_accounts(accounts: DataFrame, activity: DataFrame, classes: DataFram
 
 def password_age_report(accounts: DataFrame, classes: DataFrame, audit: DataFrame) -> DataFrame:
     """Password age in whole days at the report date, with status and type, per account."""
-    as_of = F.broadcast(audit_as_of(audit))
     j = (accounts.select("uid", "shortname", "password_change")
          .join(classes.select("uid", "UserStatus", "AccountType"), "uid", "left")
-         .crossJoin(as_of))
+         .withColumn("as_of", audit_as_of(audit)))
     return j.select(
         "uid", F.col("shortname").alias("UserLogin"), "UserStatus", "AccountType",
         F.col("password_change").alias("LastPasswordSet"),

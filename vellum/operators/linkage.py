@@ -16,8 +16,7 @@ from vellum.operators.identity import rename_edges
 from vellum.session import ensure_checkpoint_dir
 
 
-def rename_chain_resolution(accounts: DataFrame, audit: DataFrame,
-                            max_rounds: int = 1000) -> DataFrame:
+def rename_chain_resolution(accounts: DataFrame, audit: DataFrame) -> DataFrame:
     """All former names of each account through any number of rename hops.
 
     Breadth-first search over name keys, from each distinct current-name key
@@ -33,7 +32,9 @@ def rename_chain_resolution(accounts: DataFrame, audit: DataFrame,
     visited = starts.select("start", F.col("start").alias("key"), F.lit(0).alias("hops"))
     visited = visited.checkpoint()
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    hop = 0
+    while True:  # ends: each round adds unvisited keys only, and there are finitely many
+        hop += 1
         step = (frontier.join(edges, frontier.key == edges.new_key)
                 .select("start", F.col("old_key").alias("key")).distinct()
                 .join(visited, ["start", "key"], "left_anti")
@@ -55,7 +56,7 @@ def rename_chain_resolution(accounts: DataFrame, audit: DataFrame,
                                                F.col("hops").cast("int").alias("hops"))
 
 
-def alias_collision_components(aliases: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def alias_collision_components(aliases: DataFrame) -> DataFrame:
     """Connected sets of accounts linked by a shared non-NULL alias key.
 
     Min-label propagation over the bipartite uid/key graph: every round each
@@ -69,7 +70,7 @@ def alias_collision_components(aliases: DataFrame, max_rounds: int = 1000) -> Da
     shared = links.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
     links = links.join(shared.select("k"), "k", "left_semi").checkpoint()
     labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends: labels only decrease, and each is some account's uid
         key_min = links.join(labels, "uid").groupBy("k").agg(F.min("label").alias("m"))
         best = links.join(key_min, "k").groupBy("uid").agg(F.min("m").alias("m"))
         new = (labels.join(best, "uid", "left")

@@ -25,7 +25,7 @@ EVENT_TYPES = (0, 1, 2, 3, 4, 5)
 
 def activity_features(accounts: DataFrame, aliases: DataFrame, audit: DataFrame) -> DataFrame:
     """One row per account: numeric activity and profile features plus the label."""
-    as_of = audit.agg(F.max("event_logged_date").alias("as_of"))
+    as_of = audit.agg(F.max("event_logged_date")).scalar()
     a = audit.filter((F.col("object_type") == USER_OBJECT) & F.col("object_name").isNotNull())
     et, ts = F.col("event_type"), F.col("event_logged_date")
     per_key = a.groupBy(match_key("object_name").alias("k")).agg(
@@ -38,7 +38,7 @@ def activity_features(accounts: DataFrame, aliases: DataFrame, audit: DataFrame)
         *[F.sum(f"n{t}").alias(f"n{t}") for t in EVENT_TYPES],
         F.max("last_ts").alias("last_ts"), F.min("first_ts").alias("first_ts"),
         F.max("last_login").alias("last_login"))
-    j = (accounts.join(per_uid, "uid", "left").crossJoin(F.broadcast(as_of)))
+    j = accounts.join(per_uid, "uid", "left").withColumn("as_of", as_of)
     big = F.lit(400.0)
 
     def age(c):

@@ -100,9 +100,9 @@ def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks
     hourly = hourly_imports(docs, ts_col)
     if as_of is not None:
         hourly = hourly.filter(F.col("hour_start") <= F.lit(as_of).cast("timestamp_ntz"))
-    last = hourly.agg(F.max("hour_start").alias("last_hour"))
-    window_start = F.col("last_hour") - F.make_dt_interval(F.lit(7 * history_weeks))
-    hist = (hourly.crossJoin(F.broadcast(last))
+    last_hour = hourly.agg(F.max("hour_start")).scalar()
+    window_start = last_hour - F.make_dt_interval(F.lit(7 * history_weeks))
+    hist = (hourly.withColumn("last_hour", last_hour)
             .filter((F.col("hour_start") > window_start) & (F.col("hour_start") <= F.col("last_hour"))))
     slot_dow = F.dayofweek("hour_start")
     slot_hour = F.hour("hour_start")
@@ -114,15 +114,15 @@ def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks
         (F.sum("files") / F.lit(history_weeks)).alias("mean_week"))
     trend = trend.select(F.coalesce(
         F.when(F.col("mean_week") > 0, F.col("last_week") / F.col("mean_week")), F.lit(1.0))
-        .alias("trend"))
-    future = last.select(F.explode(F.sequence(
+    ).scalar()
+    future = hourly.agg(F.max("hour_start").alias("last_hour")).select(F.explode(F.sequence(
         F.col("last_hour") + F.make_dt_interval(F.lit(0), F.lit(1)),
         F.col("last_hour") + F.make_dt_interval(F.lit(horizon_days)),
         F.make_dt_interval(F.lit(0), F.lit(1)))).alias("forecast_hour"))
     f = (future.withColumn("dow", F.dayofweek("forecast_hour"))
          .withColumn("hod", F.hour("forecast_hour"))
          .join(profile, ["dow", "hod"], "left")
-         .crossJoin(F.broadcast(trend)))
+         .withColumn("trend", trend))
     return f.select(
         F.col("forecast_hour").cast("timestamp_ntz").alias("forecast_hour"),
         F.round(F.coalesce("slot_mean", F.lit(0.0)) * F.col("trend"), 3).alias("forecast_files"),

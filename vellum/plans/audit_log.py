@@ -47,9 +47,10 @@ def ingest_audit_log(spark: SparkSession, root: str, out_dir: str,
      .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     clean_t = spark.read.parquet(f"{out_dir}/clean").select(*AUDIT_COLUMNS, "event_day")
     quar_t = spark.read.parquet(f"{out_dir}/quarantine")
-    counts = (raw.agg(F.count(F.lit(1)).alias("input_rows"))
-              .crossJoin(clean_t.agg(F.count(F.lit(1)).alias("output_rows")))
-              .crossJoin(quar_t.agg(F.count(F.lit(1)).alias("quarantined_rows"))))
+    counts = raw.agg(F.count(F.lit(1)).alias("input_rows")).select(
+        "input_rows",
+        clean_t.agg(F.count(F.lit(1))).scalar().alias("output_rows"),
+        quar_t.agg(F.count(F.lit(1))).scalar().alias("quarantined_rows"))
     return IngestResult(clean_t, quar_t, counts)
 
 

@@ -82,10 +82,10 @@ def ingest_validation_report(spark: SparkSession, root: str,
         ok = declared is not None and _same_columns(found_schema, declared)
         df = read_table(spark, root, name) if ok else found
         first = df.columns[0]
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         total = df.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col(first).isNull()).alias("null_first"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.crossJoin(distinct).select(
+        parts.append(total.select(distinct_rows.alias("distinct_rows"), "*").select(
             F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
             (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
             F.col("null_first").cast("bigint"), F.lit(ok).alias("schema_ok")))
