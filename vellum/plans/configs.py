@@ -107,7 +107,8 @@ def apply_run(spark: SparkSession, files: DataFrame, log: DataFrame, out_dir: st
                     | (F.col("EncodingStatus") == "Converted_ToUtf8NoBOM"))
      .select("host", F.col("Path").alias("path"), F.col("new_content").alias("content"))
      .write.mode("errorifexists").parquet(f"{out_dir}/files"))
-    write_report(written.drop("new_content").coalesce(1), f"{out_dir}/reports", report_name, run_ts)
+    write_report(written.drop("new_content"), f"{out_dir}/reports", report_name, run_ts)
+    # The summary has one row per status: a single file is enough.
     write_report(ops.patch_summary({rule: written}).coalesce(1), f"{out_dir}/reports",
                  f"{report_name}_summary", run_ts)
     return written
