@@ -77,8 +77,11 @@ def config_files(files: DataFrame, discovered: DataFrame) -> DataFrame:
     Rows equal in (host, path) are copies; if paths differ only in case, the
     exactly spelled one wins, then the smallest spelling.
     """
-    f = files.select(F.col("host").alias("h"), F.lower("path").alias("lp"),
-                     F.col("path").alias("p"), "content")
+    # Only ".config" rows can match; copies of a listing row collapse map-side
+    # (partial aggregation) before anything is shuffled or joined.
+    f = (files.filter(F.lower("path").endswith(".config"))
+         .groupBy(F.col("host").alias("h"), F.lower("path").alias("lp"), F.col("path").alias("p"))
+         .agg(F.first("content").alias("content")))
     j = discovered.join(f, (discovered.host == f.h) & (F.lower(discovered.Path) == f.lp))
     pref = F.struct((F.col("p") != F.col("Path")).alias("other_case"), F.col("p"))
     return j.groupBy("host", "Path").agg(F.min_by("content", pref).alias("content"))
