@@ -32,3 +32,18 @@ def test_tree_reads_as_listing_and_feeds_the_timeout_rule(spark):
     (r,) = configs.timeout_patch_log(files, dt.datetime(2025, 4, 7)).collect()
     assert (r.host, r.PatchStatus, r.EncodingStatus, r.BomType) == (
         "srv1", "Patched", "Converted_ToUtf8NoBOM", "UTF8BOM")
+
+
+def test_jobs_read_tables_from_the_session_catalog(spark, sf001):
+    import pytest
+    from vellum.plans import identity
+    from vellum.sources.tables import read_table
+    for name in ("accounts", "access_roles", "access_groups", "account_roles", "account_groups",
+                 "group_roles"):
+        read_table(spark, sf001, name).createOrReplaceTempView(name)
+    from_catalog = identity.effective_roles(spark, "catalog:")
+    from_files = identity.effective_roles(spark, sf001)
+    assert sorted(from_catalog.collect()) == sorted(from_files.collect())
+    spark.createDataFrame([(1, "x")], "uid string, name string").createOrReplaceTempView("access_roles")
+    with pytest.raises(ValueError):
+        read_table(spark, "catalog:", "access_roles")

@@ -51,12 +51,30 @@ def declared_schema(name: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table below ``root`` with its declared schema."""
+    """Read one table with its declared schema.
+
+    ``root`` is a folder of Parquet tables (``<root>/<name>.parquet``) or
+    ``catalog:<database>`` for tables registered in the session catalog
+    (``catalog:`` alone reads the current database). Catalog tables are
+    checked against the declared columns and types and projected to them.
+    """
+    if root.startswith(CATALOG_PREFIX):
+        db = root[len(CATALOG_PREFIX):]
+        df = spark.table(f"{db}.{name}" if db else name)
+        schema = declared_schema(name)
+        found = {f.name: f.dataType for f in df.schema.fields}
+        bad = [f.name for f in schema.fields if found.get(f.name) != f.dataType]
+        if bad:
+            raise ValueError(f"table {name}: columns missing or of another type: {bad}")
+        return df.select(*[f.name for f in schema.fields])
     return spark.read.schema(declared_schema(name)).parquet(table_path(root, name))
 
 
