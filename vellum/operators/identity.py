@@ -126,27 +126,34 @@ def _active(df: DataFrame) -> DataFrame:
     return df.filter(F.col("active") == 1)
 
 
-def role_grants(accounts: DataFrame, roles: DataFrame, account_roles: DataFrame,
+def _known(edges: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Edges whose uid is an account; unchanged when the caller joins from accounts anyway."""
+    return edges if accounts is None else edges.join(accounts.select("uid"), "uid", "left_semi")
+
+
+def role_grants(accounts: DataFrame | None, roles: DataFrame, account_roles: DataFrame,
                 groups: DataFrame, account_groups: DataFrame,
                 group_roles: DataFrame) -> DataFrame:
     """(uid, role_key, RoleName, direct) for every grant path to an active, named role.
 
-    Edges to missing accounts, groups or roles drop out in the inner joins.
+    Edges to missing groups or roles drop out in the inner joins; edges to
+    missing accounts drop out in a semi-join with ``accounts`` (pass None when
+    the result is left-joined from accounts later, which drops them anyway and
+    saves shuffling the edge tables).
     """
     live_roles = _active(roles).filter(F.col("name").isNotNull()).select("rid", "name")
-    uids = accounts.select("uid")
-    direct = (account_roles.join(live_roles, "rid").join(uids, "uid", "left_semi")
+    direct = (_known(account_roles, accounts).join(live_roles, "rid")
               .select("uid", "name", F.lit(True).alias("direct")))
     group_role_names = (group_roles.join(_active(groups).select("gid"), "gid", "left_semi")
                         .join(live_roles, "rid").select("gid", "name").distinct())
-    via = (account_groups.join(uids, "uid", "left_semi").join(group_role_names, "gid")
+    via = (_known(account_groups, accounts).join(group_role_names, "gid")
            .select("uid", "name", F.lit(False).alias("direct")))
     return (direct.unionByName(via)
             .select("uid", match_key("name").alias("role_key"), F.col("name").alias("RoleName"),
                     "direct"))
 
 
-def effective_roles(accounts: DataFrame, roles: DataFrame, account_roles: DataFrame,
+def effective_roles(accounts: DataFrame | None, roles: DataFrame, account_roles: DataFrame,
                     groups: DataFrame, account_groups: DataFrame,
                     group_roles: DataFrame) -> DataFrame:
     """Distinct active roles per uid (by name key, smallest spelling): (uid, RoleName)."""
@@ -164,10 +171,13 @@ def role_summary(eff_roles: DataFrame) -> DataFrame:
         F.max(F.when(k == DESIGNER_KEY, 1).otherwise(0)).cast("int").alias("IsDesigner"))
 
 
-def group_summary(accounts: DataFrame, account_groups: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per uid: names of its active groups (one per distinct gid) joined with '; '."""
-    mem = (account_groups.select("uid", "gid").distinct()
-           .join(accounts.select("uid"), "uid", "left_semi")
+def group_summary(accounts: DataFrame | None, account_groups: DataFrame,
+                  groups: DataFrame) -> DataFrame:
+    """Per uid: names of its active groups (one per distinct gid) joined with '; '.
+
+    ``accounts`` None skips the existence semi-join (see :func:`role_grants`).
+    """
+    mem = (_known(account_groups.select("uid", "gid").distinct(), accounts)
            .join(_active(groups).select("gid", "name"), "gid"))
     return mem.groupBy("uid").agg(_joined_list(F.collect_list("name")).alias("AllGroups"))
 

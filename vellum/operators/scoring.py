@@ -9,6 +9,8 @@ account's score is held out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -66,11 +68,17 @@ def inactive_account_scoring(features: DataFrame, folds: int = 5, seed: int = 7)
     # One materialised feature table (reliable checkpoint in the shared folder)
     # feeds all folds, so the audit joins run once, not once per model pass.
     data = VectorAssembler(inputCols=cols, outputCol="raw").transform(data).checkpoint()
-    parts = []
-    for f in range(folds):
+    def fit(f: int):
         train = data.filter((F.col("fold") != f) & F.col("label").isNotNull())
-        model = LogisticRegression(featuresCol="raw", labelCol="label", regParam=0.01,
-                                   standardization=True, maxIter=15, tol=1e-6).fit(train)
+        return LogisticRegression(featuresCol="raw", labelCol="label", regParam=0.01,
+                                  standardization=True, maxIter=15, tol=1e-6).fit(train)
+
+    # The k fits are independent small distributed jobs: submit them together
+    # (as Spark ML's tuning does with its parallelism setting).
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        models = list(pool.map(fit, range(folds)))
+    parts = []
+    for f, model in enumerate(models):
         scored = model.transform(data.filter(F.col("fold") == f))
         parts.append(scored.select("uid", F.round(vector_to_array("probability")[1], 6)
                                    .alias("inactive_score")))

@@ -9,13 +9,17 @@ from vellum.operators import linkage
 from vellum.sources.tables import load_tables
 
 
-def _access(t):
-    return (t.accounts, t.access_roles, t.account_roles, t.access_groups, t.account_groups,
-            t.group_roles)
+def _access(t, known_accounts_only: bool = True):
+    return (t.accounts if known_accounts_only else None, t.access_roles, t.account_roles,
+            t.access_groups, t.account_groups, t.group_roles)
 
 
-def _roles_by_uid(t) -> DataFrame:
-    return ops.role_summary(ops.effective_roles(*_access(t)))
+def _roles_by_uid(t, known_accounts_only: bool = True) -> DataFrame:
+    return ops.role_summary(ops.effective_roles(*_access(t, known_accounts_only)))
+
+
+# Jobs below that left-join these summaries from accounts pass
+# known_accounts_only=False: the join from accounts already drops unknown uids.
 
 
 def rename_history(spark: SparkSession, root: str) -> DataFrame:
@@ -48,27 +52,28 @@ def group_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return ops.classify_accounts(t.accounts, _roles_by_uid(t))
+    return ops.classify_accounts(t.accounts, _roles_by_uid(t, known_accounts_only=False))
 
 
 def user_audit_report(spark: SparkSession, root: str, offset_hours: int = -5) -> DataFrame:
     """The audit report: one row per account, from all seven identity tables."""
     t = load_tables(spark, root)
     return ops.user_audit_report(
-        t.accounts, ops.account_activity(t.accounts, t.settings_audit), _roles_by_uid(t),
-        ops.group_summary(t.accounts, t.account_groups, t.access_groups), offset_hours)
+        t.accounts, ops.account_activity(t.accounts, t.settings_audit),
+        _roles_by_uid(t, known_accounts_only=False),
+        ops.group_summary(None, t.account_groups, t.access_groups), offset_hours)
 
 
 def dormant_accounts(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     t = load_tables(spark, root)
-    classes = ops.classify_accounts(t.accounts, _roles_by_uid(t))
+    classes = ops.classify_accounts(t.accounts, _roles_by_uid(t, known_accounts_only=False))
     return ops.dormant_accounts(t.accounts, ops.account_activity(t.accounts, t.settings_audit),
                                 classes, t.settings_audit, days)
 
 
 def password_age_report(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    classes = ops.classify_accounts(t.accounts, _roles_by_uid(t))
+    classes = ops.classify_accounts(t.accounts, _roles_by_uid(t, known_accounts_only=False))
     return ops.password_age_report(t.accounts, classes, t.settings_audit)
 
 
