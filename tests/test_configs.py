@@ -132,9 +132,11 @@ def test_far_providers_fall_back_to_first_tag(spark):
     assert r.tag_text == "<dataSettings a='1'>"
 
 
-def test_brute_force_over_sf001(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_brute_force_over_test_tables(spark, data_dir, folder):
+    import os
     from vellum.sources.tables import read_table
-    hf = read_table(spark, sf001, "host_files")
+    hf = read_table(spark, os.path.join(data_dir, folder), "host_files")
     log = {(r.host, r.Path): r for r in ops.timeout_patch_log(hf, RUN_TS).collect()}
     cfg = ops.config_files(hf, ops.discover_configs(hf)).collect()
     assert len(cfg) == len(log) > 0

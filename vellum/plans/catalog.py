@@ -27,11 +27,13 @@ def installation_catalog_tables(spark: SparkSession, root: str) -> list[ops.Cata
 
 
 def find_columns(spark: SparkSession, root: str, column: str = "uid") -> DataFrame:
+    """Every column of that name across the installation's tables, with its type."""
     cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root))
     return ops.find_columns(cat, column)
 
 
 def key_tables(spark: SparkSession, root: str, column: str = "uid") -> DataFrame:
+    """Tables carrying an integer key column of that name."""
     cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root))
     return ops.key_tables(cat, column)
 
@@ -43,6 +45,7 @@ def uid_search_with_candidates(spark: SparkSession, root: str, value: int = 3,
 
 
 def uid_search(spark: SparkSession, root: str, value: int = 3) -> DataFrame:
+    """Rows holding the user id, per table with an integer uid column."""
     return uid_search_with_candidates(spark, root, value)[0]
 
 

@@ -27,44 +27,53 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_configs(spark: SparkSession, root: str) -> DataFrame:
+    """(host, Path) of data-access configs beside the library under the install roots."""
     return ops.discover_configs(_files(spark, root))
 
 
 def decode_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-order mark, source encoding and decoded text of every discovered config."""
     return _decoded(spark, root).select("host", "Path", "BomType", "FromEncoding", "text")
 
 
 def locate_settings_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Span and text of the active data-settings start tag of every config."""
     return ops.locate_settings_tag(_decoded(spark, root)).select(
         "host", "Path", "tag_start", "tag_end", "tag_text")
 
 
 def locate_provider_tag(spark: SparkSession, root: str, provider: str = PROVIDER) -> DataFrame:
+    """Span and text of the chosen data-provider start tag of every config."""
     return ops.locate_provider_tag(_decoded(spark, root), provider).select(
         "host", "Path", "tag_start", "tag_end", "tag_text")
 
 
 def enforce_settings(spark: SparkSession, root: str) -> DataFrame:
+    """The data-settings tag rewritten to the desired attributes, with its status."""
     return ops.enforce_settings(ops.locate_settings_tag(_decoded(spark, root)))
 
 
 def set_provider_attribute(spark: SparkSession, root: str, provider: str = PROVIDER,
                            value: str = DESIRED_CHECK_VERSION) -> DataFrame:
+    """The provider tag with checkVersion set, with its status."""
     return ops.set_provider_attribute(ops.locate_provider_tag(_decoded(spark, root), provider),
                                       value.lower())
 
 
 def encode_configs(spark: SparkSession, root: str, strip_bom: bool = True) -> DataFrame:
+    """Final bytes of every non-empty config after the timeout rule."""
     return ops.encode_configs(_decoded(spark, root), strip_bom)
 
 
 def backup_once(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each config gets a first backup, and the bytes to back up."""
     files = _files(spark, root)
     disc = ops.discover_configs(files)
     return ops.backup_once(disc, files, ops.config_files(files, disc))
 
 
 def config_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per config and desired attribute: value found and whether it complies."""
     return ops.config_drift_report(ops.locate_settings_tag(_decoded(spark, root)))
 
 
@@ -75,14 +84,17 @@ def timeout_log(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) ->
 
 def checkversion_log(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
                      provider: str = PROVIDER, value: str = DESIRED_CHECK_VERSION) -> DataFrame:
+    """The provider rule's outcome per config, computed and not applied."""
     return ops.provider_patch_log(_files(spark, root), run_ts, provider, value)
 
 
 def host_compliance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per host: configs, compliant, needing the patch, lacking settings, marked, failing."""
     return ops.host_compliance_summary(timeout_log(spark, root))
 
 
 def patch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome counts of both configuration rules."""
     return ops.patch_summary({"timeouts": timeout_log(spark, root),
                               "checkversion": checkversion_log(spark, root)})
 

@@ -10,34 +10,42 @@ from vellum.sources.tables import read_table
 
 
 def log_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The listening lines of the server log joined into one text."""
     return ops.log_digest(read_table(spark, root, "server_log"))
 
 
 def listening_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listening endpoints with first and last time seen."""
     return ops.listening_endpoints(read_table(spark, root, "server_log"))
 
 
 def settings_restore_script(spark: SparkSession, root: str) -> DataFrame:
+    """Per settings document, the text of a statement that restores it."""
     return ops.settings_restore_script(read_table(spark, root, "system_settings"))
 
 
 def task_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """The health sheet's task section: totals and the clean-up statement."""
     return ops.task_backlog(read_table(spark, root, "task_queue"))
 
 
 def task_backlog_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """The task backlog per task type."""
     return ops.task_backlog_by_type(read_table(spark, root, "task_queue"))
 
 
 def task_error_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Retried tasks grouped by type and the first line of their last error."""
     return ops.task_error_digest(read_table(spark, root, "task_queue"))
 
 
 def web_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The health sheet's web-connection rows."""
     return ops.web_connections(read_table(spark, root, "system_settings"))
 
 
 def database_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The health sheet's database-connection rows."""
     return ops.database_connections(read_table(spark, root, "system_settings"))
 
 
@@ -49,10 +57,12 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settings_credential_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Settings documents that store non-empty passwords (values never shown)."""
     return ops.settings_credential_scan(read_table(spark, root, "system_settings"))
 
 
-def settings_xml_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def settings_xml_quarantine(spark: SparkSession, root: str,
+                            out_dir: str | None = None) -> DataFrame:
     """Write the malformed settings documents to their own table and return it."""
     q = ops.settings_xml_quarantine(read_table(spark, root, "system_settings"))
     path = out_dir or new_run_dir(spark, "settings_xml_quarantine")
@@ -61,4 +71,5 @@ def settings_xml_quarantine(spark: SparkSession, root: str, out_dir: str | None
 
 
 def database_server_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Database servers named in the settings, with documents and databases."""
     return ops.database_server_inventory(read_table(spark, root, "system_settings"))

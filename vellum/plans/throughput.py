@@ -15,20 +15,25 @@ IMPORT_OFFSET_HOURS = -4  # local time of the capture site, no daylight saving
 
 def import_throughput(spark: SparkSession, root: str, since: dt.datetime = IMPORT_SINCE,
                       offset_hours: int = IMPORT_OFFSET_HOURS) -> DataFrame:
+    """Documents stored per local hour since the start time, with files per second."""
     return ops.import_throughput(read_table(spark, root, "cabinet_docs"), since, offset_hours)
 
 
 def import_by_store_user(spark: SparkSession, root: str) -> DataFrame:
+    """Daily documents, pages and bytes per storing login."""
     return ops.import_by_store_user(read_table(spark, root, "cabinet_docs"), IMPORT_OFFSET_HOURS)
 
 
 def cabinet_storage_by_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, pages, bytes and largest document per file extension."""
     return ops.cabinet_storage_by_extension(read_table(spark, root, "cabinet_docs"))
 
 
 def approx_doc_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of document size per document type."""
     return ops.approx_doc_size_quantiles(read_table(spark, root, "cabinet_docs"))
 
 
 def import_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly import forecast for the next seven days."""
     return ops.import_volume_forecast(read_table(spark, root, "cabinet_docs"))
