@@ -63,14 +63,18 @@ def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes,
             return  # replay of a batch that already committed
         _, meta, prev = table.latest(before=batch_id)
         hwm = meta.get("max_audit_id")
-        rows = batch if hwm is None else batch.filter(F.col("audit_id") > F.lit(hwm))
-        top = batch.agg(F.max("audit_id").alias("m")).first()["m"]
-        rows = rows.filter(keep).dropDuplicates(["audit_id"])
-        part = rows.groupBy(key_expr.alias(key)).agg(*sums_and_maxes(sums, maxes))
-        merged = _merge_counts(prev, part, key, [s for s, _ in sums], [m for m, _ in maxes])
-        seen = [v for v in (hwm, top) if v is not None]
-        new_hwm = max(seen) if seen else None
-        table.commit(batch_id, merged, {"max_audit_id": new_hwm})
+        batch = batch.persist()  # read by two jobs: the high-water mark and the merge
+        try:
+            rows = batch if hwm is None else batch.filter(F.col("audit_id") > F.lit(hwm))
+            top = batch.agg(F.max("audit_id").alias("m")).first()["m"]
+            rows = rows.filter(keep).dropDuplicates(["audit_id"])
+            part = rows.groupBy(key_expr.alias(key)).agg(*sums_and_maxes(sums, maxes))
+            merged = _merge_counts(prev, part, key, [s for s, _ in sums], [m for m, _ in maxes])
+            seen = [v for v in (hwm, top) if v is not None]
+            new_hwm = max(seen) if seen else None
+            table.commit(batch_id, merged, {"max_audit_id": new_hwm})
+        finally:
+            batch.unpersist()
     return merge
 
 
