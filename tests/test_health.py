@@ -87,3 +87,12 @@ def test_task_digests(spark):
     b = {r.task_type: (r.tasks, r.retried, r.unknown_trycount, r.max_trycount)
          for r in ops.task_backlog_by_type(tasks).collect()}
     assert b == {"Index": (3, 2, 1, 5), "Mail": (1, 0, 0, -1)}
+
+
+def test_endpoint_protocol_tag_is_literal(spark):
+    t = dt.datetime(2025, 1, 1)
+    log = table(spark, "server_log", [(t, "s", "SERVER IS LISTENING ON [ 'any' <IPv4> 1433]."),
+                                      (t, "s", "Server is listening on [ 10.0.0.1 <ipv4> 1433]."),
+                                      (t, "s", "Server is listening on [ \\\\.\\pipe\\x ].")])
+    eps = [tuple(x)[:3] for x in ops.listening_endpoints(log).collect()]
+    assert eps == [("10.0.0.1", "ipv4", 1433)]

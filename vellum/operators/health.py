@@ -53,7 +53,8 @@ def log_digest(log: DataFrame, needle: str = LISTENING_NEEDLE) -> DataFrame:
         F.coalesce(F.nullif("Info", F.lit("")), F.lit(DIGEST_NOT_FOUND)).alias("Info"))
 
 
-ENDPOINT_RX = (r"(?i)listening on.*?\[\s*(?:'([^']*)'|([^\s'\]]+))\s+<(ipv4|ipv6)>\s+(\d+)\s*\]")
+# Only the phrase is matched ignoring case; the protocol tag is literal.
+ENDPOINT_RX = (r"(?i:listening on).*?\[\s*(?:'([^']*)'|([^\s'\]]+))\s+<(ipv4|ipv6)>\s+(\d+)\s*\]")
 
 
 def listening_endpoints(log: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def listening_endpoints(log: DataFrame) -> DataFrame:
     bare = F.regexp_extract(t, ENDPOINT_RX, 2)
     parsed = lines.select(
         F.when(bare != "", bare).otherwise(quoted).alias("address"),
-        F.lower(F.regexp_extract(t, ENDPOINT_RX, 3)).alias("protocol"),
+        F.regexp_extract(t, ENDPOINT_RX, 3).alias("protocol"),
         F.expr(f"try_cast(regexp_extract(text, '{_sql_str(ENDPOINT_RX)}', 4) AS INT)").alias("port"),
         "log_date")
     return parsed.groupBy("address", "protocol", "port").agg(
