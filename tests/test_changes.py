@@ -104,3 +104,18 @@ def test_merge_appends_only_new_keys_and_ignores_unfinished_versions(spark):
     spark.createDataFrame([(9, "z")], schema).write.parquet(f"{t.path}/v={v + 1:012d}/data")
     again = merge_new_keys(t, spark.createDataFrame([(3, "c"), (4, "d")], schema))
     assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_repeated_rows_is_exact_even_when_hashes_collide(spark, data_dir):
+    import os
+    from vellum.plans.catalog import repeated_rows
+    from vellum.sources.tables import INSTALLATION_TABLES, read_table
+    for folder in ("sf0.01", "odd"):
+        for name in INSTALLATION_TABLES:
+            df = read_table(spark, os.path.join(data_dir, folder), name)
+            want = df.count() - df.distinct().count()
+            got = df.select(repeated_rows(df).alias("r")).first()["r"]
+            assert got == want, (folder, name)
+    # Rows that differ but share a hash bucket are still told apart exactly.
+    t = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 2)], "a int, b int")
+    assert t.select(repeated_rows(t).alias("r")).first()["r"] == 1

@@ -65,6 +65,22 @@ def _same_columns(found: T.StructType, declared: T.StructType) -> bool:
             == [(f.name, f.dataType) for f in declared.fields])
 
 
+def repeated_rows(df: DataFrame):
+    """Rows minus distinct rows, exactly, as a scalar subquery.
+
+    Whole rows are compared only where they may be equal: a 64-bit hash of
+    every row is counted first (8 bytes shuffled per row, combined map-side),
+    and only rows whose hash occurs more than once go through the exact
+    ``distinct``. Rows with a unique hash are distinct whatever the hash.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    shared = hashed.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
+    cand = hashed.join(shared, "_h", "left_semi").drop("_h")
+    n_cand = cand.agg(F.count(F.lit(1))).scalar()
+    n_distinct = cand.distinct().agg(F.count(F.lit(1))).scalar()
+    return (n_cand - n_distinct).cast("bigint")
+
+
 def ingest_validation_report(spark: SparkSession, root: str,
                              tables: list[str] | None = None) -> DataFrame:
     """Row counts, repeats and NULL first keys per table, and whether its schema is as declared.
@@ -85,11 +101,10 @@ def ingest_validation_report(spark: SparkSession, root: str,
         ok = declared is not None and _same_columns(found_schema, declared)
         df = read_table(spark, root, name) if ok else found
         first = df.columns[0]
-        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         total = df.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col(first).isNull()).alias("null_first"))
-        parts.append(total.select(distinct_rows.alias("distinct_rows"), "*").select(
+        parts.append(total.select(
             F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
-            (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+            repeated_rows(df).alias("repeated_rows"),
             F.col("null_first").cast("bigint"), F.lit(ok).alias("schema_ok")))
     return ops._union_all(parts)
