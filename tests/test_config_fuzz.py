@@ -80,3 +80,22 @@ def test_attribute_rewrites_match_rules_on_random_tags(spark):
         new_tag, changed, missing = rules.set_check_version(t)
         p = provider[i]
         assert (p.new_tag, p.changed, p.missing) == (new_tag, changed, missing), t
+
+
+def test_decoding_matches_rules_on_random_bytes(spark):
+    from pyspark.sql import functions as F
+    from vellum.functions import codecs
+    rnd = random.Random(3)
+    # Made-up byte fragments: valid characters, truncated and invalid sequences.
+    pool = [b"a", b"\xc3\xa9", b"\xe2\x82\xac", b"\xf0\x9f\x98\x80", b"\xff", b"\xc3", b"\xe2\x82",
+            b"\xf0\x9f", b"\x80", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"<", b"\n"]
+    marks = [b"", b"\xff\xfe", b"\xfe\xff", b"\x00\x00\xfe\xff", b"\xff\xfe\x00\x00", b"\xef\xbb\xbf"]
+    data = [rnd.choice(marks) + b"".join(rnd.choice(pool) for _ in range(rnd.randint(0, 12)))
+            for _ in range(1500)]
+    df = spark.createDataFrame(list(enumerate(data)), "i int, content binary")
+    bom = codecs.bom_type(F.col("content"))
+    got = {r.i: (r.b, r.t) for r in df.select(
+        "i", bom.alias("b"), codecs.decode_text(F.col("content"), bom).alias("t")).collect()}
+    for i, d in enumerate(data):
+        name, _, text = rules.decode(d)
+        assert got[i] == (name, text), d
