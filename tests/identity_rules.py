@@ -19,13 +19,31 @@ def rename_entries(doc):
                 and "oldValue" in attrs and "newValue" in attrs):
             out.append((attrs["oldValue"][:CAP], attrs["newValue"][:CAP]))
 
+    level = [0]
+    extra = []
+
+    def open_(name, attrs):
+        level[0] += 1
+        start(name, attrs)
+
+    def close(name):
+        level[0] -= 1
+
+    def outside(*args):
+        if level[0] == 0:
+            extra.append(args)
+
     p = expat.ParserCreate(encoding="UTF-8")
-    p.StartElementHandler = start
+    p.StartElementHandler = open_
+    p.EndElementHandler = close
+    p.CommentHandler = p.ProcessingInstructionHandler = p.StartDoctypeDeclHandler = outside
+    if doc.startswith("\ufeff"):
+        return None
     try:
         p.Parse(doc.encode("utf-8"), True)
     except expat.ExpatError:
         return None
-    return out
+    return None if extra else out
 
 
 def all_renames(audit):

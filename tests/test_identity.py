@@ -199,3 +199,19 @@ def test_report_plan_has_no_python_udf_or_nested_loop(spark, sf0001):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     # The only Python step is the XML guard on user-change rows.
     assert plan.count("ArrowEvalPython") <= 1
+
+
+def test_documents_with_content_outside_the_root_are_rejected_safely(spark):
+    # Made-up documents: each has something other than white space outside the root
+    # (an external DTD the JVM parser would try to fetch, a byte-order mark character,
+    # a comment, a processing instruction) or is a plain valid one for contrast.
+    node = ('<AuditEntryValue name="UsernameAudit.Property" oldValue="{}" '
+            'newValue="Ada"/>')
+    docs = ['<!DOCTYPE A SYSTEM "http://example.invalid/a.dtd"><A>' + node.format("d") + "</A>",
+            "﻿<A>" + node.format("b") + "</A>",
+            "<!-- c --><A>" + node.format("c") + "</A>",
+            "<A>" + node.format("p") + "</A><?pi x?>",
+            '<?xml version="1.0"?>\n<A>' + node.format("ok") + "</A>\n"]
+    acc = _accounts(spark, [acct(1, "Ada")])
+    audit = _audit(spark, [ev(i, 2, 1, "Ada", ts(i), d) for i, d in enumerate(docs)])
+    assert [tuple(r) for r in ops.rename_history(acc, audit).collect()] == [(1, "ok")]

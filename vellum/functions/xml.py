@@ -26,20 +26,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def xml_problem(text: str | None) -> str | None:
     """Why a document is not well-formed XML, or None when it is (or is NULL).
 
-    Well-formed: one root element, an optional XML declaration first, only
-    white space outside. The declared encoding is ignored: the text is
-    already decoded.
+    Well-formed: one root element, an optional XML declaration first, and
+    only white space outside them. So a document type declaration, a comment,
+    a processing instruction or a byte-order mark character outside the root
+    element disqualifies it; that also keeps every accepted document free of
+    external DTDs and entities, which the JVM parser would try to fetch. The
+    declared encoding is ignored: the text is already decoded.
     """
     if text is None:
         return None
+    if text.startswith("\ufeff"):
+        return "text before the root element: a byte-order mark character"
     parser = expat.ParserCreate(encoding="UTF-8")
+    depth = [0]
+    outside = []
+
+    def start(name, attrs):
+        depth[0] += 1
+
+    def end(name):
+        depth[0] -= 1
+
+    def at_top(kind):
+        def handler(*args):
+            if depth[0] == 0:
+                outside.append(kind)
+        return handler
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CommentHandler = at_top("a comment")
+    parser.ProcessingInstructionHandler = at_top("a processing instruction")
+    parser.StartDoctypeDeclHandler = at_top("a document type declaration")
     try:
         parser.Parse(text.encode("utf-8", "surrogatepass"), True)
-        return None
     except expat.ExpatError as e:
         return f"not well-formed XML: {e}"
     except (ValueError, UnicodeError) as e:
         return f"unreadable text: {e}"
+    if outside:
+        return f"content outside the root element: {outside[0]}"
+    return None
 
 
 def is_well_formed(text: str | None) -> bool | None:
