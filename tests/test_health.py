@@ -96,3 +96,10 @@ def test_endpoint_protocol_tag_is_literal(spark):
                                       (t, "s", "Server is listening on [ \\\\.\\pipe\\x ].")])
     eps = [tuple(x)[:3] for x in ops.listening_endpoints(log).collect()]
     assert eps == [("10.0.0.1", "ipv4", 1433)]
+
+
+def test_digest_reports_an_unreadable_log(spark):
+    from vellum.plans import health as jobs
+    from vellum.session import new_run_dir
+    (r,) = jobs.log_digest(spark, new_run_dir(spark, "no-log")).collect()
+    assert r.Info.startswith("Unable to read SQL Server listening information. Error: ")

@@ -21,6 +21,7 @@ LISTENING_NEEDLE = "listening on"
 DIGEST_NOT_FOUND = ("SQL Server TCP listening information was not found in the current "
                     "error log.")
 DIGEST_MISSING = "SQL Server TCP listening information was not found."
+DIGEST_UNREADABLE = "Unable to read SQL Server listening information. "
 CRLF = "\r\n"
 
 TASK_CLEANUP = "DELETE FROM [dwsystem].[dbo].[DWTasks] WHERE [TRYCOUNT] > 0;"
@@ -44,6 +45,12 @@ def listening_lines(log: DataFrame, needle: str = LISTENING_NEEDLE) -> DataFrame
     return log.filter(F.lower("text").contains(needle.lower()))
 
 
+def unreadable_digest(spark, error: Exception) -> DataFrame:
+    """The digest row when the server log cannot be read: the reason instead of lines."""
+    reason = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
+    return spark.createDataFrame([(DIGEST_UNREADABLE + "Error: " + reason,)], "Info string")
+
+
 def log_digest(log: DataFrame, needle: str = LISTENING_NEEDLE) -> DataFrame:
     """One row: matching lines joined with CR LF in (log_date, text) order, or a not-found text."""
     lines = listening_lines(log, needle)

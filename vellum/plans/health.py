@@ -9,9 +9,22 @@ from vellum.session import new_run_dir
 from vellum.sources.tables import read_table
 
 
+def _server_log(spark: SparkSession, root: str) -> DataFrame | Exception:
+    try:
+        return read_table(spark, root, "server_log")
+    except Exception as e:  # a missing or unreadable log is reported, not fatal
+        return e
+
+
 def log_digest(spark: SparkSession, root: str) -> DataFrame:
-    """The listening lines of the server log joined into one text."""
-    return ops.log_digest(read_table(spark, root, "server_log"))
+    """The listening lines of the server log joined into one text.
+
+    When the log cannot be read, the one row says so and why.
+    """
+    log = _server_log(spark, root)
+    if isinstance(log, Exception):
+        return ops.unreadable_digest(spark, log)
+    return ops.log_digest(log)
 
 
 def listening_endpoints(spark: SparkSession, root: str) -> DataFrame:
