@@ -67,3 +67,17 @@ def test_log_digest_stream_appends_exactly_once(spark):
     (r2,) = jobs.log_digest_stream(spark, src, out).collect()
     assert r.Info == r2.Info == "\r\n".join(["Server is listening on [ 'any' <ipv4> 1433]."] * 2)
     assert health.DIGEST_NOT_FOUND != r.Info
+
+
+def test_out_of_order_new_ids_count_and_late_copies_do_not(spark):
+    src, out = new_run_dir(spark, "src"), new_run_dir(spark, "out")
+    _append(table(spark, "settings_audit", [(10, 2, 3, "ann", "x", ts(1), None),
+                                            (20, 2, 3, "ann", "x", ts(2), None)]), src)
+    jobs.login_activity_stream(spark, src, out)
+    _append(table(spark, "settings_audit", [(30, 2, 4, "ann", "x", ts(3), None)]), src)
+    jobs.login_activity_stream(spark, src, out)
+    # An id below everything counted so far that was never seen, and a late copy of id 10.
+    _append(table(spark, "settings_audit", [(5, 2, 3, "ann", "x", ts(0), None),
+                                            (10, 2, 3, "ann", "x", ts(1), None)]), src)
+    (r,) = jobs.login_activity_stream(spark, src, out).collect()
+    assert (r.logins, r.logouts, r.last_login) == (3, 1, ts(2))

@@ -5,17 +5,18 @@ order, a bounded number of files per micro-batch. Progress lives in Spark's
 checkpoint folder; results live in a :class:`VersionedTable` (or a file sink),
 so a stop and restart neither loses nor double-counts rows.
 
-Audit-log streams count distinct audit_ids. The log arrives in audit_id order
-and a re-sent row keeps its audit_id, so a row whose id is not above the
-highest id already committed is a copy and is skipped; within a batch, copies
-are dropped by id. Only the per-key result and one number are kept as state,
-not the set of every id ever seen. Nothing is dropped for arriving late in
-event time: there is no watermark on event time.
+Audit-log streams count distinct audit_ids. Within a batch copies are dropped
+by id; across batches, ids already counted are found in an id store written
+with each commit (see :func:`_audit_batch_merger`). The log arrives in
+audit_id order, so that lookup is only needed for the rare id at or below the
+highest one counted. Nothing is dropped for arriving late in event time:
+there is no watermark on event time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,24 +58,51 @@ def _merge_counts(prev: DataFrame | None, new: DataFrame, key: str, sums: list[s
 
 
 def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes, keep):
-    """foreachBatch function: skip copies by id, aggregate the batch, merge, commit."""
+    """foreachBatch function: drop ids already counted, aggregate the batch, merge, commit.
+
+    Counted ids are appended per batch to an id store below the result table,
+    and each part's id range goes into the commit marker. Ids above the
+    highest id counted so far are new; ids at or below it are looked up only
+    in the parts whose range covers them. With the log arriving in audit_id
+    order that lookup touches the newest part at most, yet a new id arriving
+    out of order is still counted and a copy arriving late is still skipped.
+    """
+    spark = table.spark
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return  # replay of a batch that already committed
         _, meta, prev = table.latest(before=batch_id)
         hwm = meta.get("max_audit_id")
-        batch = batch.persist()  # read by two jobs: the high-water mark and the merge
+        parts = meta.get("id_parts", [])
+        rows = batch.filter(keep).dropDuplicates(["audit_id"]).persist()
         try:
-            rows = batch if hwm is None else batch.filter(F.col("audit_id") > F.lit(hwm))
-            top = batch.agg(F.max("audit_id").alias("m")).first()["m"]
-            rows = rows.filter(keep).dropDuplicates(["audit_id"])
-            part = rows.groupBy(key_expr.alias(key)).agg(*sums_and_maxes(sums, maxes))
-            merged = _merge_counts(prev, part, key, [s for s, _ in sums], [m for m, _ in maxes])
-            seen = [v for v in (hwm, top) if v is not None]
-            new_hwm = max(seen) if seen else None
-            table.commit(batch_id, merged, {"max_audit_id": new_hwm})
+            ids = F.col("audit_id")
+            low = ids <= F.lit(hwm) if hwm is not None else F.lit(False)
+            st = rows.agg(F.min(ids).alias("lo"), F.max(ids).alias("hi"),
+                          F.min(F.when(low, ids)).alias("low_lo"),
+                          F.max(F.when(low, ids)).alias("low_hi")).first()
+            new = rows
+            if st["low_lo"] is not None:
+                hit = [p for p in parts if p["lo"] <= st["low_hi"] and p["hi"] >= st["low_lo"]]
+                if hit:
+                    seen = (spark.read.parquet(*[f"{table.path}/{p['path']}" for p in hit])
+                            .filter(ids.between(st["low_lo"], st["low_hi"])))
+                    new = (rows.filter(~low)
+                           .unionByName(rows.filter(low).join(seen, "audit_id", "left_anti")))
+            part_meta = []
+            if st["lo"] is not None:
+                path = f"ids/batch={batch_id:012d}-{uuid.uuid4().hex}"
+                (new.select("audit_id").sortWithinPartitions("audit_id")
+                 .write.mode("errorifexists").parquet(f"{table.path}/{path}"))
+                part_meta = [{"path": path, "lo": st["lo"], "hi": st["hi"]}]
+            agg = new.groupBy(key_expr.alias(key)).agg(*sums_and_maxes(sums, maxes))
+            merged = _merge_counts(prev, agg, key, [s for s, _ in sums], [m for m, _ in maxes])
+            seen_max = [v for v in (hwm, st["hi"]) if v is not None]
+            table.commit(batch_id, merged, {"max_audit_id": max(seen_max) if seen_max else None,
+                                            "id_parts": parts + part_meta})
         finally:
-            batch.unpersist()
+            rows.unpersist()
     return merge
 
 
