@@ -25,6 +25,7 @@ DIGEST_UNREADABLE = "Unable to read SQL Server listening information. "
 CRLF = "\r\n"
 
 TASK_CLEANUP = "DELETE FROM [dwsystem].[dbo].[DWTasks] WHERE [TRYCOUNT] > 0;"
+TEXT_CAP = 255  # names, guids, types and versions are 255-character texts in the sheet
 SETTINGS_TABLE = "[dwsystem].[dbo].[DWSystemSettings]"
 
 
@@ -73,7 +74,8 @@ def listening_endpoints(log: DataFrame) -> DataFrame:
     parsed = lines.select(
         F.when(bare != "", bare).otherwise(quoted).alias("address"),
         F.regexp_extract(t, ENDPOINT_RX, 3).alias("protocol"),
-        F.expr(f"try_cast(regexp_extract(text, '{_sql_str(ENDPOINT_RX)}', 4) AS INT)").alias("port"),
+        F.expr(f"try_cast(regexp_extract(text, '{_sql_str(ENDPOINT_RX)}', 4) AS INT)")
+        .alias("port"),
         "log_date")
     return parsed.groupBy("address", "protocol", "port").agg(
         F.min("log_date").alias("first_seen"), F.max("log_date").alias("last_seen"),
@@ -93,14 +95,17 @@ def version_section(versions: DataFrame, digest: DataFrame) -> DataFrame:
     """
     j = versions.withColumn("digest", digest.select("Info").scalar())
     return _section(j, "DWOrgDBVersion",
-                    info_guids=F.concat(F.lit("DW Version: "), F.coalesce("version", F.lit(""))),
+                    info_guids=F.concat(F.lit("DW Version: "),
+                                        F.coalesce(cut("version", TEXT_CAP), F.lit(""))),
                     info=F.coalesce("digest", F.lit(DIGEST_MISSING)))
 
 
 def organization_section(orgs: DataFrame) -> DataFrame:
     return _section(orgs, "DWOrganizationDB",
-                    info_guids=F.concat(F.lit("Org Guid: "), F.coalesce("guid", F.lit(""))),
-                    info=F.concat(F.lit("Org Name: "), F.coalesce("organization", F.lit(""))))
+                    info_guids=F.concat(F.lit("Org Guid: "),
+                                        F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
+                    info=F.concat(F.lit("Org Name: "),
+                                  F.coalesce(cut("organization", TEXT_CAP), F.lit(""))))
 
 
 def task_backlog(tasks: DataFrame) -> DataFrame:
@@ -115,12 +120,12 @@ def task_backlog(tasks: DataFrame) -> DataFrame:
 
 
 def system_user_section(system_users: DataFrame) -> DataFrame:
-    return _section(system_users, "DWSystemUser", info_guids=F.col("name"),
+    return _section(system_users, "DWSystemUser", info_guids=cut("name", TEXT_CAP),
                     info=F.col("uid").cast("string"))
 
 
 def server_setup_section(setup: DataFrame) -> DataFrame:
-    return _section(setup, "DWServerSetup", info_guids=F.col("key"), info=F.col("value"))
+    return _section(setup, "DWServerSetup", info_guids=cut("key", TEXT_CAP), info=F.col("value"))
 
 
 def sql_quote(c: Column) -> Column:
@@ -158,11 +163,12 @@ def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFr
     d = parsed_settings(settings).filter(F.xpath_boolean(doc, F.lit(WEB)))
     return _section(
         d, "DWSystemSettings",
-        info_guids=F.concat(F.lit("Guid: "), F.coalesce("guid", F.lit(""))), info=F.col("type"),
+        info_guids=F.concat(F.lit("Guid: "), F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
+        info=cut("type", TEXT_CAP),
         web_name=cut(first_attr(doc, WEB, "name"), 200),
         http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
         machine=cut(first_attr(doc, WEB, "machine"), 200),
-        query=(restore_statement(F.coalesce("guid", F.lit("")), F.col("settings"))
+        query=(restore_statement(F.coalesce(cut("guid", TEXT_CAP), F.lit("")), F.col("settings"))
                if with_query_text else None))
 
 
@@ -182,11 +188,12 @@ def database_connections(settings: DataFrame, with_query_text: bool = True) -> D
                        F.lit("; Login="), login)
     return _section(
         d, "DWSystemSettings",
-        info_guids=F.concat(F.lit("Guid: "), F.coalesce("guid", F.lit(""))), info=F.col("type"),
+        info_guids=F.concat(F.lit("Guid: "), F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
+        info=cut("type", TEXT_CAP),
         web_name=cut(first_attr(doc, WEB, "name"), 200),
         http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
         machine=conn("Server", 200), conn=info,
-        query=(restore_statement(F.coalesce("guid", F.lit("")), F.col("settings"))
+        query=(restore_statement(F.coalesce(cut("guid", TEXT_CAP), F.lit("")), F.col("settings"))
                if with_query_text else None))
 
 
