@@ -81,3 +81,17 @@ def test_out_of_order_new_ids_count_and_late_copies_do_not(spark):
                                             (10, 2, 3, "ann", "x", ts(1), None)]), src)
     (r,) = jobs.login_activity_stream(spark, src, out).collect()
     assert (r.logins, r.logouts, r.last_login) == (3, 1, ts(2))
+
+
+def test_id_store_compacts_and_stays_exact(spark):
+    from vellum.sources.versioned import VersionedTable
+    src, out = new_run_dir(spark, "src"), new_run_dir(spark, "out")
+    for i in range(5):
+        rows = [(10 * i + 1, 2, 3, "ann", "x", ts(i), None), (10 * i + 2, 2, 4, "ann", "x", ts(i), None)]
+        if i:
+            rows.append((10 * (i - 1) + 1, 2, 3, "ann", "x", ts(i - 1), None))  # re-sent copy
+        _append(table(spark, "settings_audit", rows), src)
+        (r,) = jobs.login_activity_stream(spark, src, out, compact_after=2).collect()
+        assert (r.logins, r.logouts) == (i + 1, i + 1)
+    _, meta, _ = VersionedTable(spark, f"{out}/result").latest()
+    assert len(meta["id_parts"]) <= 3

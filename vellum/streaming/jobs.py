@@ -57,7 +57,21 @@ def _merge_counts(prev: DataFrame | None, new: DataFrame, key: str, sums: list[s
     return j.select(*cols)
 
 
-def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes, keep):
+ID_PARTS_BEFORE_COMPACTION = 64
+
+
+def _compact_ids(table: VersionedTable, parts: list[dict], batch_id: int) -> list[dict]:
+    """Merge id-store parts into one sorted part (a new folder; old parts stay readable
+    by the versions that list them)."""
+    path = f"ids/compacted={batch_id:012d}-{uuid.uuid4().hex}"
+    ids = table.spark.read.parquet(*[f"{table.path}/{p['path']}" for p in parts])
+    (ids.repartitionByRange("audit_id").sortWithinPartitions("audit_id")
+     .write.mode("errorifexists").parquet(f"{table.path}/{path}"))
+    return [{"path": path, "lo": min(p["lo"] for p in parts), "hi": max(p["hi"] for p in parts)}]
+
+
+def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes, keep,
+                        compact_after: int = ID_PARTS_BEFORE_COMPACTION):
     """foreachBatch function: drop ids already counted, aggregate the batch, merge, commit.
 
     Counted ids are appended per batch to an id store below the result table,
@@ -66,6 +80,9 @@ def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes,
     in the parts whose range covers them. With the log arriving in audit_id
     order that lookup touches the newest part at most, yet a new id arriving
     out of order is still counted and a copy arriving late is still skipped.
+    Once more than ``compact_after`` parts accumulate, they are merged into one
+    sorted part (row-group statistics then prune lookups), so the marker stays
+    small.
     """
     spark = table.spark
 
@@ -99,8 +116,11 @@ def _audit_batch_merger(table: VersionedTable, key_expr, key: str, sums, maxes,
             agg = new.groupBy(key_expr.alias(key)).agg(*sums_and_maxes(sums, maxes))
             merged = _merge_counts(prev, agg, key, [s for s, _ in sums], [m for m, _ in maxes])
             seen_max = [v for v in (hwm, st["hi"]) if v is not None]
+            id_parts = parts + part_meta
+            if len(id_parts) > compact_after:
+                id_parts = _compact_ids(table, id_parts, batch_id)
             table.commit(batch_id, merged, {"max_audit_id": max(seen_max) if seen_max else None,
-                                            "id_parts": parts + part_meta})
+                                            "id_parts": id_parts})
         finally:
             rows.unpersist()
     return merge
@@ -117,7 +137,8 @@ def _latest(table: VersionedTable, schema: str) -> DataFrame:
 
 
 def login_activity_stream(spark: SparkSession, source: str, out_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1,
+                          compact_after: int = ID_PARTS_BEFORE_COMPACTION) -> DataFrame:
     """Per login name: logins, logouts, last login and last logout, kept current."""
     et, ts = F.col("event_type"), F.col("event_logged_date")
     keep = ((F.col("object_type") == USER_OBJECT) & et.isin(EV_LOGIN, EV_LOGOUT)
@@ -125,7 +146,8 @@ def login_activity_stream(spark: SparkSession, source: str, out_dir: str,
     sums = [("logins", et == EV_LOGIN), ("logouts", et == EV_LOGOUT)]
     maxes = [("last_login", F.when(et == EV_LOGIN, ts)), ("last_logout", F.when(et == EV_LOGOUT, ts))]
     table = VersionedTable(spark, f"{out_dir}/result")
-    merge = _audit_batch_merger(table, match_key("object_name"), "name_key", sums, maxes, keep)
+    merge = _audit_batch_merger(table, match_key("object_name"), "name_key", sums, maxes, keep,
+                                compact_after)
     _run(_read_stream(spark, "settings_audit", source, files_per_batch).writeStream
          .foreachBatch(merge), f"{out_dir}/checkpoint")
     return _latest(table, "name_key string, logins bigint, logouts bigint, "
