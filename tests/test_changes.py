@@ -119,3 +119,16 @@ def test_repeated_rows_is_exact_even_when_hashes_collide(spark, data_dir):
     # Rows that differ but share a hash bucket are still told apart exactly.
     t = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 2)], "a int, b int")
     assert t.select(repeated_rows(t).alias("r")).first()["r"] == 1
+
+
+def test_ingest_with_nothing_to_quarantine_or_nothing_clean(spark):
+    from tests.helpers import table, ts
+    from vellum.plans import audit_log
+    from vellum.sources.tables import table_path
+    for docs, clean, quarantined in (([None, "<A/>"], 2, 0), (["<A>", "x"], 0, 2)):
+        root = new_run_dir(spark, "ingest-src")
+        rows = [(i, 2, 1, "a", "x", ts(i) if i else None, d) for i, d in enumerate(docs)]
+        table(spark, "settings_audit", rows).write.parquet(table_path(root, "settings_audit"))
+        res = audit_log.ingest_audit_log(spark, root, new_run_dir(spark, "ingest-out"))
+        assert (res.clean.count(), res.quarantine.count()) == (clean, quarantined)
+        assert dict(res.clean.dtypes)["event_day"] == "date"

@@ -22,31 +22,42 @@ class IngestResult:
     counts: DataFrame
 
 
+CLEAN_SCHEMA = ", ".join(f"{c} {t}" for c, t in (
+    part.strip().split(" ", 1) for part in TABLE_DDL["settings_audit"].split(","))) + \
+    ", event_day date"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    from vellum.sources.snapshot import exists
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def ingest_audit_log(spark: SparkSession, root: str, out_dir: str,
                      files_per_day: int = 8) -> IngestResult:
     """Declared schema, exact repeats removed, broken XML quarantined, stored by day.
 
-    The read fails on a type mismatch. Clean rows are written partitioned by
-    ``event_day``; each day is spread over ``files_per_day`` writers (a hash of
-    audit_id), so no single task writes a busy day and the file count per day
-    stays bounded. Counts (input, output, quarantined) are reported from the
-    written tables.
+    The read fails on a type mismatch. The distinct rows are checked and
+    written once, partitioned by (quarantined, event_day): the clean table is
+    the ``quarantined=false`` folder, the quarantine (with its reason) the
+    ``quarantined=true`` folder. Each day is spread over ``files_per_day``
+    writers (a hash of audit_id), so no single task writes a busy day and the
+    file count per day stays bounded. Counts (input, output, quarantined) are
+    taken from the written tables.
     """
     raw = read_table(spark, root, "settings_audit")
-    distinct = raw.distinct().withColumn("problem", xml_problem_col("event_data"))
-    staged = f"{out_dir}/_staged"
-    distinct.write.mode("errorifexists").parquet(staged)
-    checked = spark.read.parquet(staged)
-    clean = (checked.filter(F.col("problem").isNull()).drop("problem")
-             .withColumn("event_day", F.to_date("event_logged_date")))
-    (clean.repartition(F.col("event_day"),
-                       F.pmod(F.xxhash64("audit_id"), F.lit(files_per_day)))
-     .write.mode("errorifexists").partitionBy("event_day").parquet(f"{out_dir}/clean"))
-    (checked.filter(F.col("problem").isNotNull())
-     .select(*AUDIT_COLUMNS, F.col("problem").alias("reason"))
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-    clean_t = spark.read.parquet(f"{out_dir}/clean").select(*AUDIT_COLUMNS, "event_day")
-    quar_t = spark.read.parquet(f"{out_dir}/quarantine")
+    checked = (raw.distinct()
+               .withColumn("reason", xml_problem_col("event_data"))
+               .withColumn("quarantined", F.col("reason").isNotNull())
+               .withColumn("event_day", F.to_date("event_logged_date")))
+    (checked.repartition(F.col("event_day"), F.pmod(F.xxhash64("audit_id"), F.lit(files_per_day)))
+     .write.mode("errorifexists").partitionBy("quarantined", "event_day")
+     .parquet(f"{out_dir}/audit"))
+    clean_t = _read_or_empty(spark, f"{out_dir}/audit/quarantined=false",
+                             CLEAN_SCHEMA + ", reason string").select(*AUDIT_COLUMNS, "event_day")
+    quar_t = _read_or_empty(spark, f"{out_dir}/audit/quarantined=true",
+                            CLEAN_SCHEMA + ", reason string").select(*AUDIT_COLUMNS, "reason")
     counts = raw.agg(F.count(F.lit(1)).alias("input_rows")).select(
         "input_rows",
         clean_t.agg(F.count(F.lit(1))).scalar().alias("output_rows"),
