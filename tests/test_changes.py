@@ -132,3 +132,31 @@ def test_ingest_with_nothing_to_quarantine_or_nothing_clean(spark):
         res = audit_log.ingest_audit_log(spark, root, new_run_dir(spark, "ingest-out"))
         assert (res.clean.count(), res.quarantine.count()) == (clean, quarantined)
         assert dict(res.clean.dtypes)["event_day"] == "date"
+
+
+def test_table_set_snapshot_round_trips_exactly(spark, data_dir):
+    import os
+    from vellum.sources.tables import read_table
+    root = os.path.join(data_dir, "odd")  # repeated rows and NULLs included
+    base = new_run_dir(spark, "snapshot-round-trip")
+    counts = {r.table_name: r.rows_written
+              for r in changes.table_set_snapshot(spark, root, out_base=base).collect()}
+    written = snapshot.read_snapshot(spark, snapshot.latest_snapshot(spark, base))
+    for name, df in written.items():
+        src = read_table(spark, root, name)
+        assert df.schema.simpleString() == src.schema.simpleString()
+        assert df.exceptAll(src).count() == 0 and src.exceptAll(df).count() == 0
+        assert counts[name] == src.count()
+
+
+def test_purge_keeps_every_other_row_exactly(spark, data_dir):
+    import os
+    from vellum.sources.tables import read_table
+    root = os.path.join(data_dir, "odd")
+    base = new_run_dir(spark, "purge-odd")
+    changes.purge_uid_range(spark, root, out_base=base)
+    written = snapshot.read_snapshot(spark, snapshot.latest_snapshot(spark, base))
+    for name, df in written.items():
+        keep = read_table(spark, root, name).filter(
+            F.col("uid").isNull() | ~F.col("uid").between(1000, 1999))
+        assert df.exceptAll(keep).count() == 0 and keep.exceptAll(df).count() == 0
