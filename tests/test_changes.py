@@ -160,3 +160,12 @@ def test_purge_keeps_every_other_row_exactly(spark, data_dir):
         keep = read_table(spark, root, name).filter(
             F.col("uid").isNull() | ~F.col("uid").between(1000, 1999))
         assert df.exceptAll(keep).count() == 0 and keep.exceptAll(df).count() == 0
+
+
+def test_restoring_saved_settings_undoes_an_edit(spark, sf001):
+    from vellum.sources.tables import read_table
+    original = read_table(spark, sf001, "system_settings")
+    saved = original.select("guid", "settings")
+    edited = original.withColumn("settings", F.concat(F.col("settings"), F.lit("<!-- edit -->")))
+    restored = ops.restore_settings(edited, saved)
+    assert restored.exceptAll(original).count() == 0 and original.exceptAll(restored).count() == 0
