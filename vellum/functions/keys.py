@@ -33,3 +33,22 @@ def whole_days_between(start: Column, end: Column) -> Column:
 def local_time(c: Column, offset_hours: int) -> Column:
     """Shift a zone-less timestamp by a fixed number of hours (no daylight saving)."""
     return c + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal for a Python datetime, whatever the session time zone.
+
+    ``F.lit(datetime)`` goes through the Python process's and the session's time
+    zones; a text literal cast to ``timestamp_ntz`` does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+_HOUR_MICROS = 3_600_000_000
+
+
+def hour_start(c: Column) -> Column:
+    """Start of the clock hour of a zone-less timestamp, computed without any time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(_HOUR_MICROS)), c)

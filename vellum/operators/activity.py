@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.functions.keys import match_key
+from vellum.functions.keys import hour_start, match_key
 from vellum.operators.identity import EV_LOGIN, EV_LOGOUT, USER_OBJECT
 
 
@@ -71,15 +71,14 @@ def audit_event_rollup(audit: DataFrame) -> DataFrame:
                     F.col("events").cast("bigint"))
 
 
-def _next_in_key(events: DataFrame, key: str, ts: str, tie: str, cols: list[str],
-                 bucket: str = "hour") -> DataFrame:
+def _next_in_key(events: DataFrame, key: str, ts: str, tie: str, cols: list[str]) -> DataFrame:
     """Attach the next event (by ts, tie) of the same key as ``next_<col>`` columns.
 
-    Windows run per (key, time bucket) so one busy key is spread over many
-    tasks; the last event of a bucket takes the first event of the key's next
-    non-empty bucket, found in a window over one row per (key, bucket).
+    Windows run per (key, clock hour) so one busy key is spread over many
+    tasks; the last event of an hour takes the first event of the key's next
+    non-empty hour, found in a window over one row per (key, hour).
     """
-    b = F.date_trunc(bucket, F.col(ts)).alias("_bucket")
+    b = hour_start(F.col(ts)).alias("_bucket")
     e = events.select(*events.columns, b)
     w = Window.partitionBy(key, "_bucket").orderBy(ts, tie)
     e = e.select("*", *[F.lead(c).over(w).alias(f"next_{c}") for c in cols])
@@ -94,14 +93,14 @@ def _next_in_key(events: DataFrame, key: str, ts: str, tie: str, cols: list[str]
         for c in cols])
 
 
-def login_sessions(audit: DataFrame, bucket: str = "hour") -> DataFrame:
+def login_sessions(audit: DataFrame) -> DataFrame:
     """Each login with the logout that closes it (next event of the name, if a logout)."""
     e = (user_events(audit, (EV_LOGIN, EV_LOGOUT))
          .filter(F.col("event_logged_date").isNotNull())
          .select("name_key", "audit_id", "event_type", "event_logged_date")
          .dropDuplicates(["audit_id"]))
     n = _next_in_key(e, "name_key", "event_logged_date", "audit_id",
-                     ["event_type", "event_logged_date", "audit_id"], bucket)
+                     ["event_type", "event_logged_date", "audit_id"])
     logins = n.filter(F.col("event_type") == EV_LOGIN)
     out = F.when(F.col("next_event_type") == EV_LOGOUT, F.col("next_event_logged_date"))
     return logins.select(

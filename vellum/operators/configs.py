@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import codecs
+from vellum.functions.keys import ntz_literal
 from vellum.functions.tags import (CLOSE_RX, attribute_rx, attribute_value, find_tags,
                                    first_attribute_rx, insert_attribute, java_quote,
                                    java_replacement, let, mask_comments, set_first_attribute,
@@ -327,7 +328,7 @@ def _run(files: DataFrame, run_ts, locate, rewrite, missing_status: str, strip_b
         F.when(~empty & converted, F.col("BomType")).alias("BomType"),
         F.when(~empty & converted, F.col("FromEncoding")).alias("FromEncoding"),
         F.coalesce("BackupCreated", F.lit(False)).alias("BackupCreated"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("Timestamp"),
+        ntz_literal(run_ts).alias("Timestamp"),
         F.when(empty, F.lit(EMPTY_FILE_ERROR)).alias("ErrorMessage"),
         F.when(empty, F.col("content")).otherwise(new_content).alias("new_content"))
 

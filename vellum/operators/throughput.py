@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.keys import local_time
+from vellum.functions.keys import hour_start, local_time, ntz_literal
 
 SECONDS_PER_HOUR = 3600
 
@@ -30,7 +30,7 @@ def import_throughput(docs: DataFrame, since: dt.datetime, offset_hours: int = -
     Empty hours give no row; partial hours are divided by 3600 too.
     """
     ts = F.col(ts_col)
-    kept = docs.filter(ts >= F.lit(since).cast("timestamp_ntz")).select(
+    kept = docs.filter(ts >= ntz_literal(since)).select(
         local_time(ts, offset_hours).alias("local_ts"))
     g = kept.groupBy(F.to_date("local_ts").alias("ImportDate"),
                      F.hour("local_ts").alias("ImportHour")).agg(
@@ -80,7 +80,7 @@ def hourly_imports(docs: DataFrame, ts_col: str = "dwstoredatetime") -> DataFram
     """Documents stored per clock hour (UTC wall clock): (hour_start, files)."""
     ts = F.col(ts_col)
     return (docs.filter(ts.isNotNull())
-            .groupBy(F.date_trunc("hour", ts).cast("timestamp_ntz").alias("hour_start"))
+            .groupBy(hour_start(ts).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("files")))
 
 
@@ -99,7 +99,7 @@ def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks
     """
     hourly = hourly_imports(docs, ts_col)
     if as_of is not None:
-        hourly = hourly.filter(F.col("hour_start") <= F.lit(as_of).cast("timestamp_ntz"))
+        hourly = hourly.filter(F.col("hour_start") <= ntz_literal(as_of))
     last_hour = hourly.agg(F.max("hour_start")).scalar()
     window_start = last_hour - F.make_dt_interval(F.lit(7 * history_weeks))
     hist = (hourly.withColumn("last_hour", last_hour)

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.functions.keys import local_time, match_key
+from vellum.functions.keys import hour_start, local_time, match_key, ntz_literal
 from vellum.operators import health
 from vellum.operators.identity import EV_LOGIN, EV_LOGOUT, USER_OBJECT
 from vellum.operators.throughput import files_per_second
@@ -162,7 +162,7 @@ def login_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
             & ts.isNotNull())
     sums = [("logins", et == EV_LOGIN), ("logouts", et == EV_LOGOUT)]
     table = VersionedTable(spark, f"{out_dir}/result")
-    hour = F.date_trunc("hour", ts).cast("timestamp_ntz")
+    hour = hour_start(ts)
     merge = _audit_batch_merger(table, hour, "hour_start", sums, [], keep)
     _run(_read_stream(spark, "settings_audit", source, files_per_batch).writeStream
          .foreachBatch(merge), f"{out_dir}/checkpoint")
@@ -180,7 +180,7 @@ def import_throughput_stream(spark: SparkSession, source: str, out_dir: str,
     """
     ts = F.col("dwstoredatetime")
     s = (_read_stream(spark, "cabinet_docs", source, files_per_batch)
-         .filter(ts >= F.lit(since).cast("timestamp_ntz"))
+         .filter(ts >= ntz_literal(since))
          .select(local_time(ts, offset_hours).alias("local_ts"))
          .groupBy(F.to_date("local_ts").alias("ImportDate"),
                   F.hour("local_ts").alias("ImportHour"))
