@@ -155,7 +155,8 @@ def login_activity_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def login_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int = 1,
+                               compact_after: int = ID_PARTS_BEFORE_COMPACTION) -> DataFrame:
     """Logins and logouts per clock hour; late rows update their own hour."""
     et, ts = F.col("event_type"), F.col("event_logged_date")
     keep = ((F.col("object_type") == USER_OBJECT) & et.isin(EV_LOGIN, EV_LOGOUT)
@@ -163,7 +164,7 @@ def login_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
     sums = [("logins", et == EV_LOGIN), ("logouts", et == EV_LOGOUT)]
     table = VersionedTable(spark, f"{out_dir}/result")
     hour = hour_start(ts)
-    merge = _audit_batch_merger(table, hour, "hour_start", sums, [], keep)
+    merge = _audit_batch_merger(table, hour, "hour_start", sums, [], keep, compact_after)
     _run(_read_stream(spark, "settings_audit", source, files_per_batch).writeStream
          .foreachBatch(merge), f"{out_dir}/checkpoint")
     return _latest(table, "hour_start timestamp_ntz, logins bigint, logouts bigint")
