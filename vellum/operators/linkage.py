@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.keys import match_key
+from vellum.operators.components import connected_components
 from vellum.operators.identity import rename_edges
 from vellum.session import ensure_checkpoint_dir
 
@@ -30,8 +31,7 @@ def rename_chain_resolution(accounts: DataFrame, audit: DataFrame) -> DataFrame:
     starts = (accounts.filter(F.col("name").isNotNull())
               .select(match_key("name").alias("start")).distinct())
     visited = starts.select("start", F.col("start").alias("key"), F.lit(0).alias("hops"))
-    visited = visited.checkpoint()
-    frontier = visited
+    frontier = visited = visited.checkpoint()
     hop = 0
     while True:  # ends: each round adds unvisited keys only, and there are finitely many
         hop += 1
@@ -41,7 +41,7 @@ def rename_chain_resolution(accounts: DataFrame, audit: DataFrame) -> DataFrame:
                 .withColumn("hops", F.lit(hop))).checkpoint()
         if step.isEmpty():
             break
-        visited = visited.unionByName(step).checkpoint()
+        visited = visited.unionByName(step)  # each round stays a part of its own
         frontier = step
     # Spelling: smallest old value over the edges leaving any reached key.
     spelled = (visited.join(edges_all, visited.key == edges_all.new_key)
@@ -59,28 +59,14 @@ def rename_chain_resolution(accounts: DataFrame, audit: DataFrame) -> DataFrame:
 def alias_collision_components(aliases: DataFrame) -> DataFrame:
     """Connected sets of accounts linked by a shared non-NULL alias key.
 
-    Min-label propagation over the bipartite uid/key graph: every round each
-    key takes the smallest label among its accounts and every account the
-    smallest label among its keys, until no label changes.
+    Every account is linked to the smallest account of each of its keys, which
+    joins the same accounts as linking all pairs would.
     """
-    spark = aliases.sparkSession
-    ensure_checkpoint_dir(spark)
     links = (aliases.filter(F.col("MatchName").isNotNull())
              .select("uid", match_key("MatchName").alias("k")).distinct())
-    shared = links.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-    links = links.join(shared.select("k"), "k", "left_semi").checkpoint()
-    labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    while True:  # ends: labels only decrease, and each is some account's uid
-        key_min = links.join(labels, "uid").groupBy("k").agg(F.min("label").alias("m"))
-        best = links.join(key_min, "k").groupBy("uid").agg(F.min("m").alias("m"))
-        new = (labels.join(best, "uid", "left")
-               .select("uid", F.least("label", F.coalesce("m", "label")).alias("label"),
-                       (F.col("m") < F.col("label")).alias("moved"))).checkpoint()
-        changed = new.filter(F.col("moved")).count()
-        labels = new.drop("moved")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "uid", F.col("label").alias("component_id"),
+    smallest = links.groupBy("k").agg(F.min("uid").alias("first"))
+    labels = connected_components(links.join(smallest, "k").select("uid", "first"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("uid"), F.col("component").alias("component_id"),
         F.col("component_size").cast("bigint"))
