@@ -10,6 +10,8 @@ which the similarity estimate subtracts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ def _mixed(x: int) -> int:
     return x ^ x >> 31
 
 
+def _constants(numbers: Iterable[int], kind: str = "int") -> Column:
+    return F.expr(f"cast(array({', '.join(map(str, numbers))}) as array<{kind}>)")
+
+
 def _bin(h: Column) -> Column:
     return F.shiftrightunsigned(h, 64 - BINS.bit_length() + 1).cast("int")
 
@@ -38,10 +44,14 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     own = [F.col(f"`{c}`") for c in df.columns]
 
+    def once(value: Column) -> Column:
+        # A second use of x keeps the optimizer from moving its computation into the
+        # loops of ``value``, where it would run again for every element.
+        return F.when(F.size("x") >= 0, value)
+
     def step(frame: DataFrame, value: Column) -> DataFrame:
-        # Each step is a column of its own, so that nothing is computed twice.
-        return frame.select(F.col("kept"), *[c for c in ("low",) if c in frame.columns],
-                            value.alias("x"))
+        return frame.select("kept", *[c for c in ("low",) if c in frame.columns],
+                            once(value).alias("x"))
 
     frame = df.select(F.struct(*own).alias("kept"), F.split(
         F.trim(F.lower(F.coalesce(F.col(f"`{text}`"), F.lit("")))), r"\s+").alias("x"))
@@ -56,7 +66,7 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         F.transform(x, _bin), x).alias("x"))
     frame = step(frame, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)),
                                     lambda b: F.element_at(x, b)))
-    tries = [F.array(*[F.lit(_mixed(b * ATTEMPTS + t) % BINS) for b in range(BINS)])
+    tries = [_constants(_mixed(b * ATTEMPTS + t) % BINS for b in range(BINS))
              for t in range(ATTEMPTS)]
 
     def filled(h: Column, b: Column) -> Column:
@@ -69,7 +79,7 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     packed = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1), F.lit(per_long)), lambda at: F.aggregate(
         F.slice(x, at + 1, per_long), F.lit(0).cast("long"),
         lambda acc, h: F.shiftleft(acc, BITS).bitwiseOR(h.bitwiseAND(F.lit(2**BITS - 1)))))
-    return frame.select(*[F.col(f"kept.`{c}`") for c in df.columns], packed.alias(name))
+    return frame.select(*[F.col(f"kept.`{c}`") for c in df.columns], once(packed).alias(name))
 
 
 def as_text(fingerprint: str) -> Column:
@@ -107,18 +117,18 @@ def with_next(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     order = F.coalesce(F.col(key).cast("long"), F.lit(-2**63))
     cuts = df.select(order.alias("k")).agg(F.percentile_approx(
         "k", [i / parts for i in range(1, parts)], 20 * parts)).first()[0]
-    cuts = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts or [0]))])
+    cuts = _constants(sorted(set(cuts or [0])), "bigint")
     # The range of a key by binary search in the sorted cuts.
     halves = [1 << i for i in reversed(range(parts.bit_length()))]
-    place = F.aggregate(F.array(*map(F.lit, halves)), F.lit(0), lambda at, half: F.when(
+    place = F.aggregate(_constants(halves), F.lit(0), lambda at, half: F.when(
         F.get(cuts, at + half - 1) <= order, at + half).otherwise(at))
     heads = sorted(df.select(order.alias("k"), place.alias("part")).groupBy("part")
                    .agg(F.min("k").alias("k")).collect())
     before = {h.k: heads[i - 1].part for i, h in enumerate(heads)}  # at most one per range
     also = F.lit(None).cast("int")
     if before:
-        also = F.get(F.array(*[F.lit(p) for p in before.values()]), F.array_position(
-            F.array(*[F.lit(k).cast("long") for k in before]), order).cast("int") - 1)
+        also = F.get(_constants(before.values()), F.array_position(
+            _constants(before, "bigint"), order).cast("int") - 1)
     own = F.struct(place.alias("part"), F.lit(False).alias("extra"))
     extra = F.struct(also.alias("part"), F.lit(True).alias("extra"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), order.alias("k"),

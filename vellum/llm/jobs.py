@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import fingerprints, licenses, near_duplicates, packing, pieces, quality
-from vellum.llm import repeated_lines, token_files
+from vellum.llm import fingerprints, language_model, licenses, near_duplicates, packing, pieces
+from vellum.llm import quality, repeated_lines, token_files, vector_search
 from vellum.llm.common import id_remainder, read_table
 from vellum.session import new_run_dir
 
@@ -104,3 +104,17 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.as_text("changed").alias("edited_fingerprint"),
         fingerprints.similarity("own", "changed").alias("near_edited"),
         fingerprints.similarity("own", "next_own").alias("near_next"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by exact integer inner product."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"),
+                                 F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)), k=20)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of each document; a seventh of the ids is held out of training."""
+    scored = language_model.score_texts(read_table(spark, root, "documents"),
+                                        id_remainder("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -139,3 +139,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
         return [score, (score >= threshold).astype(np.int32)]
 
     return per_text(docs, "score double, predicted int", compute)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """Drop the documents that score below ``threshold``; the others keep all their columns."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    scored = score_quality(docs.select(F.struct(*columns).alias("row"), "text"), model, threshold)
+    return scored.filter("predicted = 1").select("row.*")

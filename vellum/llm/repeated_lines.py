@@ -20,6 +20,7 @@ def _window_hashes(lines: Column, window: int) -> Column:
         return F.when(F.concat(*[F.trim(x) for x in run]) != "", F.xxhash64(*run))
 
     last = F.size(lines) - window
+    # "last" uses the lines a second time, so they are split once, not for every window.
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), one))
 
 

@@ -23,6 +23,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vellum.llm.tokens import encoder_for, share_tokenizer
 
@@ -104,18 +106,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if ids:
             yield block()
 
-    schema = _arrow_schema()
+    schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(run, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
-def _arrow_schema() -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-    return to_arrow_schema(StructType.fromDDL(BLOCKS))
-
-
 def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
     row = spark.read.parquet(f"{path}/dictionary").first()
     return row.hash, bytes(row.content)
