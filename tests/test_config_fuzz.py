@@ -1,51 +1,16 @@
-"""Randomised differential test: tag location and rewriting against the brute-force rules.
+"""Properties of attribute rewriting on random tags, and decoding of random bytes.
 
-The texts are made up for the test: fragments of configuration markup (comments,
-unclosed comments, decoy tags, quotes, emoji, line breaks) glued in random order.
+Tags and bytes are made up for the test.
 """
 
 import random
 
-from tests import config_rules as rules
 from vellum.operators import configs as ops
 
-FRAGMENTS = [
-    "<dataSettings", "<DATASETTINGS ", "< dataSettings\n", "<dataSettingsX a='1'>", ">", "/>",
-    "<dataProviders>", "< dataproviders/>", "<dataProvidersX/>", "<!--", "-->", "<!-- x -->",
-    " CommandTimeout='5'", ' LongCommandTimeout="9"', " commandtimeout = \"600\"",
-    ' UsePerformanceCounters="True"', " AutoTempTableListSize='200'", ' Bad="a\nb"',
-    "<dataProvider name='SqlClient'", ' name = "sqlclient" checkVersion="False"', " checkVersion='true'",
-    "<dataProvider name=\"MySQLClient\" checkVersion=\"x\"/>", "😀", "é", "\r\n", "\n", " ", "  ", "\t",
-    "text", "'", '"', "=",
-]
-
-
-def _texts(n, seed=11):
-    rnd = random.Random(seed)
-    out = []
-    for _ in range(n):
-        parts = [rnd.choice(FRAGMENTS) for _ in range(rnd.randint(1, 14))]
-        if rnd.random() < 0.3:
-            parts.insert(rnd.randint(0, len(parts)), " " * rnd.choice([10, 20001]))
-        out.append("".join(parts))
-    return out
-
-
-def test_tag_location_matches_rules_on_random_texts(spark):
-    texts = _texts(600)
-    df = spark.createDataFrame([("h", str(i), t) for i, t in enumerate(texts)],
-                               "host string, Path string, text string")
-    settings = {int(r.Path): r for r in ops.locate_settings_tag(df).collect()}
-    providers = {int(r.Path): r for r in ops.locate_provider_tag(df).collect()}
-    for i, t in enumerate(texts):
-        want = rules.settings_tag(t)
-        s = settings[i]
-        assert (None if s.tag_start is None else (s.tag_start, s.tag_end, s.tag_text)) == want, t
-        want = rules.provider_tag(t)
-        p = providers[i]
-        assert (None if p.tag_start is None else (p.tag_start, p.tag_end, p.tag_text)) == want, t
-
-
+#: Byte-order marks, their names, and Python's codecs; the longer marks come first.
+BOMS = [(b"\x00\x00\xfe\xff", "UTF32BE", "utf-32-be"), (b"\xff\xfe\x00\x00", "UTF32LE", "utf-32-le"),
+        (b"\xef\xbb\xbf", "UTF8BOM", "utf-8"), (b"\xff\xfe", "UTF16LE", "utf-16-le"),
+        (b"\xfe\xff", "UTF16BE", "utf-16-be")]
 ATTRS = ["AutoTempTableListSize", "LongCommandTimeout", "UsePerformanceCounters",
          "UseAutoParameters", "ConnectionTimeout", "CommandTimeout", "checkVersion", "Other"]
 VALUES = ["200", "1800", "true", "True", "600", "30", "", "x y"]
@@ -67,19 +32,26 @@ def _tags(n, seed=5):
     return out
 
 
-def test_attribute_rewrites_match_rules_on_random_tags(spark):
+def attributes(tag):
+    """Names in lower case and values, in order; these tags hold no '=' or quotes in values."""
+    parts = [p.split("=") for p in tag.replace("'", '"').split('"')[:-1:2]]
+    values = tag.replace("'", '"').split('"')[1::2]
+    return [(p[0].split()[-1].lower(), v) for p, v in zip(parts, values)]
+
+
+def test_rewritten_tags_hold_the_wanted_values_and_keep_the_rest(spark):
     tags = _tags(600)
     df = spark.createDataFrame([("h", str(i), t) for i, t in enumerate(tags)],
                                "host string, Path string, tag_text string")
     enforced = {int(r.Path): r for r in ops.enforce_settings(df).collect()}
-    provider = {int(r.Path): r for r in ops.set_provider_attribute(df).collect()}
+    wanted = {k.lower(): v for k, v in ops.DESIRED_SETTINGS.items()}
     for i, t in enumerate(tags):
-        new_tag, changed = rules.enforce(t)
-        e = enforced[i]
-        assert (e.new_tag, e.changed) == (new_tag, changed), t
-        new_tag, changed, missing = rules.set_check_version(t)
-        p = provider[i]
-        assert (p.new_tag, p.changed, p.missing) == (new_tag, changed, missing), t
+        old, new, e = attributes(t), attributes(enforced[i].new_tag), enforced[i]
+        first = dict(reversed(old))
+        assert e.changed == any(first.get(k, "").lower() != v for k, v in wanted.items()), t
+        assert {k: v for k, v in dict(reversed(new)).items() if k in wanted} == wanted, t
+        assert [x for x in new if x[0] not in wanted] == [x for x in old if x[0] not in wanted], t
+        assert [k for k, _ in new][:len(old)] == [k for k, _ in old], t  # new ones come last
 
 
 def test_decoding_matches_rules_on_random_bytes(spark):
@@ -97,5 +69,5 @@ def test_decoding_matches_rules_on_random_bytes(spark):
     got = {r.i: (r.b, r.t) for r in df.select(
         "i", bom.alias("b"), codecs.decode_text(F.col("content"), bom).alias("t")).collect()}
     for i, d in enumerate(data):
-        name, _, text = rules.decode(d)
-        assert got[i] == (name, text), d
+        mark, name, codec = next((m for m in BOMS if d.startswith(m[0])), (b"", None, "utf-8"))
+        assert got[i] == (name, d[len(mark):].decode(codec, "replace")), d

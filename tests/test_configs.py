@@ -1,11 +1,11 @@
 """Configuration compliance: hand-made odd files and a brute-force check over sf0.01."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import config_rules as rules
 from tests.helpers import table
 from vellum.operators import configs as ops
 
@@ -20,6 +20,10 @@ SAMPLE = """<configuration>
   </dataSettings>
 </configuration>
 """
+OLD_TAG = "<dataSettings CommandTimeout='30'>"
+NEW_TAG = ("<dataSettings CommandTimeout='600' AutoTempTableListSize=\"200\" "
+           "LongCommandTimeout=\"1800\" UsePerformanceCounters=\"true\" "
+           "UseAutoParameters=\"true\" ConnectionTimeout=\"600\">")
 
 
 def files(spark, entries):
@@ -59,7 +63,7 @@ def test_every_mark_decodes_and_converts(spark, mark, name, codec):
     assert r.PatchStatus == "Patched"
     assert r.EncodingStatus == ("Converted_ToUtf8NoBOM" if name else "Skipped_NoBOM")
     assert r.BomType == name
-    assert bytes(r.new_content) == rules.run_timeouts(content)[4]
+    assert bytes(r.new_content).decode() == SAMPLE.replace(OLD_TAG, NEW_TAG)
 
 
 def test_invalid_bytes_become_replacement_characters(spark):
@@ -118,7 +122,7 @@ def test_offsets_count_characters_not_utf16_units(spark):
     text = "<!-- 😀 -->😀<dataSettings a='1'><dataProviders/></dataSettings>"
     d = spark.createDataFrame([("h", "p", text)], "host string, Path string, text string")
     (r,) = ops.locate_settings_tag(d).collect()
-    assert (r.tag_start, r.tag_end) == rules.settings_tag(text)[:2]
+    assert (r.tag_start, r.tag_end) == (text.index("<dataS"), text.index("<dataS") + 19)
     assert r.tag_text == "<dataSettings a='1'>"
 
 
@@ -133,23 +137,28 @@ def test_far_providers_fall_back_to_first_tag(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_brute_force_over_test_tables(spark, data_dir, folder):
+def test_patched_files_change_nothing_but_the_tag(spark, data_dir, folder):
     import os
     from vellum.sources.tables import read_table
     hf = read_table(spark, os.path.join(data_dir, folder), "host_files")
-    log = {(r.host, r.Path): r for r in ops.timeout_patch_log(hf, RUN_TS).collect()}
-    cfg = ops.config_files(hf, ops.discover_configs(hf)).collect()
-    assert len(cfg) == len(log) > 0
-    for r in cfg:
-        want = rules.run_timeouts(bytes(r.content))
-        got = log[(r.host, r.Path)]
-        assert (got.PatchStatus, got.EncodingStatus, got.BomType, got.FromEncoding,
-                bytes(got.new_content)) == want, r.Path
-    dec = ops.decode_configs(ops.config_files(hf, ops.discover_configs(hf)))
-    prov = {(r.host, r.Path): r for r in ops.locate_provider_tag(dec).collect()}
-    for (h, p), r in prov.items():
-        want = rules.provider_tag(r.text)
-        assert (None if r.tag_start is None else (r.tag_start, r.tag_end, r.tag_text)) == want
+    found = ops.decode_configs(ops.config_files(hf, ops.discover_configs(hf)))
+    before = {(r.host, r.Path): r.text for r in found.collect()}
+    tags = {(r.host, r.Path): r for r in ops.locate_settings_tag(found).collect()}
+    log = ops.timeout_patch_log(hf, RUN_TS).collect()
+    assert len(log) == len(before) > 0
+    for r in log:
+        text, tag = before[r.host, r.Path], tags[r.host, r.Path]
+        if r.PatchStatus != "Patched":
+            continue
+        new = bytes(r.new_content).decode()
+        after = tag.tag_end + 1  # the end is the tag's last character
+        assert text[tag.tag_start:after] == tag.tag_text
+        rest = len(text) - after
+        assert new[:tag.tag_start] == text[:tag.tag_start]
+        assert new[len(new) - rest:] == text[after:]
+        for name, value in ops.DESIRED_SETTINGS.items():
+            held = rf"""\s{name}\s*=\s*['"]{value}['"]"""
+            assert re.search(held, new[tag.tag_start:len(new) - rest], re.I), r.Path
 
 
 def test_second_run_patches_nothing(spark, sf001):

@@ -105,14 +105,15 @@ def test_digest_reports_an_unreadable_log(spark):
     assert r.Info.startswith("Unable to read SQL Server listening information. Error: ")
 
 
-def test_sheet_caps_names_and_guids_at_255(spark):
+def test_long_names_and_guids_come_through_whole(spark):
     long = "v" * 300
     versions = spark.createDataFrame([(long,)], "version string")
     (r,) = ops.version_section(versions, spark.createDataFrame([("d",)], "Info string")).collect()
-    assert r["Info and Guids"] == "DW Version: " + "v" * 255
+    assert r["Info and Guids"] == "DW Version: " + long
     t = dt.datetime(2025, 1, 1)
     s = table(spark, "system_settings", [("g" * 300, "T" * 300, WEB_DB, t)])
     (w,) = ops.web_connections(s).collect()
-    assert w["Info and Guids"] == "Guid: " + "g" * 255 and w["Info"] == "T" * 255
+    assert w["Info and Guids"] == "Guid: " + "g" * 300 and w["Info"] == "T" * 300
+    assert w[-1].endswith("N'" + "g" * 300 + "';")
     (full,) = ops.settings_restore_script(s).collect()
     assert full.statement.endswith("N'" + "g" * 300 + "';")

@@ -47,3 +47,25 @@ def test_jobs_read_tables_from_the_session_catalog(spark, sf001):
     spark.createDataFrame([(1, "x")], "uid string, name string").createOrReplaceTempView("access_roles")
     with pytest.raises(ValueError):
         read_table(spark, "catalog:", "access_roles")
+
+
+def test_a_marker_is_whole_and_never_replaced(spark):
+    import pytest
+    from vellum.session import new_run_dir
+    from vellum.sources.snapshot import exists, read_text_file, write_text_file
+    path = new_run_dir(spark, "marker") + "/_DONE"
+    write_text_file(spark, path, "first")
+    with pytest.raises(Exception, match="exist"):
+        write_text_file(spark, path, "second")
+    assert exists(spark, path) and read_text_file(spark, path) == "first"
+    open(path.replace("file:", "") + "2", "w").close()
+    assert not exists(spark, path + "2")  # an empty marker marks nothing
+
+
+def test_table_sizes_round_half_up_once(spark):
+    from vellum.operators.catalog import table_footprint
+    rows = [("d", "s", f"t{n}", 1, 5, n) for n in (190, 308, 557)]
+    stats = spark.createDataFrame(rows, "database_name string, schema_name string, table_name "
+                                  "string, index_id int, row_count long, reserved_page_count long")
+    sizes = {r.table_name: str(r.total_size_gb) for r in table_footprint(stats).collect()}
+    assert sizes == {"t190": "0.0014", "t308": "0.0023", "t557": "0.0042"}

@@ -90,7 +90,7 @@ def first_attribute_rx(name: str) -> str:
     return rf"(?id)^([\s\S]*?)(\s{java_quote(name)}\s*=\s*)(['\"])(.*?)\3"
 
 
-CLOSE_RX = r"(\s*/?>)\s*$"
+CLOSE_RX = r"(\s*/?>)$"
 
 
 def java_replacement(s: str) -> str:

@@ -137,7 +137,9 @@ def table_footprint(stats: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("index_id").isin(0, 1), F.col("row_count")).otherwise(0))
         .cast("bigint").alias("total_rows"),
         F.sum("reserved_page_count").cast("decimal(38,0)").alias("pages"))
-    gb = F.round(F.col("pages") * F.lit(8) / F.lit(1024) / F.lit(1024), 4).cast("decimal(18,4)")
+    # 131,072 pages of 8 KB make a GB; whole numbers round half up exactly once.
+    gb = F.expr("cast((pages * 10000 + 65536) div 131072 as decimal(18,0)) / 10000").cast(
+        "decimal(18,4)")
     return g.select("database_name", "schema_name", "table_name", "total_rows",
                     gb.alias("total_size_gb"))
 

@@ -44,7 +44,7 @@ PROVIDERS = ("SqlClient", "MySQLClient")  # selectable data providers
 LOOKAHEAD_CHARS = 20000
 
 SETTINGS_TAG_RX = start_tag_rx("dataSettings")
-PROVIDERS_OPEN_RX = r"(?i)<\s*\QdataProviders\E\b"
+PROVIDERS_OPEN_RX = r"(?i)<\s*dataProviders\b"
 PROVIDER_TAG_RX = start_tag_rx("dataProvider")
 
 
@@ -184,7 +184,7 @@ def enforce_attributes(tag: Column, desired: dict[str, str]) -> Column:
         cur = F.call_function("regexp_extract", t, a["rx"], F.lit(2))
         new = F.when(found, F.regexp_replace(t, a["first_rx"], a["repl"])).otherwise(
             F.regexp_replace(t, F.lit(CLOSE_RX), a["ins"]))
-        moved = F.when(found, F.lower(cur) != F.lower(a["value"])).otherwise(new != t)
+        moved = ~found | (F.lower(cur) != F.lower(a["value"]))  # a new attribute is a change
         return F.struct(new.alias("new_tag"), (acc["changed"] | moved).alias("changed"))
 
     init = F.struct(tag.alias("new_tag"), F.lit(False).alias("changed"))

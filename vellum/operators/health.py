@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.keys import cut
 from vellum.functions.xml import first_attr, first_text, guarded_doc, path_of, well_formed
 
 REPORT_COLUMNS = ["SourceTable", "Info and Guids", "Info", "Web Connection Name", "Http Root",
@@ -25,7 +24,6 @@ DIGEST_UNREADABLE = "Unable to read SQL Server listening information. "
 CRLF = "\r\n"
 
 TASK_CLEANUP = "DELETE FROM [dwsystem].[dbo].[DWTasks] WHERE [TRYCOUNT] > 0;"
-TEXT_CAP = 255  # names, guids, types and versions are 255-character texts in the sheet
 SETTINGS_TABLE = "[dwsystem].[dbo].[DWSystemSettings]"
 
 
@@ -62,7 +60,7 @@ def log_digest(log: DataFrame, needle: str = LISTENING_NEEDLE) -> DataFrame:
 
 
 # Only the phrase is matched ignoring case; the protocol tag is literal.
-ENDPOINT_RX = (r"(?i:listening on).*?\[\s*(?:'([^']*)'|([^\s'\]]+))\s+<(ipv4|ipv6)>\s+(\d+)\s*\]")
+ENDPOINT_RX = (r"(?i:listening on)[\s\S]*?\[\s*(?:'([^']*)'|([^\s'\]]+))\s+<(ipv4|ipv6)>\s+(\d+)\s*\]")
 
 
 def listening_endpoints(log: DataFrame) -> DataFrame:
@@ -96,16 +94,16 @@ def version_section(versions: DataFrame, digest: DataFrame) -> DataFrame:
     j = versions.withColumn("digest", digest.select("Info").scalar())
     return _section(j, "DWOrgDBVersion",
                     info_guids=F.concat(F.lit("DW Version: "),
-                                        F.coalesce(cut("version", TEXT_CAP), F.lit(""))),
+                                        F.coalesce(F.col("version"), F.lit(""))),
                     info=F.coalesce("digest", F.lit(DIGEST_MISSING)))
 
 
 def organization_section(orgs: DataFrame) -> DataFrame:
     return _section(orgs, "DWOrganizationDB",
                     info_guids=F.concat(F.lit("Org Guid: "),
-                                        F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
+                                        F.coalesce(F.col("guid"), F.lit(""))),
                     info=F.concat(F.lit("Org Name: "),
-                                  F.coalesce(cut("organization", TEXT_CAP), F.lit(""))))
+                                  F.coalesce(F.col("organization"), F.lit(""))))
 
 
 def task_backlog(tasks: DataFrame) -> DataFrame:
@@ -120,12 +118,12 @@ def task_backlog(tasks: DataFrame) -> DataFrame:
 
 
 def system_user_section(system_users: DataFrame) -> DataFrame:
-    return _section(system_users, "DWSystemUser", info_guids=cut("name", TEXT_CAP),
+    return _section(system_users, "DWSystemUser", info_guids=F.col("name"),
                     info=F.col("uid").cast("string"))
 
 
 def server_setup_section(setup: DataFrame) -> DataFrame:
-    return _section(setup, "DWServerSetup", info_guids=cut("key", TEXT_CAP), info=F.col("value"))
+    return _section(setup, "DWServerSetup", info_guids=F.col("key"), info=F.col("value"))
 
 
 def sql_quote(c: Column) -> Column:
@@ -163,12 +161,12 @@ def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFr
     d = parsed_settings(settings).filter(F.xpath_boolean(doc, F.lit(WEB)))
     return _section(
         d, "DWSystemSettings",
-        info_guids=F.concat(F.lit("Guid: "), F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
-        info=cut("type", TEXT_CAP),
-        web_name=cut(first_attr(doc, WEB, "name"), 200),
-        http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
-        machine=cut(first_attr(doc, WEB, "machine"), 200),
-        query=(restore_statement(F.coalesce(cut("guid", TEXT_CAP), F.lit("")), F.col("settings"))
+        info_guids=F.concat(F.lit("Guid: "), F.coalesce(F.col("guid"), F.lit(""))),
+        info=F.col("type"),
+        web_name=first_attr(doc, WEB, "name"),
+        http_root=first_attr(doc, WEB, "httpRoot"),
+        machine=first_attr(doc, WEB, "machine"),
+        query=(restore_statement(F.coalesce(F.col("guid"), F.lit("")), F.col("settings"))
                if with_query_text else None))
 
 
@@ -178,22 +176,21 @@ def database_connections(settings: DataFrame, with_query_text: bool = True) -> D
     d = parsed_settings(settings).filter(
         F.xpath_boolean(doc, F.lit(path_of("DatabaseConnection"))))
 
-    def conn(name: str, n: int) -> Column:
-        return cut(first_text(doc, f"{DB_CONN}/*[local-name()='{name}']"), n)
+    def conn(name: str) -> Column:
+        return first_text(doc, f"{DB_CONN}/*[local-name()='{name}']")
 
-    login = cut(first_text(doc, f"{DB_CONN}/*[local-name()='Login']/*[local-name()='UserName']"),
-                200)
-    info = F.concat_ws("", F.lit("Name="), conn("Name", 200), F.lit("; Database="),
-                       conn("Database", 200), F.lit("; Port="), conn("Port", 20),
+    login = first_text(doc, f"{DB_CONN}/*[local-name()='Login']/*[local-name()='UserName']")
+    info = F.concat_ws("", F.lit("Name="), conn("Name"), F.lit("; Database="),
+                       conn("Database"), F.lit("; Port="), conn("Port"),
                        F.lit("; Login="), login)
     return _section(
         d, "DWSystemSettings",
-        info_guids=F.concat(F.lit("Guid: "), F.coalesce(cut("guid", TEXT_CAP), F.lit(""))),
-        info=cut("type", TEXT_CAP),
-        web_name=cut(first_attr(doc, WEB, "name"), 200),
-        http_root=cut(first_attr(doc, WEB, "httpRoot"), 500),
-        machine=conn("Server", 200), conn=info,
-        query=(restore_statement(F.coalesce(cut("guid", TEXT_CAP), F.lit("")), F.col("settings"))
+        info_guids=F.concat(F.lit("Guid: "), F.coalesce(F.col("guid"), F.lit(""))),
+        info=F.col("type"),
+        web_name=first_attr(doc, WEB, "name"),
+        http_root=first_attr(doc, WEB, "httpRoot"),
+        machine=conn("Server"), conn=info,
+        query=(restore_statement(F.coalesce(F.col("guid"), F.lit("")), F.col("settings"))
                if with_query_text else None))
 
 

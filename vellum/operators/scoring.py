@@ -71,7 +71,7 @@ def inactive_account_scoring(features: DataFrame, folds: int = 5, seed: int = 7)
     def fit(f: int):
         train = data.filter((F.col("fold") != f) & F.col("label").isNotNull())
         return LogisticRegression(featuresCol="raw", labelCol="label", regParam=0.01,
-                                  standardization=True, maxIter=15, tol=1e-6).fit(train)
+                                  standardization=True, maxIter=1000, tol=1e-6).fit(train)
 
     # The k fits are independent small distributed jobs: submit them together
     # (as Spark ML's tuning does with its parallelism setting).

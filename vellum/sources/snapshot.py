@@ -26,18 +26,33 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system of ``path``."""
+    """Create a small text file; it appears with its whole text or not at all.
+
+    The text goes to a file of another name, which is then renamed. An existing
+    file is never replaced: the rename fails, so of two writers one wins.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    draft = p.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(p), no_options)
+    except Exception:
+        fs.delete(draft, False)
+        raise
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there and holds anything (an empty marker marks nothing)."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and (fs.getFileStatus(p).isDirectory()
+                                   or fs.getFileStatus(p).getLen() > 0)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
