@@ -39,16 +39,18 @@ class PieceEncoder:
                 or norm.remove_extra_whitespaces or not norm.add_dummy_prefix
                 or not proto.trainer_spec.byte_fallback):
             raise ValueError("only BPE models with byte fallback and plain text are supported")
-        self.rank, self.id = {}, {}
+        self.id = {}
+        scores = {}
         self.bytes = [0] * 256
         self.automaton = ahocorasick.Automaton()
         for i, p in enumerate(proto.pieces):
             if p.type == BYTE:
                 self.bytes[int(p.piece[3:5], 16)] = i
             elif p.type == NORMAL:
-                self.rank[p.piece], self.id[p.piece] = (-p.score, i), i
+                scores[p.piece], self.id[p.piece] = (-p.score, i), i
                 self.automaton.add_word(p.piece, p.piece)
         self.automaton.make_automaton()
+        self.rank = {piece: n for n, piece in enumerate(sorted(scores, key=scores.get))}
         # Pieces hold spaces only in front, so no merge reaches across a word's start.
         if any(SPACE in p.lstrip(SPACE) for p in self.id):
             raise ValueError("pieces with inner spaces are not supported")
@@ -61,29 +63,37 @@ class PieceEncoder:
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-ranked neighbours, leftmost first, while any pair is a piece."""
         parts = list(text)
-        while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: self.rank.get(
-                parts[i] + parts[i + 1], (float("inf"),)))
-            if parts[best] + parts[best + 1] not in self.rank:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        rank, never = self.rank.get, len(self.rank)
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], never)
         return parts
 
     def may_follow(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self.compatible:
-            if len(self.compatible) >= REMEMBERED:
-                self.compatible.clear()
-            self.compatible[pair] = self.merge(left + right) == [p for p in pair if p]
-        return self.compatible[pair]
+        """Whether merging the joined text gives back the two tokens; remembered."""
+        if len(self.compatible) >= REMEMBERED:
+            self.compatible.clear()
+        fits = self.merge(left + right) == ([left, right] if left else [right])
+        self.compatible[left, right] = fits
+        return fits
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         last: list[str | None] = [None] * (len(word) + 1)  # by the prefix's length
+        known = self.compatible.get
         for end, piece in self.automaton.iter(word):
-            start = end + 1 - len(piece)
-            # Nothing precedes a first piece, and a character outside the vocabulary never merges.
-            if last[end + 1] is None and self.may_follow(last[start] or "", piece):
-                last[end + 1] = piece
+            end += 1
+            if last[end] is None:
+                # Nothing precedes a first piece, and a character outside the vocabulary never merges.
+                before = last[end - len(piece)] or ""
+                fits = known((before, piece))
+                if fits or fits is None and self.may_follow(before, piece):
+                    last[end] = piece
         ids: list[int] = []
         at = len(word)
         while at:
@@ -115,8 +125,9 @@ class PieceEncoder:
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
+        known = self.known.get
         words = self.words(SPACE + text.replace(" ", SPACE))
-        return list(chain.from_iterable(map(self.word_ids, words)))
+        return list(chain.from_iterable([known(w) or self.word_ids(w) for w in words]))
 
 
 _encoders: dict[bytes, tuple[PieceEncoder, sentencepiece.SentencePieceProcessor]] = {}
