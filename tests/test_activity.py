@@ -82,10 +82,18 @@ def test_rollup_levels(spark):
 def test_hour_anomalies_flag_rare_hours(spark):
     rows = [(i, 2, 3, "ann", "x", ts(i, 0) .replace(hour=9), None) for i in range(40)]
     rows.append((100, 2, 3, "ann", "x", ts(3).replace(hour=3), None))
-    got = ops.login_hour_anomalies(table(spark, "settings_audit", rows), min_logins=30).collect()
+    got = ops.login_hour_anomalies(table(spark, "settings_audit", rows)).collect()
     assert [(r.login_audit_id, r.login_hour) for r in got] == [(100, 3)]
 
 
+def test_hour_anomalies_judge_names_with_few_logins(spark):
+    rows = [(i, 2, 3, f"n{i % 50}", "x", ts(1 + i % 20).replace(hour=9), None) for i in range(500)]
+    rows += [(1000 + i, 2, 3, "bob", "x", ts(1 + i).replace(hour=9), None) for i in range(4)]
+    rows.append((2000, 2, 3, "bob", "x", ts(9).replace(hour=3), None))
+    got = ops.login_hour_anomalies(table(spark, "settings_audit", rows)).collect()
+    assert [(r.name_key, r.login_audit_id, r.user_logins) for r in got] == [("bob", 2000, 5)]
+
+
 def test_inactive_scoring_is_held_out_accurate_and_repeatable(spark, sf001):
     s1 = activity.inactive_account_scoring(spark, sf001)
     acc = read_table(spark, sf001, "accounts").select("uid", "active")
@@ -108,6 +116,20 @@ def test_forecast_covers_the_horizon(spark, sf001):
     assert pd.Series(f.forecast_hour).diff().dropna().eq(pd.Timedelta(hours=1)).all()
 
 
+def test_forecast_counts_old_imports_less_but_never_drops_them(spark):
+    import datetime as dt
+    from vellum.operators.throughput import import_volume_forecast
+    last = dt.datetime(2024, 5, 6, 10)  # a Monday; the other import is 20 weeks and an hour older
+    docs = spark.createDataFrame([(last,)] * 4 + [(last - dt.timedelta(weeks=20, hours=1),)] * 32,
+                                 "dwstoredatetime timestamp_ntz")
+    f = {r.forecast_hour: r for r in import_volume_forecast(docs).collect()}
+    week = dt.timedelta(weeks=1)
+    # 32 imports after five half-lives weigh like one: the last week's 4 are shared 4 to 1.
+    assert f[last + week].forecast_files == 3.2
+    assert f[last + week - dt.timedelta(hours=1)].forecast_files == 0.8
+    assert f[last + week].history_weeks == 21
+
+
 def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, data_dir):
     import datetime as dt
     import os
@@ -131,14 +153,14 @@ def test_hour_anomalies_match_brute_force(spark, sf001):
     a["name_key"] = a.object_name.str.rstrip(" ").str.lower()
     a["hour"] = a.event_logged_date.dt.hour
     want = set()
+    overall = a.hour.value_counts()
     for k, g in a.groupby("name_key"):
         n = len(g)
-        if n < 30:
-            continue
         counts = g.hour.value_counts()
         for r in g.itertuples():
             near = sum(counts.get((r.hour + d) % 24, 0) for d in (-1, 0, 1))
-            if near / n < 0.03:
+            usual = sum(overall.get((r.hour + d) % 24, 0) for d in (-1, 0, 1)) / len(a)
+            if (near - 1 + 5 * usual) / (n - 1 + 5) < 0.03:
                 want.add((k, r.audit_id))
     got = {(r.name_key, r.login_audit_id)
            for r in ops.login_hour_anomalies(read_table(spark, sf001, "settings_audit")).collect()}

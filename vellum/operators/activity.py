@@ -110,29 +110,36 @@ def login_sessions(audit: DataFrame) -> DataFrame:
         .cast("bigint").alias("duration_seconds"))
 
 
+def _around_each_hour(counts: DataFrame, *keys: str) -> DataFrame:
+    """Logins in each hour of day and its two neighbours (circularly), per key."""
+    spread = counts.select(*keys, "n", F.explode(F.array(
+        *[(F.col("login_hour") + d) % 24 for d in (23, 0, 1)])).alias("login_hour"))
+    return spread.groupBy(*keys, "login_hour").agg(F.sum("n").alias("near_logins"))
+
+
 def login_hour_anomalies(audit: DataFrame, known_keys: DataFrame | None = None,
-                         min_logins: int = 30, max_share: float = 0.03) -> DataFrame:
+                         prior_logins: float = 5, max_share: float = 0.03) -> DataFrame:
     """Logins at an hour of day that is rare for that name, learned from its own history.
 
-    A name's profile is its distribution of distinct logins over the 24 hours
-    of the day. A login is flagged when the share of the name's logins falling
-    in its hour and the two neighbouring hours (circularly) is below
-    ``max_share``, for names with at least ``min_logins`` logins.
+    A login is judged by the name's other logins: the share of them in its hour
+    and the two neighbouring hours (circularly). The hours of all names together
+    count like ``prior_logins`` more logins of the name, so a name with a short
+    history is judged too, mostly by what is usual. Shares below ``max_share``
+    are flagged.
     """
     e = (user_events(audit, (EV_LOGIN,)).filter(F.col("event_logged_date").isNotNull())
          .select("name_key", "audit_id", "event_logged_date").dropDuplicates(["audit_id"])
          .withColumn("login_hour", F.hour("event_logged_date")))
     hist = e.groupBy("name_key", "login_hour").agg(F.count(F.lit(1)).alias("n"))
-    totals = hist.groupBy("name_key").agg(F.sum("n").alias("user_logins")).filter(
-        F.col("user_logins") >= min_logins)
-    shifted = hist.select("name_key", F.explode(F.array(
-        *[F.struct(((F.col("login_hour") + d + 24) % 24).alias("h"), F.col("n").alias("n"))
-          for d in (-1, 0, 1)])).alias("s"))
-    near = shifted.groupBy("name_key", F.col("s.h").alias("login_hour")).agg(
-        F.sum("s.n").alias("near_logins"))
-    prof = (hist.join(near, ["name_key", "login_hour"]).join(totals, "name_key")
-            .withColumn("near_share", F.col("near_logins") / F.col("user_logins")))
-    flagged = prof.filter(F.col("near_share") < max_share)
+    totals = hist.groupBy("name_key").agg(F.sum("n").alias("user_logins"))
+    by_hour = hist.groupBy("login_hour").agg(F.sum("n").alias("n"))
+    usual = _around_each_hour(by_hour).select(
+        "login_hour", (F.col("near_logins") / by_hour.agg(F.sum("n")).scalar()).alias("usual_share"))
+    share = ((F.col("near_logins") - 1 + prior_logins * F.col("usual_share"))
+             / (F.col("user_logins") - 1 + prior_logins))
+    flagged = (hist.join(_around_each_hour(hist, "name_key"), ["name_key", "login_hour"])
+               .join(totals, "name_key").join(usual, "login_hour")
+               .withColumn("near_share", share).filter(F.col("near_share") < max_share))
     out = e.join(flagged, ["name_key", "login_hour"])
     if known_keys is not None:
         out = out.join(known_keys.select("name_key").distinct(), "name_key", "left_semi")

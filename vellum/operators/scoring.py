@@ -41,17 +41,18 @@ def activity_features(accounts: DataFrame, aliases: DataFrame, audit: DataFrame)
         F.max("last_ts").alias("last_ts"), F.min("first_ts").alias("first_ts"),
         F.max("last_login").alias("last_login"))
     j = accounts.join(per_uid, "uid", "left").withColumn("as_of", as_of)
-    big = F.lit(400.0)
 
-    def age(c):
-        return F.coalesce(whole_days_between(F.col(c), F.col("as_of")).cast("double"), big)
+    def age(c):  # a missing date has a flag of its own below
+        return F.coalesce(whole_days_between(F.col(c), F.col("as_of")).cast("double"), F.lit(0.0))
 
     feats = [F.log1p(F.coalesce(F.col(f"n{t}"), F.lit(0))).alias(f"f_n{t}") for t in EVENT_TYPES]
     feats += [
         age("last_ts").alias("f_since_last"), age("last_login").alias("f_since_login"),
         age("first_ts").alias("f_since_first"),
         F.col("last_ts").isNull().cast("double").alias("f_never_seen"),
+        F.col("last_login").isNull().cast("double").alias("f_never_logged_in"),
         age("password_change").alias("f_password_age"),
+        F.col("password_change").isNull().cast("double").alias("f_no_password_date"),
         F.col("email").isNull().cast("double").alias("f_no_email"),
         F.col("name").isNull().cast("double").alias("f_no_name"),
     ]

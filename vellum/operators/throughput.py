@@ -84,46 +84,39 @@ def hourly_imports(docs: DataFrame, ts_col: str = "dwstoredatetime") -> DataFram
             .agg(F.count(F.lit(1)).alias("files")))
 
 
-def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, history_weeks: int = 8,
+def import_volume_forecast(docs: DataFrame, horizon_days: int = 7, half_life_weeks: float = 4,
                            ts_col: str = "dwstoredatetime",
                            as_of: dt.datetime | None = None) -> DataFrame:
     """Forecast hourly imports for the ``horizon_days`` after the last stored hour
     (or after ``as_of``, using only the history up to it).
 
-    Model: seasonal profile by (weekday, hour of day) - the mean hourly count
-    of that slot over the last ``history_weeks`` weeks, counting hours with no
-    imports as zero - scaled by the trend ratio of the last week to the mean
-    week of the history. Migrated documents dated before the history window do
-    not enter the profile. Output: one row per future hour with the forecast
-    and the number of history weeks behind it.
+    Model: the volume of the last week, spread over the hours of the week by each
+    hour's share of the whole history. A week counts half as much as one
+    ``half_life_weeks`` later, so old imports fade but never drop out. Output: one
+    row per future hour with the forecast and the number of weeks of history.
     """
     hourly = hourly_imports(docs, ts_col)
     if as_of is not None:
         hourly = hourly.filter(F.col("hour_start") <= ntz_literal(as_of))
     last_hour = hourly.agg(F.max("hour_start")).scalar()
-    window_start = last_hour - F.make_dt_interval(F.lit(7 * history_weeks))
-    hist = (hourly.withColumn("last_hour", last_hour)
-            .filter((F.col("hour_start") > window_start) & (F.col("hour_start") <= F.col("last_hour"))))
-    slot_dow = F.dayofweek("hour_start")
-    slot_hour = F.hour("hour_start")
-    weeks_back = F.floor(F.timestamp_diff("HOUR", F.col("hour_start"), F.col("last_hour")) / 168)
-    profile = hist.groupBy(slot_dow.alias("dow"), slot_hour.alias("hod")).agg(
-        (F.sum("files") / F.lit(history_weeks)).alias("slot_mean"))
-    trend = hist.agg(
-        F.sum(F.when(weeks_back == 0, F.col("files"))).alias("last_week"),
-        (F.sum("files") / F.lit(history_weeks)).alias("mean_week"))
-    trend = trend.select(F.coalesce(
-        F.when(F.col("mean_week") > 0, F.col("last_week") / F.col("mean_week")), F.lit(1.0))
-    ).scalar()
-    future = hourly.agg(F.max("hour_start").alias("last_hour")).select(F.explode(F.sequence(
-        F.col("last_hour") + F.make_dt_interval(F.lit(0), F.lit(1)),
-        F.col("last_hour") + F.make_dt_interval(F.lit(horizon_days)),
-        F.make_dt_interval(F.lit(0), F.lit(1)))).alias("forecast_hour"))
+    weeks_back = F.floor(F.timestamp_diff("HOUR", F.col("hour_start"), last_hour) / 168)
+    hist = hourly.withColumn("weeks_back", weeks_back).withColumn(
+        "weighted", F.col("files") * F.pow(F.lit(0.5), F.col("weeks_back") / half_life_weeks))
+    profile = hist.groupBy(F.dayofweek("hour_start").alias("dow"), F.hour("hour_start").alias("hod")
+                           ).agg(F.sum("weighted").alias("slot"))
+    total = hist.agg(
+        F.max("hour_start").alias("last_hour"), F.sum("weighted").alias("all_slots"),
+        F.sum(F.when(F.col("weeks_back") == 0, F.col("files"))).alias("last_week"),
+        (F.max("weeks_back") + 1).cast("int").alias("history_weeks"))
+    hour = F.make_dt_interval(F.lit(0), F.lit(1))
+    future = total.select("all_slots", "last_week", "history_weeks", F.explode(F.sequence(
+        F.col("last_hour") + hour, F.col("last_hour") + F.make_dt_interval(F.lit(horizon_days)),
+        hour)).alias("forecast_hour"))
     f = (future.withColumn("dow", F.dayofweek("forecast_hour"))
          .withColumn("hod", F.hour("forecast_hour"))
-         .join(profile, ["dow", "hod"], "left")
-         .withColumn("trend", trend))
+         .join(profile, ["dow", "hod"], "left"))
+    share = F.coalesce(F.col("slot") / F.col("all_slots"), F.lit(0.0))
     return f.select(
         F.col("forecast_hour").cast("timestamp_ntz").alias("forecast_hour"),
-        F.round(F.coalesce("slot_mean", F.lit(0.0)) * F.col("trend"), 3).alias("forecast_files"),
-        F.lit(history_weeks).alias("history_weeks")).orderBy("forecast_hour")
+        F.round(share * F.col("last_week"), 3).alias("forecast_files"),
+        "history_weeks").orderBy("forecast_hour")

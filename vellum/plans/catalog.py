@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators import catalog as ops
-from vellum.sources.tables import INSTALLATION_TABLES, declared_schema, read_table, table_path
+from vellum.sources.tables import INSTALLATION_TABLES, declared_schema, read_table, stored_table
 
 # Where each table of an installation lives: (database, schema).
 PLACEMENT = {
@@ -21,8 +21,8 @@ PLACEMENT = {
 
 
 def installation_catalog_tables(spark: SparkSession, root: str) -> list[ops.CatalogTable]:
-    """The installation's tables, as found on storage (schemas from the Parquet footers)."""
-    return [ops.CatalogTable(db, schema, name, spark.read.parquet(table_path(root, name)))
+    """The installation's tables, as found on storage (with the schemas they have there)."""
+    return [ops.CatalogTable(db, schema, name, stored_table(spark, root, name))
             for name, (db, schema) in PLACEMENT.items()]
 
 
@@ -93,7 +93,7 @@ def ingest_validation_report(spark: SparkSession, root: str,
     for name in tables or INSTALLATION_TABLES:
         declared = declared_schema(name) if name in INSTALLATION_TABLES else None
         try:
-            found = spark.read.parquet(table_path(root, name))
+            found = stored_table(spark, root, name)
             found_schema = found.schema
         except Exception:  # missing folder or unreadable footer: report, do not fail
             parts.append(spark.createDataFrame([(name, 0, 0, 0, False)], VALIDATION_SCHEMA))

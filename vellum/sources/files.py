@@ -14,6 +14,8 @@ only in a listing table, not in a tree read this way.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ def read_host_tree(spark: SparkSession, root: str, glob: str | None = None) -> D
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(root)
-    base = root.rstrip("/")
     # The part of the file URI after the root: "<host>/<drive>/<rest...>".
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _quote_tail(base) + "/", "")
+    rel = F.regexp_replace(F.col("path"), _up_to(root), "")
     parts = F.split(rel, "/", 3)
     host = F.get(parts, 0)
     drive = F.get(parts, 1)
@@ -37,7 +38,8 @@ def read_host_tree(spark: SparkSession, root: str, glob: str | None = None) -> D
                       F.col("content"))
 
 
-def _quote_tail(path: str) -> str:
-    """Regex for the root's last path segment (URIs may spell the prefix differently)."""
-    tail = path.rsplit("/", 1)[-1]
-    return "\\Q" + tail + "\\E"
+def _up_to(root: str) -> str:
+    """Regex for the root in a file URI, which may spell scheme and host differently."""
+    path = urlsplit(root).path.rstrip("/")
+    before = r"^([^/:]+:)?(//[^/]*)?" if path.startswith("/") else "^.*?/"
+    return before + "\\Q" + path + "\\E/"

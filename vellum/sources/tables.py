@@ -58,6 +58,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table with the columns it has in storage; ``root`` as for :func:`read_table`."""
+    if root.startswith(CATALOG_PREFIX):
+        db = root[len(CATALOG_PREFIX):]
+        return spark.table(f"{db}.{name}" if db else name)
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
@@ -67,8 +75,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     checked against the declared columns and types and projected to them.
     """
     if root.startswith(CATALOG_PREFIX):
-        db = root[len(CATALOG_PREFIX):]
-        df = spark.table(f"{db}.{name}" if db else name)
+        df = stored_table(spark, root, name)
         schema = declared_schema(name)
         found = {f.name: f.dataType for f in df.schema.fields}
         bad = [f.name for f in schema.fields if found.get(f.name) != f.dataType]
