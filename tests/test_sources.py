@@ -34,6 +34,23 @@ def test_tree_reads_as_listing_and_feeds_the_timeout_rule(spark):
         "srv1", "Patched", "Converted_ToUtf8NoBOM", "UTF8BOM")
 
 
+def test_tree_below_a_folder_whose_name_repeats(spark):
+    root = new_run_dir(spark, "host-tree").replace("file:", "") + "/data/x/data"
+    _write(root, "h1", "C/data/a.config", b"x")
+    for spelling in (root, root + "/", "file://" + root):
+        (r,) = read_host_tree(spark, spelling).collect()
+        assert (r.host, r.path) == ("h1", "C:\\data\\a.config")
+
+
+def test_catalog_jobs_read_the_session_catalog(spark, sf001):
+    from vellum.plans import catalog
+    from vellum.sources.tables import read_table
+    for name in catalog.PLACEMENT:
+        read_table(spark, sf001, name).createOrReplaceTempView(name)
+    for job in (catalog.uid_search, catalog.ingest_validation_report, catalog.key_tables):
+        assert sorted(job(spark, "catalog:").collect()) == sorted(job(spark, sf001).collect())
+
+
 def test_jobs_read_tables_from_the_session_catalog(spark, sf001):
     import pytest
     from vellum.plans import identity
