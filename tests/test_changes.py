@@ -108,17 +108,17 @@ def test_merge_appends_only_new_keys_and_ignores_unfinished_versions(spark):
 
 def test_repeated_rows_is_exact_even_when_hashes_collide(spark, data_dir):
     import os
-    from vellum.plans.catalog import repeated_rows
+    from vellum.plans.catalog import table_counts
     from vellum.sources.tables import INSTALLATION_TABLES, read_table
     for folder in ("sf0.01", "odd"):
         for name in INSTALLATION_TABLES:
             df = read_table(spark, os.path.join(data_dir, folder), name)
             want = df.count() - df.distinct().count()
-            got = df.select(repeated_rows(df).alias("r")).first()["r"]
+            got = table_counts(name, df, True).first()["repeated_rows"]
             assert got == want, (folder, name)
     # Rows that differ but share a hash bucket are still told apart exactly.
     t = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 2)], "a int, b int")
-    assert t.select(repeated_rows(t).alias("r")).first()["r"] == 1
+    assert table_counts("t", t, True).first()["repeated_rows"] == 1
 
 
 def test_ingest_with_nothing_to_quarantine_or_nothing_clean(spark):

@@ -179,10 +179,11 @@ def test_patch_run_writes_backups_files_log_and_reports(spark, sf001):
     import glob
     from vellum.plans import configs as jobs
     from vellum.session import new_run_dir
+    from vellum.sources.versioned import VersionedTable
     out = new_run_dir(spark, "patch-run-test")
     log = jobs.dal_timeout_patch_run(spark, sf001, out_dir=out)
     n = log.count()
-    backups = spark.read.parquet(f"{out}/backups")
+    backups = VersionedTable(spark, f"{out}/backups").latest()[2]
     assert backups.count() == log.filter("BackupCreated").count()
     assert backups.filter(~F.col("path").endswith(".config.bak")).count() == 0
     changed = log.filter("PatchStatus = 'Patched' OR EncodingStatus = 'Converted_ToUtf8NoBOM'")

@@ -215,3 +215,35 @@ def test_documents_with_content_outside_the_root_are_rejected_safely(spark):
     acc = _accounts(spark, [acct(1, "Ada")])
     audit = _audit(spark, [ev(i, 2, 1, "Ada", ts(i), d) for i, d in enumerate(docs)])
     assert [tuple(r) for r in ops.rename_history(acc, audit).collect()] == [(1, "ok")]
+
+
+def test_property_changes_keep_missing_and_empty_values_apart(spark):
+    doc = ('<A xmlns:p="urn:p"><AuditEntryValue name="n" oldValue="" newValue=" B &amp; c "/>'
+           '<B><p:AuditEntryValue newValue="x"/></B><AuditEntryValue newValue="x"/></A>')
+    rows = [(1, 5, 9, "o", "u", ts(0), doc), (1, 5, 9, "o", "u", ts(0), doc),
+            (2, 5, 9, "o", "u", None, "<A>"), (3, 5, 9, "o", "u", None, None)]
+    got = [tuple(r) for r in ops.audit_property_changes(
+        table(spark, "settings_audit", rows)).orderBy("entry_no").collect()]
+    about = (5, 9, "o", "u", ts(0))
+    assert got == [(1, 1, *about, "n", "", " B & c "), (1, 2, *about, None, None, "x"),
+                   (1, 3, *about, None, None, "x")]
+
+
+def test_access_changes_ignore_spelling_and_swap_with_the_states(spark):
+    schema = "uid bigint, RoleName string"
+    old = spark.createDataFrame([(1, "Admin"), (1, "Reader"), (2, "Reader")], schema)
+    new = spark.createDataFrame([(1, "ADMIN "), (2, "Reader"), (2, "Editor")], schema)
+    assert {tuple(r) for r in ops.access_changes(old, new).collect()} == {
+        (1, "Reader", "lost"), (2, "Editor", "gained")}
+    assert {tuple(r) for r in ops.access_changes(new, old).collect()} == {
+        (1, "Reader", "gained"), (2, "Editor", "lost")}
+
+
+def test_unusual_documents_never_stop_a_rename_search(spark):
+    entry = '<AuditEntryValue name="UsernameAudit.Property" oldValue="{}" newValue="Ada"/>'
+    many = " ".join(f'a{i}="1"' for i in range(10_001))
+    docs = ['<?xml version="1.5"?><A>' + entry.format("x") + "</A>",
+            f"<A {many}>" + entry.format("y") + "</A>"]
+    audit = table(spark, "settings_audit",
+                  [(i, 2, 1, "Ada", "u", ts(0), d) for i, d in enumerate(docs)])
+    assert {r.old for r in ops.rename_entries(audit).collect()} == {"x", "y"}

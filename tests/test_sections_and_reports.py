@@ -46,23 +46,24 @@ def test_import_hour_is_local_and_partial_hours_divide_by_3600(spark):
 def test_version_org_user_and_setup_sections(spark):
     versions = spark.createDataFrame([("7.9",)], "version string")
     orgs = spark.createDataFrame([("org-1", "Acme")], "guid string, organization string")
-    users = spark.createDataFrame([("sysadmin", 5)], "name string, uid int")
+    users = spark.createDataFrame([("sysadmin", 5)], "name string, user_id int")
     setup = spark.createDataFrame([("Port", "9000")], "key string, value string")
     t = dt.datetime(2025, 1, 1)
     log = table(spark, "server_log", [(t, "s", "Server is listening on [ 'any' <ipv4> 1433].")])
     tasks = table(spark, "task_queue", [(1, "a", 3, t, 1, None)])
     settings = table(spark, "system_settings", [])
-    rep = health.health_report(tasks, settings, log, versions, orgs, users, setup)
+    digest = health.log_digest(log)
+    rep = health.health_report(tasks, settings, digest, versions, orgs, users, setup)
     rows = {r.SourceTable: r for r in rep.collect()}
     assert set(rows) == {"DWOrgDBVersion", "DWOrganizationDB", "DWTasks", "DWSystemUser"}
     assert rows["DWOrgDBVersion"]["Info and Guids"] == "DW Version: 7.9"
     assert rows["DWOrgDBVersion"]["Info"] == "Server is listening on [ 'any' <ipv4> 1433]."
     assert rows["DWOrganizationDB"]["Info"] == "Org Name: Acme"
     assert rows["DWSystemUser"]["Info"] == "5"
-    with_setup = health.health_report(tasks, settings, log, versions, orgs, users, setup,
+    with_setup = health.health_report(tasks, settings, digest, versions, orgs, users, setup,
                                       include_server_setup=True)
     assert with_setup.filter(F.col("SourceTable") == "DWServerSetup").count() == 1
-    empty = health.health_report(tasks, settings, log, versions.limit(0))
+    empty = health.health_report(tasks, settings, digest, versions.limit(0))
     assert empty.filter(F.col("SourceTable") == "DWOrgDBVersion").count() == 0
     assert rep.columns == health.REPORT_COLUMNS
 

@@ -48,7 +48,12 @@ _EPOCH = "1970-01-01 00:00:00"
 _HOUR_MICROS = 3_600_000_000
 
 
+def slot_start(c: Column, micros: int) -> Column:
+    """Start of the slot of ``micros`` microseconds, counted from 1970, that holds a time."""
+    since = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(since, F.lit(micros)), c)
+
+
 def hour_start(c: Column) -> Column:
     """Start of the clock hour of a zone-less timestamp, computed without any time zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
-    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(_HOUR_MICROS)), c)
+    return slot_start(c, _HOUR_MICROS)

@@ -1,9 +1,9 @@
-"""XML columns: a well-formedness guard and first-match value extraction.
+"""XML columns: one parser that both checks a document and reads its values.
 
-Spark's ``xpath*`` functions parse each document on the JVM, but a document
-that is not well-formed aborts the whole job. Every XPath call therefore reads
-:func:`guarded_doc`, which is NULL unless :func:`well_formed` (a vectorised,
-Arrow-batched check with the standard-library expat parser) accepts the text.
+Documents come from many writers and some are broken, and a broken document
+must not stop a job. So every document is parsed once, in Arrow batches, with
+the standard library's expat parser: :func:`xml_values` returns the values a
+query asks for, or NULL arrays where the document is not well-formed.
 """
 
 from __future__ import annotations
@@ -23,50 +23,79 @@ from pyspark.sql.functions import pandas_udf
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def xml_problem(text: str | None) -> str | None:
-    """Why a document is not well-formed XML, or None when it is (or is NULL).
+def parse_xml(text: str, paths: tuple[str, ...] = ()) -> tuple[str | None, list[list]]:
+    """(problem, values): why a text is not well-formed XML (else None), and what it holds.
 
     Well-formed: one root element, an optional XML declaration first, and
     only white space outside them. So a document type declaration, a comment,
     a processing instruction or a byte-order mark character outside the root
     element disqualifies it; that also keeps every accepted document free of
-    external DTDs and entities, which the JVM parser would try to fetch. The
-    declared encoding is ignored: the text is already decoded.
+    external DTDs and entities. The declared encoding is ignored: the text is
+    already decoded.
+
+    A path names elements ``a/b/c`` by local name, ``a`` at any depth. Its
+    values, one for each such element in document order, are the elements'
+    texts, or with ``/@name`` at the end that attribute (None where missing).
     """
-    if text is None:
-        return None
     if text.startswith("\ufeff"):
-        return "text before the root element: a byte-order mark character"
+        return "text before the root element: a byte-order mark character", []
+    wanted = []
+    for path in paths:
+        steps, _, attribute = path.partition("/@")
+        wanted.append((steps.split("/"), attribute, []))
     parser = expat.ParserCreate(encoding="UTF-8")
-    depth = [0]
-    outside = []
-
-    def start(name, attrs):
-        depth[0] += 1
+    parser.buffer_text = True
+    names: list[str] = []
+    reading: list[tuple[int, list]] = []  # (depth, pieces of text) of the wanted open elements
+    outside: list[str] = []
+
+    def start(name, attributes):
+        names.append(name.rpartition(":")[2])
+        for steps, attribute, found in wanted:
+            if names[-len(steps):] == steps:
+                if attribute:
+                    found.append(attributes.get(attribute))
+                else:
+                    found.append([])
+                    reading.append((len(names), found[-1]))
 
     def end(name):
-        depth[0] -= 1
+        while reading and reading[-1][0] == len(names):
+            reading.pop()
+        names.pop()
+
+    def characters(data):
+        for _, pieces in reading:
+            pieces.append(data)
 
     def at_top(kind):
         def handler(*args):
-            if depth[0] == 0:
+            if not names:
                 outside.append(kind)
         return handler
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    if wanted:
+        parser.CharacterDataHandler = characters
     parser.CommentHandler = at_top("a comment")
     parser.ProcessingInstructionHandler = at_top("a processing instruction")
     parser.StartDoctypeDeclHandler = at_top("a document type declaration")
     try:
         parser.Parse(text.encode("utf-8", "surrogatepass"), True)
     except expat.ExpatError as e:
-        return f"not well-formed XML: {e}"
+        return f"not well-formed XML: {e}", []
     except (ValueError, UnicodeError) as e:
-        return f"unreadable text: {e}"
+        return f"unreadable text: {e}", []
     if outside:
-        return f"content outside the root element: {outside[0]}"
-    return None
+        return f"content outside the root element: {outside[0]}", []
+    return None, [["".join(v) if isinstance(v, list) else v for v in found]
+                  for _, _, found in wanted]
+
+
+def xml_problem(text: str | None) -> str | None:
+    """Why a document is not well-formed XML, or None when it is (or is NULL)."""
+    return None if text is None else parse_xml(text)[0]
 
 
 def is_well_formed(text: str | None) -> bool | None:
@@ -78,60 +107,36 @@ def _xml_problem_udf(s: pd.Series) -> pd.Series:
     return s.map(xml_problem, na_action="ignore")
 
 
-@pandas_udf(T.BooleanType())
-def _well_formed_udf(s: pd.Series) -> pd.Series:
-    return s.map(is_well_formed, na_action="ignore").astype("boolean")
-
-
-# Marked non-deterministic so the optimiser evaluates the check exactly once
-# per row and never moves a predicate (an XPath filter above all) below it.
-_well_formed_once = _well_formed_udf.asNondeterministic()
+# The parsing functions are marked non-deterministic so that the optimiser runs
+# them once per row, however many columns and filters read their result.
 _xml_problem_once = _xml_problem_udf.asNondeterministic()
 
 
-def well_formed(c: Column | str) -> Column:
-    """True / False per document, NULL for a NULL document."""
-    c = F.col(c) if isinstance(c, str) else c
-    return _well_formed_once(c)
-
-
 def xml_problem_col(c: Column | str) -> Column:
     """The parser's reason a document is not well-formed; NULL when it is, or when NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return _xml_problem_once(c)
-
-
-def _elem(name: str) -> str:
-    # Element step matching a local name in any namespace, at any depth.
-    return f"//*[local-name()='{name}']"
-
-
-def path_of(*names: str) -> str:
-    """An XPath selecting elements ``a/b/c`` by local name, the first at any depth."""
-    first, *rest = names
-    p = _elem(first)
-    for n in rest:
-        p += f"/*[local-name()='{n}']"
-    return p
+    return _xml_problem_once(F.col(c) if isinstance(c, str) else c)
 
 
-def guarded_doc(c: Column | str) -> Column:
-    """The document where it is well-formed, NULL elsewhere.
+def xml_values(c: Column | str, **paths: str) -> Column:
+    """A struct with one array of texts per path (see :func:`parse_xml`), from one parse.
 
-    Every XPath call takes this column as its input, so a broken document
-    reaches XPath as NULL even if the optimiser reorders or pushes down the
-    predicates around it (a filter on the guard alone would not stop a pushed
-    XPath filter from parsing it).
+    All arrays are NULL where the document is NULL or not well-formed, and
+    empty where it holds no such element.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(well_formed(c), c)
+    fields, wanted = list(paths), tuple(paths.values())
 
+    def read(s: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in s:
+            problem, values = ("no document", []) if text is None else parse_xml(text, wanted)
+            rows.append(values if problem is None else [None] * len(wanted))
+        return pd.DataFrame(rows, columns=fields, dtype=object)
 
-def first_text(doc: Column, path: str) -> Column:
-    """String value of the first element a path selects; NULL when it selects none."""
-    return F.when(F.xpath_boolean(doc, F.lit(path)), F.xpath_string(doc, F.lit(f"({path})[1]")))
+    read.__annotations__ = {"s": pd.Series, "return": pd.DataFrame}
+    kind = T.StructType([T.StructField(f, T.ArrayType(T.StringType())) for f in fields])
+    return pandas_udf(read, kind).asNondeterministic()(F.col(c) if isinstance(c, str) else c)
 
 
-def first_attr(doc: Column, path: str, attr: str) -> Column:
-    """Value of ``@attr`` on the first element the path selects that carries it."""
-    return F.get(F.xpath(doc, F.lit(f"{path}/@{attr}")), 0)
+def first_value(values: Column) -> Column:
+    """The first value that is there; NULL when there is none."""
+    return F.get(F.filter(values, lambda v: v.isNotNull()), F.lit(0))

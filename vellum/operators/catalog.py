@@ -65,8 +65,9 @@ def _key_col(df: DataFrame, column: str) -> str:
     raise KeyError(column)
 
 
-def _candidates(tables: list[CatalogTable], column: str,
-                types: tuple[str, ...] = INTEGER_TYPES) -> list[CatalogTable]:
+def tables_with_key(tables: list[CatalogTable], column: str,
+                    types: tuple[str, ...] = INTEGER_TYPES) -> list[CatalogTable]:
+    """The tables that carry an integer column of that name (any case)."""
     out = []
     for t in tables:
         for f in t.frame.schema.fields:
@@ -87,7 +88,7 @@ def find_key(spark: SparkSession, tables: list[CatalogTable], value: int,
     a global count, so the equality reaches each Parquet scan as a pushed
     filter and row groups outside the key's range are skipped.
     """
-    cands = _candidates(tables, column)
+    cands = tables_with_key(tables, column)
     cand_df = catalog_frame(spark, cands)
     cand_df = key_tables(cand_df, column)
     if not cands:
@@ -119,7 +120,7 @@ def locate_keys(ids: DataFrame, tables: list[CatalogTable], column: str = "uid")
     """
     ids = ids.select(F.col(ids.columns[0]).alias("uid")).distinct()
     parts = []
-    for t in _candidates(tables, column):
+    for t in tables_with_key(tables, column):
         k = _key_col(t.frame, column)
         counts = (t.frame.filter(F.col(k).isNotNull())
                   .groupBy(F.col(k).cast("bigint").alias("uid"))

@@ -72,22 +72,52 @@ def discover_configs(files: DataFrame, roots: list[str] | None = None,
     return found.distinct().orderBy("host", "Path")
 
 
-def config_files(files: DataFrame, discovered: DataFrame) -> DataFrame:
+def _listed(files: DataFrame, file_name: str) -> DataFrame:
+    """(h, lp, p, content) of the listed files of that name; repeated rows count once.
+
+    Copies collapse map-side before anything is shuffled or joined, and no other
+    file's bytes are read past the scan.
+    """
+    return (files.filter(F.lower("path").endswith("\\" + file_name.lower()))
+            .groupBy(F.col("host").alias("h"), F.lower("path").alias("lp"), F.col("path").alias("p"))
+            .agg(F.first("content").alias("content")))
+
+
+def config_files(files: DataFrame, discovered: DataFrame, marker: str = MARKER_DLL) -> DataFrame:
     """Discovered configs with their bytes (the listed row at the path, ignoring case).
 
     Rows equal in (host, path) are copies; if paths differ only in case, the
     exactly spelled one wins, then the smallest spelling.
     """
-    # Only ".config" rows can match; copies of a listing row collapse map-side
-    # (partial aggregation) before anything is shuffled or joined.
-    f = (files.filter(F.lower("path").endswith(".config"))
-         .groupBy(F.col("host").alias("h"), F.lower("path").alias("lp"), F.col("path").alias("p"))
-         .agg(F.first("content").alias("content")))
+    f = _listed(files, f"{marker}.config")
     j = discovered.join(f, (discovered.host == f.h) & (F.lower(discovered.Path) == f.lp))
     pref = F.struct((F.col("p") != F.col("Path")).alias("other_case"), F.col("p"))
     return j.groupBy("host", "Path").agg(F.min_by("content", pref).alias("content"))
 
 
+def restore_backups(files: DataFrame, discovered: DataFrame,
+                    marker: str = MARKER_DLL) -> DataFrame:
+    """Each config with the bytes of its one-time backup: (host, Path, status, new_content).
+
+    Of paths that differ only in case the smallest counts. Bytes are compared
+    and copied as they are.
+    """
+    def smallest(file_name: str, alias: str) -> DataFrame:
+        return (_listed(files, file_name).groupBy(F.col("h").alias("host"), "lp")
+                .agg(F.min_by(F.struct("content"), "p").alias(alias)))
+    d = (discovered.withColumn("lp", F.lower("Path"))
+         .join(smallest(f"{marker}.config", "now"), ["host", "lp"])
+         .withColumn("lp", F.concat("lp", F.lit(".bak")))
+         .join(smallest(f"{marker}.config.bak", "saved"), ["host", "lp"], "left"))
+    same = F.col("saved.content").eqNullSafe(F.col("now.content"))
+    return d.select(
+        "host", "Path",
+        F.when(F.col("saved").isNull(), "NoBackup").when(same, "AlreadyOriginal")
+        .otherwise("Restored").alias("status"),
+        F.when(F.col("saved").isNull(), F.col("now.content"))
+        .otherwise(F.col("saved.content")).alias("new_content"))
+
+
 def decode_configs(cfg: DataFrame) -> DataFrame:
     """BomType, FromEncoding and text (without the mark) per config file."""
     bom = codecs.bom_type(F.col("content"))
@@ -310,13 +340,14 @@ EMPTY_FILE_ERROR = "Empty file: nothing to decode or patch"
 
 
 def _run(files: DataFrame, run_ts, locate, rewrite, missing_status: str, strip_bom: bool,
-         roots, marker) -> DataFrame:
+         roots, marker, backups: DataFrame | None) -> DataFrame:
     """One outcome row per discovered config: decode, locate, rewrite and encode in one
     narrow stage; the backup lookup is the only join after discovery."""
     discovered = discover_configs(files, roots, marker)
-    dec = decode_configs(config_files(files, discovered))
-    d = _rewritten(dec, locate, rewrite).join(backup_flags(discovered, files), ["host", "Path"],
-                                              "left")
+    dec = decode_configs(config_files(files, discovered, marker))
+    flags = backup_flags(discovered, files) if backups is None else backups
+    d = _rewritten(dec, locate, rewrite).join(
+        flags.select("host", "Path", "BackupCreated"), ["host", "Path"], "left")
     empty = F.length("content") == 0
     _, enc_status, new_content = _final(d, strip_bom)
     converted = enc_status == "Converted_ToUtf8NoBOM"
@@ -334,41 +365,49 @@ def _run(files: DataFrame, run_ts, locate, rewrite, missing_status: str, strip_b
 
 
 def timeout_patch_log(files: DataFrame, run_ts, desired: dict[str, str] | None = None,
-                      strip_bom: bool = True, roots=None, marker: str = MARKER_DLL) -> DataFrame:
-    """One outcome row per discovered config for the timeout rule (nothing is applied)."""
+                      strip_bom: bool = True, roots=None, marker: str = MARKER_DLL,
+                      backups: DataFrame | None = None) -> DataFrame:
+    """One outcome row per discovered config for the timeout rule (nothing is applied).
+
+    ``backups`` are the :func:`backup_once` rows of the run, if it has taken any.
+    """
     return _run(files, run_ts, locate_settings_tag, lambda t: settings_rewrite(t, desired),
-                "MissingDataSettings", strip_bom, roots, marker)
+                "MissingDataSettings", strip_bom, roots, marker, backups)
 
 
 def provider_patch_log(files: DataFrame, run_ts, provider: str = "SqlClient",
                        value: str = "true", add_missing: bool = False, strip_bom: bool = True,
-                       roots=None, marker: str = MARKER_DLL) -> DataFrame:
+                       roots=None, marker: str = MARKER_DLL,
+                       backups: DataFrame | None = None) -> DataFrame:
     """One outcome row per discovered config for the provider checkVersion rule."""
     value = value.lower()
     log = _run(files, run_ts, lambda dec: locate_provider_tag(dec, provider),
                lambda t: provider_rewrite(t, value, add_missing),
-               "MissingSelectedDataProvider", strip_bom, roots, marker)
+               "MissingSelectedDataProvider", strip_bom, roots, marker, backups)
     return log.select("host", "Path", F.lit(provider).alias("SelectedProvider"),
                       F.lit(value).alias("DesiredCheckVersion"), *LOG_COLUMNS[2:])
 
 
 def patch_summary(logs: dict[str, DataFrame]) -> DataFrame:
-    """Counts per rule and status (patch and encoding), plus rows in error per rule."""
-    parts = []
+    """Counts per rule and status (patch and encoding), plus rows in error per rule.
+
+    Each log is read once: a log row gives one row per status, counted in one
+    grouping. The number of errors is reported even when it is zero.
+    """
+    failed = (F.col("PatchStatus") == "Error") | (F.col("EncodingStatus") == "Error")
+    def status(column: str, value: Column, files: Column) -> Column:
+        return F.struct(F.lit(column).alias("status_column"), value.alias("status"),
+                        files.cast("bigint").alias("files"))
+    no_errors = next(iter(logs.values())).sparkSession.createDataFrame(
+        [(rule, "AnyError", "Error", 0) for rule in logs],
+        "rule string, status_column string, status string, files bigint")
+    rows = no_errors
     for rule, log in logs.items():
-        s = log.select("PatchStatus", "EncodingStatus")
-        for col in ("PatchStatus", "EncodingStatus"):
-            parts.append(s.groupBy(F.col(col).alias("status")).agg(
-                F.count(F.lit(1)).alias("files")).select(
-                F.lit(rule).alias("rule"), F.lit(col).alias("status_column"), "status", "files"))
-        parts.append(s.agg(F.count_if((F.col("PatchStatus") == "Error")
-                                      | (F.col("EncodingStatus") == "Error")).alias("files"))
-                     .select(F.lit(rule).alias("rule"), F.lit("AnyError").alias("status_column"),
-                             F.lit("Error").alias("status"), F.col("files").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(log.select(F.lit(rule).alias("rule"), F.inline(F.array(
+            status("PatchStatus", F.col("PatchStatus"), F.lit(1)),
+            status("EncodingStatus", F.col("EncodingStatus"), F.lit(1)),
+            status("AnyError", F.lit("Error"), F.coalesce(failed, F.lit(False)).cast("int"))))))
+    return rows.groupBy("rule", "status_column", "status").agg(F.sum("files").alias("files"))
 
 
 def config_drift_report(located: DataFrame, desired: dict[str, str] | None = None) -> DataFrame:

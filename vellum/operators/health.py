@@ -3,7 +3,7 @@
 The report is a stack of sections sharing eight text columns. Every section
 is its own small plan; the log digest is a one-row DataFrame used as a scalar
 subquery, never a collected value.
-Settings documents are parsed only after the well-formedness guard.
+Each settings document is parsed once; broken ones are left out of the sections.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.xml import first_attr, first_text, guarded_doc, path_of, well_formed
+from vellum.functions.keys import hour_start
+from vellum.functions.xml import first_value, xml_problem_col, xml_values
 
 REPORT_COLUMNS = ["SourceTable", "Info and Guids", "Info", "Web Connection Name", "Http Root",
                   "Machine", "Connection Information", "Query Text"]
@@ -84,6 +85,29 @@ def _sql_str(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
 
+FAILED_LOGIN_RX = r"^(?i:Login failed for user ')([^']*)'"
+FAILED_CLIENT_RX = FAILED_LOGIN_RX + r"[\s\S]*?(?i:\[CLIENT: )([^\]]*)\]"
+
+
+def database_login_failures(log: DataFrame) -> DataFrame:
+    """Failed logins to the database server per (login, client), with the worst clock hour.
+
+    Lines are counted per hour first (combined before the shuffle), so a login
+    under attack is a few rows by the time its hours meet.
+    """
+    t = F.col("text")
+    client = F.when(t.rlike(FAILED_CLIENT_RX), F.trim(F.regexp_extract(t, FAILED_CLIENT_RX, 2)))
+    hours = (log.filter(t.rlike(FAILED_LOGIN_RX))
+             .groupBy(F.lower(F.regexp_extract(t, FAILED_LOGIN_RX, 1)).alias("login"),
+                      client.alias("client"), hour_start(F.col("log_date")).alias("hour"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.min("log_date").alias("first"),
+                  F.max("log_date").alias("last")))
+    in_hour = F.when(F.col("hour").isNotNull(), F.col("lines")).otherwise(0)
+    return hours.groupBy("login", "client").agg(
+        F.sum("lines").alias("failures"), F.min("first").alias("first_failure"),
+        F.max("last").alias("last_failure"), F.max(in_hour).alias("worst_hour_failures"))
+
+
 # --------------------------------------------------------------------------- sections
 
 def version_section(versions: DataFrame, digest: DataFrame) -> DataFrame:
@@ -119,7 +143,7 @@ def task_backlog(tasks: DataFrame) -> DataFrame:
 
 def system_user_section(system_users: DataFrame) -> DataFrame:
     return _section(system_users, "DWSystemUser", info_guids=F.col("name"),
-                    info=F.col("uid").cast("string"))
+                    info=F.col("user_id").cast("string"))
 
 
 def server_setup_section(setup: DataFrame) -> DataFrame:
@@ -145,63 +169,68 @@ def settings_restore_script(settings: DataFrame) -> DataFrame:
                     .alias("statement")))
 
 
-WEB = path_of("WebConnection")
-DB_CONN = path_of("DatabaseConnection", "Connection")
+CONNECTION = "DatabaseConnection/Connection"
+SETTINGS_VALUES = {
+    "web": "WebConnection",
+    "web_name": "WebConnection/@name",
+    "http_root": "WebConnection/@httpRoot",
+    "machine": "WebConnection/@machine",
+    "database_connection": "DatabaseConnection",
+    "server": f"{CONNECTION}/Server",
+    "name": f"{CONNECTION}/Name",
+    "database": f"{CONNECTION}/Database",
+    "port": f"{CONNECTION}/Port",
+    "login": f"{CONNECTION}/Login/UserName",
+}
 
 
-def parsed_settings(settings: DataFrame) -> DataFrame:
-    """Well-formed settings documents only, with ``_doc``: the guarded text every XPath reads."""
+def _settings_values(settings: DataFrame, *names: str) -> DataFrame:
+    """Settings documents with arrays ``x.<name>`` of their values, from one parse each."""
     return (settings.filter(F.col("settings").isNotNull())
-            .withColumn("_doc", guarded_doc("settings")).filter(F.col("_doc").isNotNull()))
+            .withColumn("x", xml_values("settings", **{n: SETTINGS_VALUES[n] for n in names})))
 
 
-def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
-    """Documents with a WebConnection: guid, type, first name, httpRoot and machine."""
-    doc = F.col("_doc")
-    d = parsed_settings(settings).filter(F.xpath_boolean(doc, F.lit(WEB)))
+def _value(name: str) -> Column:
+    return first_value(F.col(f"x.{name}"))
+
+
+def _connection_rows(d: DataFrame, with_query_text: bool, **cols: Column) -> DataFrame:
     return _section(
         d, "DWSystemSettings",
         info_guids=F.concat(F.lit("Guid: "), F.coalesce(F.col("guid"), F.lit(""))),
-        info=F.col("type"),
-        web_name=first_attr(doc, WEB, "name"),
-        http_root=first_attr(doc, WEB, "httpRoot"),
-        machine=first_attr(doc, WEB, "machine"),
+        info=F.col("type"), web_name=_value("web_name"), http_root=_value("http_root"),
         query=(restore_statement(F.coalesce(F.col("guid"), F.lit("")), F.col("settings"))
-               if with_query_text else None))
+               if with_query_text else None), **cols)
 
 
-def database_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
-    """Documents with a DatabaseConnection: server and 'Name=..; Database=..; Port=..; Login=..'."""
-    doc = F.col("_doc")
-    d = parsed_settings(settings).filter(
-        F.xpath_boolean(doc, F.lit(path_of("DatabaseConnection"))))
+def web_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
+    """Documents with a WebConnection: guid, type, first name, httpRoot and machine."""
+    d = _settings_values(settings, "web", "web_name", "http_root", "machine")
+    return _connection_rows(d.filter(F.size("x.web") > 0), with_query_text,
+                            machine=_value("machine"))
 
-    def conn(name: str) -> Column:
-        return first_text(doc, f"{DB_CONN}/*[local-name()='{name}']")
 
-    login = first_text(doc, f"{DB_CONN}/*[local-name()='Login']/*[local-name()='UserName']")
-    info = F.concat_ws("", F.lit("Name="), conn("Name"), F.lit("; Database="),
-                       conn("Database"), F.lit("; Port="), conn("Port"),
-                       F.lit("; Login="), login)
-    return _section(
-        d, "DWSystemSettings",
-        info_guids=F.concat(F.lit("Guid: "), F.coalesce(F.col("guid"), F.lit(""))),
-        info=F.col("type"),
-        web_name=first_attr(doc, WEB, "name"),
-        http_root=first_attr(doc, WEB, "httpRoot"),
-        machine=conn("Server"), conn=info,
-        query=(restore_statement(F.coalesce(F.col("guid"), F.lit("")), F.col("settings"))
-               if with_query_text else None))
+def database_connections(settings: DataFrame, with_query_text: bool = True) -> DataFrame:
+    """Documents with a DatabaseConnection: server and 'Name=..; Database=..; Port=..; Login=..'."""
+    d = _settings_values(settings, "database_connection", "web_name", "http_root", "server",
+                         "name", "database", "port", "login")
+    info = F.concat_ws("", F.lit("Name="), _value("name"), F.lit("; Database="),
+                       _value("database"), F.lit("; Port="), _value("port"),
+                       F.lit("; Login="), _value("login"))
+    return _connection_rows(d.filter(F.size("x.database_connection") > 0), with_query_text,
+                            machine=_value("server"), conn=info)
 
 
-def health_report(tasks: DataFrame, settings: DataFrame, log: DataFrame | None = None,
+def health_report(tasks: DataFrame, settings: DataFrame, digest: DataFrame | None = None,
                   versions: DataFrame | None = None, orgs: DataFrame | None = None,
                   system_users: DataFrame | None = None, setup: DataFrame | None = None,
                   include_server_setup: bool = False, with_query_text: bool = True) -> DataFrame:
-    """Stack the sections (unsorted). Sections whose source table is absent are left out."""
+    """Stack the sections (unsorted). Sections whose source table is absent are left out.
+
+    ``digest`` is the :func:`log_digest` row shown beside the versions.
+    """
     parts = []
     if versions is not None:
-        digest = log_digest(log) if log is not None else None
         if digest is None:
             digest = versions.sparkSession.createDataFrame([(None,)], "Info string")
         parts.append(version_section(versions, digest))
@@ -247,33 +276,28 @@ def task_error_digest(tasks: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- settings scans
 
-PASSWORD_COUNT = "count(//*[local-name()='Password'][string-length(.) > 0])"
-LOGIN_USER = path_of("Login", "UserName")
-
-
 def settings_credential_scan(settings: DataFrame) -> DataFrame:
     """Well-formed settings that store non-empty passwords; the values never leave the scan."""
-    doc = F.col("_doc")
-    d = parsed_settings(settings).select(
-        "guid", "type", first_text(doc, LOGIN_USER).alias("user_name"),
-        F.xpath_int(doc, F.lit(PASSWORD_COUNT)).alias("password_elements"))
-    return d.filter(F.col("password_elements") > 0)
+    x = xml_values("settings", user_name="Login/UserName", passwords="Password")
+    filled = F.size(F.filter(F.col("x.passwords"), lambda p: p != ""))
+    d = settings.filter(F.col("settings").isNotNull()).withColumn("x", x)
+    return (d.select("guid", "type", _value("user_name").alias("user_name"),
+                     filled.alias("password_elements"))
+            .filter(F.col("password_elements") > 0))
 
 
 def settings_xml_quarantine(settings: DataFrame) -> DataFrame:
     """Non-NULL settings documents that are not well-formed XML."""
-    s = settings.filter(F.col("settings").isNotNull()).withColumn("_ok", well_formed("settings"))
-    return s.filter(~F.col("_ok")).select(
+    s = settings.withColumn("problem", xml_problem_col("settings"))
+    return s.filter(F.col("problem").isNotNull()).select(
         "guid", "type", F.length("settings").alias("settings_length"), "settings")
 
 
 def database_server_inventory(settings: DataFrame) -> DataFrame:
     """Per database server named in the settings: documents using it and its databases."""
-    doc = F.col("_doc")
-    d = (parsed_settings(settings)
-         .filter(F.xpath_boolean(doc, F.lit(path_of("DatabaseConnection"))))
-         .select(first_text(doc, f"{DB_CONN}/*[local-name()='Server']").alias("server"),
-                 first_text(doc, f"{DB_CONN}/*[local-name()='Database']").alias("database")))
+    d = (_settings_values(settings, "database_connection", "server", "database")
+         .filter(F.size("x.database_connection") > 0)
+         .select(_value("server").alias("server"), _value("database").alias("database")))
     return d.groupBy("server").agg(
         F.count(F.lit(1)).alias("documents"),
         F.array_sort(F.collect_set("database")).alias("databases"))

@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.keys import cut, local_time, match_key, whole_days_between
-from vellum.functions.xml import guarded_doc
+from vellum.functions.xml import xml_values
 
 # Audit codes: object type of a user, and the event types the audit reads.
 USER_OBJECT = 2
 EV_CREATE, EV_CHANGE, EV_LOGIN, EV_LOGOUT = 0, 1, 3, 4
 
 RENAME_PROPERTY = "UsernameAudit.Property"
-RENAME_NODE = ("//*[local-name()='AuditEntryValue']"
-               f"[@name='{RENAME_PROPERTY}'][@oldValue and @newValue]")
 NAME_CAP = 256  # names are compared as 256-character texts
 
 ADMIN_KEY, DESIGNER_KEY = "administrator", "designer"
@@ -34,6 +32,31 @@ def _joined_list(values: Column) -> Column:
 
 # --------------------------------------------------------------------------- renames
 
+def _changed_values(event_data: Column) -> Column:
+    """array<struct<property, old_value, new_value>> of an audit document's changes, in order."""
+    return xml_values(event_data, property="AuditEntryValue/@name",
+                      old_value="AuditEntryValue/@oldValue", new_value="AuditEntryValue/@newValue")
+
+
+def _zipped(x: str) -> Column:
+    return F.arrays_zip(*[F.col(f"{x}.{f}") for f in ("property", "old_value", "new_value")])
+
+
+def audit_property_changes(audit: DataFrame) -> DataFrame:
+    """One row per changed property: what went from which value to which, when and by whom.
+
+    Rows with the same audit_id are copies and count once. ``entry_no`` numbers
+    the changes of a document from 1; a missing attribute gives NULL. Rows
+    whose document is NULL or not well-formed give nothing.
+    """
+    about = ["audit_id", "object_type", "event_type", "object_name", "user_initiated",
+             "event_logged_date"]
+    docs = (audit.filter(F.col("event_data").isNotNull()).dropDuplicates(["audit_id"])
+            .select(*about, _changed_values(F.col("event_data")).alias("x")))
+    e = docs.select(*about, F.posexplode(_zipped("x")).alias("pos", "change"))
+    return e.select("audit_id", (F.col("pos") + 1).alias("entry_no"), *about[1:], "change.*")
+
+
 def rename_entries(audit: DataFrame) -> DataFrame:
     """(old, new) value pairs of every well-formed rename entry, values decoded and capped.
 
@@ -42,14 +65,11 @@ def rename_entries(audit: DataFrame) -> DataFrame:
     docs = (audit
             .filter((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == EV_CHANGE)
                     & F.col("event_data").isNotNull())
-            .select(guarded_doc("event_data").alias("doc"))
-            .filter(F.col("doc").isNotNull()))
-    pairs = docs.select(
-        F.xpath("doc", F.lit(RENAME_NODE + "/@oldValue")).alias("olds"),
-        F.xpath("doc", F.lit(RENAME_NODE + "/@newValue")).alias("news"))
-    z = pairs.select(F.explode(F.arrays_zip("olds", "news")).alias("z"))
-    return z.select(cut(F.col("z.olds"), NAME_CAP).alias("old"),
-                    cut(F.col("z.news"), NAME_CAP).alias("new"))
+            .select(_changed_values(F.col("event_data")).alias("x")))
+    e = docs.select(F.explode(_zipped("x")).alias("change")).select("change.*")
+    return (e.filter((F.col("property") == RENAME_PROPERTY) & F.col("old_value").isNotNull()
+                     & F.col("new_value").isNotNull())
+            .select(cut("old_value", NAME_CAP).alias("old"), cut("new_value", NAME_CAP).alias("new")))
 
 
 def rename_edges(audit: DataFrame) -> DataFrame:
@@ -162,6 +182,20 @@ def effective_roles(accounts: DataFrame | None, roles: DataFrame, account_roles:
         "uid", "RoleName")
 
 
+def access_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Roles gained or lost between two states: (uid, RoleName, change).
+
+    Both inputs are :func:`effective_roles` rows. Roles are the same when their
+    names compare equal; the spelling is that of the state that holds the role.
+    """
+    held = (earlier.withColumn("change", F.lit("lost"))
+            .unionByName(later.withColumn("change", F.lit("gained"))))
+    return (held.groupBy("uid", match_key("RoleName").alias("role_key"))
+            .agg(F.min("RoleName").alias("RoleName"), F.min("change").alias("change"),
+                 F.max("change").alias("other"))
+            .filter(F.col("change") == F.col("other")).select("uid", "RoleName", "change"))
+
+
 def role_summary(eff_roles: DataFrame) -> DataFrame:
     """Per uid: AllRoles joined with '; ' and 0/1 Administrator / Designer flags."""
     k = match_key("RoleName")

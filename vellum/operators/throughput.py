@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.functions.keys import hour_start, local_time, ntz_literal
+from vellum.functions.keys import hour_start, local_time, match_key, ntz_literal, slot_start
 
 SECONDS_PER_HOUR = 3600
 
@@ -51,6 +51,58 @@ def import_by_store_user(docs: DataFrame, offset_hours: int = -4) -> DataFrame:
           F.sum("dwdocsize").cast("bigint").alias("bytes"))
 
 
+def import_batches(docs: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Import runs per storing login: documents stored at most ``gap_minutes`` apart.
+
+    Documents within one clock slot of that length always belong together, so
+    each slot is folded first (combined before the shuffle). Only one row per
+    login and slot is then put in order, however many documents a login stores.
+    """
+    gap = gap_minutes * 60_000_000
+    ts = F.col("dwstoredatetime")
+    slots = (docs.filter(ts.isNotNull())
+             .groupBy(F.lower(F.trim("dwstoreuser")).alias("store_user"),
+                      slot_start(ts, gap).alias("slot"))
+             .agg(F.min(ts).alias("first"), F.max(ts).alias("last"),
+                  F.count(F.lit(1)).alias("documents"), F.sum("dwpagecount").alias("pages"),
+                  F.sum("dwdocsize").alias("bytes")))
+    w = Window.partitionBy("store_user").orderBy("slot")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(w), F.col("first"))
+    runs = (slots.withColumn("starts", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("starts").over(w)))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("batch_start"), F.col("batch_end")) / 1_000_000
+    return (runs.groupBy("store_user", "run")
+            .agg(F.min("first").alias("batch_start"), F.max("last").alias("batch_end"),
+                 F.sum("documents").alias("documents"), F.sum("pages").alias("pages"),
+                 F.sum("bytes").alias("bytes"))
+            .select("store_user", "batch_start", "batch_end", "documents", "pages", "bytes",
+                    F.when(seconds > 0, F.col("documents") / seconds).alias("FilesPerSecond")))
+
+
+def documents_without_active_owner(docs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Documents stored or changed under logins that belong to no active account.
+
+    The cabinet is folded to one row per login before it meets the accounts.
+    """
+    def use(login: str, when: str, stored: bool) -> Column:
+        return F.struct(match_key(login).alias("login_key"), F.col(when).alias("used"),
+                        F.lit(int(stored)).alias("stored"), F.lit(int(not stored)).alias("modified"),
+                        (F.col("dwdocsize") if stored else F.lit(0)).cast("bigint").alias("bytes"))
+    uses = docs.select(F.inline(F.array(use("dwstoreuser", "dwstoredatetime", True),
+                                        use("dwmoduser", "dwmoddatetime", False))))
+    per_login = uses.filter(F.col("login_key").isNotNull()).groupBy("login_key").agg(
+        F.sum("stored").alias("documents_stored"), F.sum("modified").alias("documents_modified"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_stored"), F.max("used").alias("last_used"))
+    known = (accounts.filter(F.col("shortname").isNotNull())
+             .groupBy(match_key("shortname").alias("login_key"))
+             .agg(F.max(F.coalesce(F.col("active") == 1, F.lit(False))).alias("is_active")))
+    return (per_login.join(known, "login_key", "left")
+            .filter(~F.coalesce("is_active", F.lit(False)))
+            .select("login_key", F.when(F.col("is_active").isNull(), "Missing")
+                    .otherwise("Inactive").alias("account_status"),
+                    "documents_stored", "documents_modified", "bytes_stored", "last_used"))
+
+
 def cabinet_storage_by_extension(docs: DataFrame) -> DataFrame:
     """Documents, pages, bytes and largest document per (case-folded) file extension."""
     return docs.groupBy(F.lower(F.trim("dwextension")).alias("extension")).agg(

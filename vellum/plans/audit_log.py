@@ -35,34 +35,41 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def ingest_audit_log(spark: SparkSession, root: str, out_dir: str,
-                     files_per_day: int = 8) -> IngestResult:
+                     rows_per_file: int = 2_000_000) -> IngestResult:
     """Declared schema, exact repeats removed, broken XML quarantined, stored by day.
 
-    The read fails on a type mismatch. The distinct rows are checked and
-    written once, partitioned by (quarantined, event_day): the clean table is
-    the ``quarantined=false`` folder, the quarantine (with its reason) the
-    ``quarantined=true`` folder. Each day is spread over ``files_per_day``
-    writers (a hash of audit_id), so no single task writes a busy day and the
-    file count per day stays bounded. Counts (input, output, quarantined) are
-    taken from the written tables.
+    The read fails on a type mismatch. Rows are shuffled once, by day and by as
+    many buckets of audit_id as the day's size calls for (about
+    ``rows_per_file`` rows each; rows without a date are a day of their own);
+    repeats meet in the same bucket and are removed there. The rows are then
+    checked and written by (quarantined, event_day): the clean table is the
+    ``quarantined=false`` folder, the quarantine (with its reason) the
+    ``quarantined=true`` folder. The row counts (input, output, quarantined)
+    are written to ``counts``.
     """
     raw = read_table(spark, root, "settings_audit")
-    checked = (raw.distinct()
+    day = F.to_date("event_logged_date")
+    days = (raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+            .select("day", F.ceil(F.col("n") / rows_per_file).alias("buckets")))
+    dated = raw.withColumn("event_day", day)
+    spread = (dated.join(days, F.col("event_day").eqNullSafe(F.col("day")))
+              .withColumn("bucket", F.pmod(F.xxhash64("audit_id"), "buckets"))
+              .select(*AUDIT_COLUMNS, "event_day", "bucket"))
+    checked = (spread.repartition("event_day", "bucket").distinct().drop("bucket")
                .withColumn("reason", xml_problem_col("event_data"))
-               .withColumn("quarantined", F.col("reason").isNotNull())
-               .withColumn("event_day", F.to_date("event_logged_date")))
-    (checked.repartition(F.col("event_day"), F.pmod(F.xxhash64("audit_id"), F.lit(files_per_day)))
-     .write.mode("errorifexists").partitionBy("quarantined", "event_day")
+               .withColumn("quarantined", F.col("reason").isNotNull()))
+    (checked.write.mode("errorifexists").partitionBy("quarantined", "event_day")
      .parquet(f"{out_dir}/audit"))
     clean_t = _read_or_empty(spark, f"{out_dir}/audit/quarantined=false",
                              CLEAN_SCHEMA + ", reason string").select(*AUDIT_COLUMNS, "event_day")
     quar_t = _read_or_empty(spark, f"{out_dir}/audit/quarantined=true",
                             CLEAN_SCHEMA + ", reason string").select(*AUDIT_COLUMNS, "reason")
-    counts = raw.agg(F.count(F.lit(1)).alias("input_rows")).select(
+    (raw.agg(F.count(F.lit(1)).alias("input_rows")).select(
         "input_rows",
         clean_t.agg(F.count(F.lit(1))).scalar().alias("output_rows"),
         quar_t.agg(F.count(F.lit(1))).scalar().alias("quarantined_rows"))
-    return IngestResult(clean_t, quar_t, counts)
+     .write.mode("errorifexists").parquet(f"{out_dir}/counts"))
+    return IngestResult(clean_t, quar_t, spark.read.parquet(f"{out_dir}/counts"))
 
 
 def audit_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators import catalog as ops
-from vellum.sources.tables import INSTALLATION_TABLES, declared_schema, read_table, stored_table
+from vellum.sources.tables import (CATALOG_PREFIX, INSTALLATION_TABLES, declared_schema, read_table,
+                                   stored_table, table_names, table_path)
 
-# Where each table of an installation lives: (database, schema).
+# Where a table lives, (database, schema), unless it is in the system database.
+SYSTEM_PLACE = ("sys", "dbo")
 PLACEMENT = {
-    **{t: ("sys", "dbo") for t in ("accounts", "access_roles", "access_groups", "group_roles",
-                                    "account_roles", "account_groups", "settings_audit",
-                                    "task_queue", "system_settings")},
     "cabinet_docs": ("data", "dbo"),
     "server_log": ("server", "dbo"),
     "host_files": ("hosts", "dbo"),
@@ -21,9 +20,10 @@ PLACEMENT = {
 
 
 def installation_catalog_tables(spark: SparkSession, root: str) -> list[ops.CatalogTable]:
-    """The installation's tables, as found on storage (with the schemas they have there)."""
-    return [ops.CatalogTable(db, schema, name, stored_table(spark, root, name))
-            for name, (db, schema) in PLACEMENT.items()]
+    """Every table found on storage, known or not, with the schema it has there."""
+    return [ops.CatalogTable(*PLACEMENT.get(name, SYSTEM_PLACE), name,
+                             stored_table(spark, root, name))
+            for name in table_names(spark, root)]
 
 
 def find_columns(spark: SparkSession, root: str, column: str = "uid") -> DataFrame:
@@ -65,46 +65,52 @@ def _same_columns(found: T.StructType, declared: T.StructType) -> bool:
             == [(f.name, f.dataType) for f in declared.fields])
 
 
-def repeated_rows(df: DataFrame):
-    """Rows minus distinct rows, exactly, as a scalar subquery.
+def table_counts(name: str, df: DataFrame, schema_ok: bool) -> DataFrame:
+    """One report row: rows, exact repeats and NULL first keys.
 
-    Whole rows are compared only where they may be equal: a 64-bit hash of
-    every row is counted first (8 bytes shuffled per row, combined map-side),
-    and only rows whose hash occurs more than once go through the exact
-    ``distinct``. Rows with a unique hash are distinct whatever the hash.
+    A 64-bit hash of every row is counted first (combined before the shuffle);
+    that one result gives the totals and the hashes that occur more than once.
+    Only rows with such a hash are compared whole, so rows that merely share a
+    hash are never taken for repeats.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    shared = hashed.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
-    cand = hashed.join(shared, "_h", "left_semi").drop("_h")
-    n_cand = cand.agg(F.count(F.lit(1))).scalar()
-    n_distinct = cand.distinct().agg(F.count(F.lit(1))).scalar()
-    return (n_cand - n_distinct).cast("bigint")
+    columns = [f"c{i}" for i in range(len(df.columns))]
+    rows = df.toDF(*columns).withColumn("hash", F.xxhash64(*columns))
+    hashes = rows.groupBy("hash", F.col("c0").isNull().alias("no_key")).agg(
+        F.count(F.lit(1)).alias("n"))
+    shared = hashes.filter(F.col("n") > 1).select("hash")
+    copies = rows.join(shared, "hash", "left_semi").groupBy(*columns).agg(
+        (F.count(F.lit(1)) - 1).alias("extra"))
+    return hashes.agg(F.sum("n").alias("rows"),
+                      F.sum(F.when(F.col("no_key"), F.col("n"))).alias("null_first")).select(
+        F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce(copies.agg(F.sum("extra")).scalar(), F.lit(0)).alias("repeated_rows"),
+        F.coalesce("null_first", F.lit(0)).alias("null_first"), F.lit(schema_ok).alias("schema_ok"))
+
+
+def _schema_of_all_files(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The columns of a table over all its files; fails where two files disagree on a type."""
+    if root.startswith(CATALOG_PREFIX):
+        return stored_table(spark, root, name).schema
+    return spark.read.option("mergeSchema", True).parquet(table_path(root, name)).schema
 
 
 def ingest_validation_report(spark: SparkSession, root: str,
                              tables: list[str] | None = None) -> DataFrame:
     """Row counts, repeats and NULL first keys per table, and whether its schema is as declared.
 
-    A table that is missing or unreadable is reported (rows 0, schema_ok false)
-    instead of failing the run. Each table is one aggregate branch; the
-    branches run as one union plan.
+    A table that is missing or unreadable, or whose files disagree on a
+    column's type, is reported (rows 0, schema_ok false) instead of failing
+    the run. The tables run as one union plan.
     """
     parts = []
     for name in tables or INSTALLATION_TABLES:
         declared = declared_schema(name) if name in INSTALLATION_TABLES else None
         try:
-            found = stored_table(spark, root, name)
-            found_schema = found.schema
-        except Exception:  # missing folder or unreadable footer: report, do not fail
+            found = _schema_of_all_files(spark, root, name)
+        except Exception:  # missing folder, unreadable footer or conflicting files
             parts.append(spark.createDataFrame([(name, 0, 0, 0, False)], VALIDATION_SCHEMA))
             continue
-        ok = declared is not None and _same_columns(found_schema, declared)
-        df = read_table(spark, root, name) if ok else found
-        first = df.columns[0]
-        total = df.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if(F.col(first).isNull()).alias("null_first"))
-        parts.append(total.select(
-            F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
-            repeated_rows(df).alias("repeated_rows"),
-            F.col("null_first").cast("bigint"), F.lit(ok).alias("schema_ok")))
+        ok = declared is not None and _same_columns(found, declared)
+        df = read_table(spark, root, name) if ok else stored_table(spark, root, name)
+        parts.append(table_counts(name, df, ok))
     return ops._union_all(parts)

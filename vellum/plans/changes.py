@@ -6,11 +6,15 @@ folder below the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import changes as ops
+from vellum.operators import catalog as catalog_ops
 from vellum.operators.catalog import _union_all
+from vellum.plans.catalog import installation_catalog_tables
 from vellum.session import new_run_dir
 from vellum.sources.snapshot import read_snapshot, write_snapshot
 from vellum.sources.tables import read_table
@@ -20,25 +24,56 @@ PURGE_TABLES = ["account_roles", "account_groups", "accounts"]
 PURGE_RANGE = (1000, 1999)
 
 
+def _none_left(held) -> Callable[[dict[str, DataFrame]], None]:
+    """A check of written tables: fails if ``held(table)`` finds a row in any of them."""
+    def verify(written: dict[str, DataFrame]) -> None:
+        left = [held(df).select(F.lit(name).alias("table")) for name, df in written.items()]
+        found = _union_all(left).limit(1).collect()
+        if found:
+            raise AssertionError(f"purged ids remain in the new state of {found[0][0]}")
+    return verify
+
+
 def purge_uid_range(spark: SparkSession, root: str, lo: int = PURGE_RANGE[0],
                     hi: int = PURGE_RANGE[1], out_base: str | None = None,
                     tables: list[str] | None = None) -> DataFrame:
     """Remove uids in [lo, hi] from every user-keyed table, as one new snapshot.
 
-    Returns per-table counts. After writing, the snapshot is searched for any
-    id in the range; finding one fails the job before anyone relies on it.
+    Returns per-table counts. The written tables are searched for any id in
+    the range before the snapshot becomes visible.
     """
     names = tables or PURGE_TABLES
     new, counts = ops.purge_key_range([(n, read_table(spark, root, n)) for n in names], lo, hi)
-    path = write_snapshot(spark, new, out_base or new_run_dir(spark, "purge_uid_range"))
-    written = read_snapshot(spark, path)
-    left = _union_all([df.filter(F.col("uid").between(lo, hi)).select(F.lit(n).alias("t"))
-                       for n, df in written.items()]).limit(1).count()
-    if left:
-        raise AssertionError(f"ids in [{lo}, {hi}] remain in snapshot {path}")
+    write_snapshot(spark, new, out_base or new_run_dir(spark, "purge_uid_range"),
+                   verify=_none_left(lambda df: df.filter(F.col("uid").between(lo, hi))))
     return counts
 
 
+def purge_inactive_accounts(spark: SparkSession, root: str,
+                            out_base: str | None = None) -> DataFrame:
+    """Remove inactive accounts from every table that carries user ids, as one new snapshot.
+
+    The tables are those found below ``root`` with an integer uid column, so a
+    table added later is purged too. Rows without a uid stay. Returns, per
+    table, the rows before, removed and after, counted on the tables as written.
+    """
+    found = catalog_ops.tables_with_key(installation_catalog_tables(spark, root), "uid")
+    ids = (read_table(spark, root, "accounts").filter(F.col("active") == 0)
+           .select(F.col("uid").alias("purged")).distinct())
+    before = {t.name: t.frame for t in found}
+    path = write_snapshot(
+        spark, {n: df.join(ids, df["uid"] == ids["purged"], "left_anti") for n, df in before.items()},
+        out_base or new_run_dir(spark, "purge_inactive_accounts"),
+        verify=_none_left(lambda df: df.join(ids, df["uid"] == ids["purged"], "left_semi")))
+    after = read_snapshot(spark, path)
+    return _union_all([
+        df.agg(F.count(F.lit(1)).alias("rows_before"))
+        .withColumn("rows_after", after[n].agg(F.count(F.lit(1))).scalar())
+        .select(F.lit(n).alias("table_name"), "rows_before",
+                (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after")
+        for n, df in before.items()])
+
+
 def purge_retried_tasks(spark: SparkSession, root: str, out_base: str | None = None) -> DataFrame:
     """The task queue without retried tasks, published as a snapshot and read back."""
     new = ops.purge_retried_tasks(read_table(spark, root, "task_queue"))

@@ -11,6 +11,7 @@ from vellum.operators import configs as ops
 from vellum.session import new_run_dir
 from vellum.sources.snapshot import write_report
 from vellum.sources.tables import read_table
+from vellum.sources.versioned import VersionedTable
 
 RUN_TS = dt.datetime(2025, 4, 7, 0, 0, 0)  # default run time stamped on every log row
 PROVIDER = "SqlClient"
@@ -65,11 +66,58 @@ def encode_configs(spark: SparkSession, root: str, strip_bom: bool = True) -> Da
     return ops.encode_configs(_decoded(spark, root), strip_bom)
 
 
-def backup_once(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each config gets a first backup, and the bytes to back up."""
+def save_backups(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
+    """Keep the bytes of every config that has no backup yet, on its host or in ``store``.
+
+    ``store`` is a folder that outlives the run: a config saved there once is
+    never saved again, so the first original stays. It holds file rows (host,
+    path beside the original, content). Each call commits its new backups whole
+    or not at all, and reports what it wrote: one row per config.
+    """
+    table = VersionedTable(spark, store)
+    version, meta, saved = table.latest()
+    listing = files.select("host", "path")
+    if saved is not None:
+        listing = listing.unionByName(saved.select("host", "path"))
+    discovered = ops.discover_configs(files)
+    beside = F.concat("Path", F.lit(".bak")).alias("path")
+    new = (ops.backup_once(discovered, listing, ops.config_files(files, discovered))
+           .filter("BackupCreated").select("host", beside, F.col("backup_content").alias("content")))
+    if version is None:
+        written = table.commit(0, new)
+    else:
+        written = table.commit_append(version + 1, meta, new)
+    written = written.select(F.col("host").alias("h"), F.col("path").alias("bak"), "content")
+    found = (F.col("host") == F.col("h")) & (F.concat("Path", F.lit(".bak")) == F.col("bak"))
+    return discovered.join(written, found, "left").select(
+        "host", "Path", F.col("h").isNotNull().alias("BackupCreated"),
+        F.col("content").alias("backup_content"))
+
+
+def backup_once(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Save each config that has no backup yet; whether it was saved, and the bytes.
+
+    Name the installation's backup ``store`` to keep backups across runs; by
+    default a run starts a store of its own.
+    """
+    return save_backups(spark, _files(spark, root), store or new_run_dir(spark, "backup_once"))
+
+
+def config_rollback_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Put every config back to the bytes of its one-time backup.
+
+    Writes the outcome (``log``) and the restored files as a new file set
+    (``files``); the backups are only read.
+    """
     files = _files(spark, root)
-    disc = ops.discover_configs(files)
-    return ops.backup_once(disc, files, ops.config_files(files, disc))
+    out_dir = out_dir or new_run_dir(spark, "config_rollback_run")
+    log = ops.restore_backups(files, ops.discover_configs(files))
+    log.write.mode("errorifexists").parquet(f"{out_dir}/log")
+    written = spark.read.parquet(f"{out_dir}/log")
+    (written.filter(F.col("status") == "Restored")
+     .select("host", F.col("Path").alias("path"), F.col("new_content").alias("content"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/files"))
+    return written
 
 
 def config_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -99,20 +147,14 @@ def patch_summary(spark: SparkSession, root: str) -> DataFrame:
                               "checkversion": checkversion_log(spark, root)})
 
 
-def apply_run(spark: SparkSession, files: DataFrame, log: DataFrame, out_dir: str,
-              report_name: str, run_ts: dt.datetime, rule: str) -> DataFrame:
+def apply_run(spark: SparkSession, log: DataFrame, out_dir: str, report_name: str,
+              run_ts: dt.datetime, rule: str) -> DataFrame:
     """Write a run's outputs below ``out_dir`` and return its log as written.
 
-    Order: one-time backups first, then the log (the run's record), then the
-    changed files as a new file set, then the CSV report and the CSV of
-    outcome counts. Nothing is written over an input.
+    Order: the log (the run's record), the changed files as a new file set,
+    then the CSV report and the CSV of outcome counts. Nothing is written over
+    an input. The run's backups have been saved before.
     """
-    disc = ops.discover_configs(files)
-    backups = ops.backup_once(disc, files, ops.config_files(files, disc))
-    (backups.filter("BackupCreated")
-     .select("host", F.concat("Path", F.lit(".bak")).alias("path"),
-             F.col("backup_content").alias("content"))
-     .write.mode("errorifexists").parquet(f"{out_dir}/backups"))
     log.write.mode("errorifexists").parquet(f"{out_dir}/log")
     written = spark.read.parquet(f"{out_dir}/log")
     (written.filter((F.col("PatchStatus") == "Patched")
@@ -127,19 +169,28 @@ def apply_run(spark: SparkSession, files: DataFrame, log: DataFrame, out_dir: st
 
 
 def dal_timeout_patch_run(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
-                          out_dir: str | None = None) -> DataFrame:
-    """Back up, patch the data-settings timeouts, strip marks, log every file."""
+                          out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """Back up, patch the data-settings timeouts, strip marks, log every file.
+
+    ``store`` holds the one-time backups of all runs (see :func:`save_backups`);
+    by default they go below ``out_dir``.
+    """
     files = _files(spark, root)
     out_dir = out_dir or new_run_dir(spark, "dal_timeout_patch_run")
-    return apply_run(spark, files, ops.timeout_patch_log(files, run_ts), out_dir,
+    backups = save_backups(spark, files, store or f"{out_dir}/backups")
+    return apply_run(spark, ops.timeout_patch_log(files, run_ts, backups=backups), out_dir,
                      "dal_timeout_patch_log", run_ts, "timeouts")
 
 
 def provider_checkversion_run(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
                               provider: str = PROVIDER, value: str = DESIRED_CHECK_VERSION,
-                              out_dir: str | None = None) -> DataFrame:
-    """Back up, set checkVersion on the chosen provider, strip marks, log every file."""
+                              out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """Back up, set checkVersion on the chosen provider, strip marks, log every file.
+
+    ``store`` as for :func:`dal_timeout_patch_run`.
+    """
     files = _files(spark, root)
     out_dir = out_dir or new_run_dir(spark, "provider_checkversion_run")
-    return apply_run(spark, files, ops.provider_patch_log(files, run_ts, provider, value),
-                     out_dir, "provider_checkversion_log", run_ts, "checkversion")
+    backups = save_backups(spark, files, store or f"{out_dir}/backups")
+    log = ops.provider_patch_log(files, run_ts, provider, value, backups=backups)
+    return apply_run(spark, log, out_dir, "provider_checkversion_log", run_ts, "checkversion")

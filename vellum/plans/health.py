@@ -27,6 +27,11 @@ def log_digest(spark: SparkSession, root: str) -> DataFrame:
     return ops.log_digest(log)
 
 
+def database_login_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Who fails to log in to the database server, from where, and the worst hour."""
+    return ops.database_login_failures(read_table(spark, root, "server_log"))
+
+
 def listening_endpoints(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listening endpoints with first and last time seen."""
     return ops.listening_endpoints(read_table(spark, root, "server_log"))
@@ -62,11 +67,19 @@ def database_connections(spark: SparkSession, root: str) -> DataFrame:
     return ops.database_connections(read_table(spark, root, "system_settings"))
 
 
-def health_report(spark: SparkSession, root: str) -> DataFrame:
-    """The health sheet from the tables an installation folder carries."""
-    return ops.health_report(read_table(spark, root, "task_queue"),
-                             read_table(spark, root, "system_settings"),
-                             read_table(spark, root, "server_log"))
+def server_setup(spark: SparkSession, root: str) -> DataFrame:
+    """The health sheet's server-setup rows."""
+    return ops.server_setup_section(read_table(spark, root, "server_setup"))
+
+
+def health_report(spark: SparkSession, root: str, include_server_setup: bool = False) -> DataFrame:
+    """The whole health sheet; an unreadable server log is reported in it, not fatal."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+    return ops.health_report(t("task_queue"), t("system_settings"), log_digest(spark, root),
+                             t("org_versions"), t("organizations"), t("system_users"),
+                             t("server_setup") if include_server_setup else None,
+                             include_server_setup)
 
 
 def settings_credential_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,11 @@ def rename_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.rename_history(t.accounts, t.settings_audit)
 
 
+def audit_property_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every property change recorded in the audit log, one row each."""
+    return ops.audit_property_changes(load_tables(spark, root).settings_audit)
+
+
 def user_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Every name an account may appear under in the audit log."""
     t = load_tables(spark, root)
@@ -45,6 +50,12 @@ def effective_roles(spark: SparkSession, root: str) -> DataFrame:
     return ops.effective_roles(*_access(load_tables(spark, root)))
 
 
+def access_changes(spark: SparkSession, earlier_root: str, later_root: str) -> DataFrame:
+    """Who gained or lost which role between two copies of an installation's tables."""
+    return ops.access_changes(effective_roles(spark, earlier_root),
+                              effective_roles(spark, later_root))
+
+
 def role_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per account: its roles as one text and the Administrator / Designer flags."""
     return _roles_by_uid(load_tables(spark, root))

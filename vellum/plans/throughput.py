@@ -24,6 +24,17 @@ def import_by_store_user(spark: SparkSession, root: str) -> DataFrame:
     return ops.import_by_store_user(read_table(spark, root, "cabinet_docs"), IMPORT_OFFSET_HOURS)
 
 
+def import_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Import runs of each storing login with their real speed."""
+    return ops.import_batches(read_table(spark, root, "cabinet_docs"))
+
+
+def documents_without_active_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Per login without an active account: the documents it stored or changed."""
+    return ops.documents_without_active_owner(read_table(spark, root, "cabinet_docs"),
+                                              read_table(spark, root, "accounts"))
+
+
 def cabinet_storage_by_extension(spark: SparkSession, root: str) -> DataFrame:
     """Documents, pages, bytes and largest document per file extension."""
     return ops.cabinet_storage_by_extension(read_table(spark, root, "cabinet_docs"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,15 +72,19 @@ def new_snapshot_path(base: str) -> str:
 
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str,
-                   counts: dict[str, int] | None = None) -> str:
+                   counts: dict[str, int] | None = None,
+                   verify: Callable[[dict[str, DataFrame]], None] | None = None) -> str:
     """Write all tables into a new snapshot folder below ``base``; marker last.
 
     Returns the snapshot path. ``counts`` (rows per table) goes into the
-    marker when the caller already knows it.
+    marker when the caller already knows it. ``verify`` gets the tables as
+    written; if it raises, the snapshot never becomes visible.
     """
     path = new_snapshot_path(base)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    if verify is not None:
+        verify({name: spark.read.parquet(f"{path}/{name}") for name in tables})
     meta = {"tables": list(tables), "counts": counts or {},
             "written_at": dt.datetime.now(dt.timezone.utc).isoformat()}
     write_text_file(spark, f"{path}/{MARKER}", json.dumps(meta))

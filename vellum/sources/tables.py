@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 # Declared schemas, one per table of the installation, in the order of the
 # data dictionary: user directory, access model, audit log, cabinet index,
-# task queue, system settings, server log, host file listing.
+# task queue, system settings, server log, host file listing, and the small
+# tables of the installation itself (versions, organizations, users, setup).
 TABLE_DDL = {
     "accounts": "uid bigint, shortname string, name string, email string, active int, "
                 "password_change timestamp_ntz",
@@ -32,6 +33,10 @@ TABLE_DDL = {
     "system_settings": "guid string, type string, settings string, modified timestamp_ntz",
     "server_log": "log_date timestamp_ntz, process_info string, text string",
     "host_files": "host string, path string, size bigint, modified timestamp_ntz, content binary",
+    "org_versions": "version string",
+    "organizations": "guid string, organization string",
+    "system_users": "name string, user_id bigint",
+    "server_setup": "key string, value string",
 }
 
 # Shared tables that some stand-in inputs are derived from.
@@ -66,6 +71,18 @@ def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Every table found below ``root``, whether or not this library declares it."""
+    if root.startswith(CATALOG_PREFIX):
+        db = root[len(CATALOG_PREFIX):]
+        found = spark.catalog.listTables(db or None)
+        return sorted(t.name for t in found if not (db and t.isTemporary))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    listing = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [s.getPath().getName() for s in listing]
+    return sorted(n[:-len(".parquet")] for n in names if n.endswith(".parquet"))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 

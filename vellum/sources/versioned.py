@@ -35,16 +35,15 @@ class VersionedTable:
     def is_committed(self, version: int) -> bool:
         return exists(self.spark, f"{self._dir(version)}/{COMMIT}")
 
-    def committed_versions(self) -> list[int]:
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest committed version below ``before``: only markers from there down are read."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self.is_committed(int(name[2:])):
-                out.append(int(name[2:]))
-        return sorted(out)
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        versions = (int(n[2:]) for n in sorted(names, reverse=True) if n.startswith("v="))
+        return next((v for v in versions
+                     if (before is None or v < before) and self.is_committed(v)), None)
 
     def meta(self, version: int) -> dict:
         return json.loads(read_text_file(self.spark, f"{self._dir(version)}/{COMMIT}"))
@@ -57,28 +56,30 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> tuple[int | None, dict, DataFrame | None]:
         """(version, metadata, table) of the newest committed version below ``before``."""
-        vs = [v for v in self.committed_versions() if before is None or v < before]
-        if not vs:
+        version = self.newest(before)
+        if version is None:
             return None, {}, None
-        meta = self.meta(vs[-1])
-        return vs[-1], meta, self._read(meta)
+        meta = self.meta(version)
+        return version, meta, self._read(meta)
 
     def _new_part(self, version: int) -> str:
         # Every attempt writes a folder of its own; an attempt that died before
         # its marker is never read and never has to be removed.
         return f"v={version:012d}/data-{uuid.uuid4().hex}"
 
-    def commit(self, version: int, df: DataFrame, meta: dict | None = None) -> None:
-        """Write ``df`` as the whole content of ``version``, then its marker."""
-        part = self._new_part(version)
-        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
-        write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
-                        json.dumps({**(meta or {}), "parts": [part]}))
+    def commit(self, version: int, df: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Write ``df`` as the whole content of ``version``, then its marker; returns it as written."""
+        return self.commit_append(version, {"parts": []}, df, meta)
 
     def commit_append(self, version: int, base_meta: dict, rows: DataFrame,
-                      meta: dict | None = None) -> None:
-        """Commit ``version`` as the parts of ``base_meta`` plus ``rows`` (a new part)."""
+                      meta: dict | None = None) -> DataFrame:
+        """Commit ``version`` as the parts of ``base_meta`` plus ``rows``; returns those as written."""
         part = self._new_part(version)
         rows.write.mode("errorifexists").parquet(f"{self.path}/{part}")
         write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
                         json.dumps({**(meta or {}), "parts": base_meta["parts"] + [part]}))
+        return self.spark.read.parquet(f"{self.path}/{part}")
+
+    def commit_parts(self, version: int, meta: dict) -> None:
+        """Commit ``version`` as a list of parts that the caller has written and keeps in ``meta``."""
+        write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}", json.dumps(meta))
