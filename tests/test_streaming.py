@@ -91,7 +91,8 @@ def test_id_store_compacts_and_stays_exact(spark):
         if i:
             rows.append((10 * (i - 1) + 1, 2, 3, "ann", "x", ts(i - 1), None))  # re-sent copy
         _append(table(spark, "settings_audit", rows), src)
-        (r,) = jobs.login_activity_stream(spark, src, out, compact_after=2).collect()
+        (r,) = jobs.login_activity_stream(spark, src, out, merge_after=2).collect()
         assert (r.logins, r.logouts) == (i + 1, i + 1)
-    _, meta, _ = VersionedTable(spark, f"{out}/result").latest()
-    assert len(meta["id_parts"]) <= 3
+    result = VersionedTable(spark, f"{out}/result")
+    meta = result.meta(result.newest())
+    assert len(meta["id_parts"]) <= 3 and len(meta["result_parts"]) <= 3
