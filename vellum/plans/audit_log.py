@@ -34,6 +34,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def distinct_by_day(raw: DataFrame, rows_per_file: int) -> DataFrame:
+    """Distinct rows with their ``event_day``, spread for writing: one shuffle by day and bucket."""
+    day = F.to_date("event_logged_date")
+    days = (raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+            .select("day", F.ceil(F.col("n") / rows_per_file).alias("buckets")))
+    dated = raw.withColumn("event_day", day)
+    # Broadcast: the calendar bounds this table to one small row per day, which Spark cannot
+    # know; left to itself it would shuffle the whole log by day for this join.
+    spread = (dated.join(F.broadcast(days), F.col("event_day").eqNullSafe(F.col("day")))
+              .withColumn("bucket", F.pmod(F.xxhash64("audit_id"), "buckets"))
+              .select(*AUDIT_COLUMNS, "event_day", "bucket"))
+    return spread.repartition("event_day", "bucket").distinct().drop("bucket")
+
+
 def ingest_audit_log(spark: SparkSession, root: str, out_dir: str,
                      rows_per_file: int = 2_000_000) -> IngestResult:
     """Declared schema, exact repeats removed, broken XML quarantined, stored by day.
@@ -48,14 +62,7 @@ def ingest_audit_log(spark: SparkSession, root: str, out_dir: str,
     are written to ``counts``.
     """
     raw = read_table(spark, root, "settings_audit")
-    day = F.to_date("event_logged_date")
-    days = (raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
-            .select("day", F.ceil(F.col("n") / rows_per_file).alias("buckets")))
-    dated = raw.withColumn("event_day", day)
-    spread = (dated.join(days, F.col("event_day").eqNullSafe(F.col("day")))
-              .withColumn("bucket", F.pmod(F.xxhash64("audit_id"), "buckets"))
-              .select(*AUDIT_COLUMNS, "event_day", "bucket"))
-    checked = (spread.repartition("event_day", "bucket").distinct().drop("bucket")
+    checked = (distinct_by_day(raw, rows_per_file)
                .withColumn("reason", xml_problem_col("event_data"))
                .withColumn("quarantined", F.col("reason").isNotNull()))
     (checked.write.mode("errorifexists").partitionBy("quarantined", "event_day")
