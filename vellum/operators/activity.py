@@ -59,13 +59,17 @@ def approx_daily_active_users(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def audit_event_rollup(audit: DataFrame) -> DataFrame:
-    """Distinct events per (day, object type, event type), per day, and in total."""
+    """Distinct events per (day, object type, event type), per day, and in total.
+
+    The log is counted once, at the finest level; the totals add up those counts.
+    """
     d = (audit.select("audit_id", "object_type", "event_type",
                       F.to_date("event_logged_date").alias("event_day"))
          .dropDuplicates(["audit_id"]))
-    g = d.groupingSets([["event_day", "object_type", "event_type"], ["event_day"], []],
+    detail = d.groupBy("event_day", "object_type", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    g = detail.groupingSets([["event_day", "object_type", "event_type"], ["event_day"], []],
                        "event_day", "object_type", "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.grouping_id().alias("gid"))
+        F.sum("n").alias("events"), F.grouping_id().alias("gid"))
     level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 3, "day").otherwise("all")
     return g.select(level.alias("level"), "event_day", "object_type", "event_type",
                     F.col("events").cast("bigint"))
