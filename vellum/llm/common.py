@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NullType, StructType
 
 from vellum.session import ensure_checkpoint_dir
 
@@ -32,6 +32,24 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
     return F.crc32(text.cast("binary")) % divisor
 
 
+def whole_ids(df: DataFrame, name: str) -> Column:
+    """The id column as long; other than whole numbers are refused before anything runs."""
+    kind = df.schema[name].dataType
+    if not isinstance(kind, (IntegralType, NullType)):
+        raise TypeError(f"{name} must be a whole number, not {kind.simpleString()}")
+    return F.col(name).cast("long").alias(name)
+
+
+#: Everything but digits, letters and non-ASCII bytes separates words; A-Z count as a-z.
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
+              for b in range(256))
+
+
+def folded_words(text: str) -> list[bytes]:
+    """A text's words in UTF-8: runs of letters, digits and non-ASCII characters."""
+    return text.encode().translate(_FOLD).split()
+
+
 def per_text(docs: DataFrame, new: str, compute: Callable[[Sequence[str]], Sequence[Sequence]],
              text: str = "text") -> DataFrame:
     """Replace the column ``text`` by columns computed from it, in tasks' Python workers.

@@ -1,7 +1,7 @@
 """The text operators as jobs over a folder of tables: ``(spark, root)`` to a DataFrame.
 
 ``root`` holds ``documents.parquet`` (``doc_id``, ``text``) and, where needed,
-``labels.parquet`` and ``embeddings.parquet``. Jobs that tokenize take the folder
+``labels.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``. Jobs that tokenize take the folder
 of the tokenizer files as an argument, by default from ``TOKENIZER_DIR``.
 """
 
@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import fingerprints, language_model, licenses, near_duplicates, packing, pieces
-from vellum.llm import quality, repeated_lines, token_files, vector_search
-from vellum.llm.common import id_remainder, read_table
+from vellum.llm import alignment, fingerprints, language_model, licenses, near_duplicates, packing
+from vellum.llm import pieces, quality, repeated_lines, sharding, text_search, token_files
+from vellum.llm import vector_search
+from vellum.llm.common import id_remainder, read_table, settled
 from vellum.session import new_run_dir
 
 
@@ -118,3 +119,36 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
                                         id_remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words, to find leaked items."""
+    return text_search.search(read_table(spark, root, "documents"),
+                              read_table(spark, root, "benchmark"), k=20)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two vocabularies' tokens line up in each document, and how usual its token pairs are."""
+    path = new_run_dir(spark, "aligned-tokens")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    alignment.align_tokens(docs, _tokenizer(tokenizers, "byte_bpe_50k.json"),
+                           _tokenizer(tokenizers, "piece_bpe_32k.model")).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    return alignment.summarize_links(aligned, alignment.count_links(aligned))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes; ``slot`` is the place in the shard."""
+    text = F.coalesce("text", F.lit(""))
+    hashed = sharding.record_hash("doc_id", "text")
+    records = settled(read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), hashed.alias("hashed"),
+        sharding.slot_of(hashed).alias("slot")))
+    slots = sharding.store_map(sharding.balance(sharding.slot_sizes(records), shards),
+                               new_run_dir(spark, "shard-map"), version=1)
+    placed = sharding.number_in_shard(sharding.assign_shards(records, slots), "hashed",
+                                      ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+                         F.col("slot").alias("map_slot"))

@@ -17,11 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.common import per_text, settled
-
-#: Everything but digits, letters and non-ASCII bytes separates words; A-Z count as a-z.
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-              for b in range(256))
+from vellum.llm.common import folded_words, per_text, settled
 
 
 @dataclass(frozen=True)
@@ -74,16 +70,12 @@ NOTICES = (
 )
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode().translate(_FOLD).split()
-
-
 def word_rarity(docs: DataFrame, statements: Sequence[Statement]) -> dict[bytes, float]:
     """Inverse document frequency, over all documents, of every word of the statements."""
-    vocabulary = frozenset(w for s in statements for w in words_of(s.text))
+    vocabulary = frozenset(w for s in statements for w in folded_words(s.text))
     # One count per statement word: the result is as small as the statements are.
     found = per_text(docs.select("text"), "found array<binary>", lambda texts: [
-        [list(vocabulary.intersection(words_of(t))) for t in texts]])
+        [list(vocabulary.intersection(folded_words(t))) for t in texts]])
     found = settled(found)
     counts = {bytes(r.word): r["count"] for r in
               found.select(F.explode("found").alias("word")).groupBy("word").count().collect()}
@@ -95,7 +87,7 @@ class StatementIndex:
     """Postings of each statement's rarest words, with their places in the statement."""
 
     def __init__(self, statements: Sequence[Statement], rarity: dict[bytes, float], anchors: int = 3):
-        self.statements = [(s, words_of(s.text), words_of(s.key)) for s in statements]
+        self.statements = [(s, folded_words(s.text), folded_words(s.key)) for s in statements]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (s, words, _) in enumerate(self.statements):
             rarest = sorted(set(words), key=lambda w: (-rarity[w], w))
@@ -136,7 +128,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[Statement] = PHRASES,
     def compute(texts: Sequence[str]) -> list:
         counts, of_phrases, of_notices = [], [], []
         for text in texts:
-            words = words_of(text)
+            words = folded_words(text)
             found = index.search(words)
             counts.append(len(words))
             of_phrases.append([(statements[i].label, at, x) for i, at, x in found

@@ -43,6 +43,10 @@ class ByteEncoder:
         self.ranked = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks,
                                         special_tokens={})
 
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for, special tokens left out."""
+        return [self.ranked.decode_single_token_bytes(i) for i in range(self.ranked.n_vocab)]
+
     def encode(self, text: str) -> bytes:
         return self.ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
