@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator, Sequence
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from vellum.llm.tokens import ByteEncoder
 
 SPACE = "▁"
 BYTE = 6
+NOTHING = (np.zeros(0, np.uint32),) * 4
+#: Rows whose tokens are counted or compared in one go.
+ROWS = 256
 
 
 class Aligner:
@@ -34,29 +37,27 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.first = ByteEncoder(json.loads(byte_level))
-        self.first_bytes = self.first.token_bytes()
+        self.first_lengths = np.array([len(b) for b in self.first.token_bytes()])
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         proto = sentencepiece_model_pb2.ModelProto.FromString(pieces)
         self.second_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
                              else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
+        self.second_lengths = np.array([len(b) for b in self.second_bytes])
 
-    def align(self, text: str) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Both id lists, and how many tokens of each the groups hold; all empty if they spell
-        other bytes than a space and the text."""
+    def align(self, text: str) -> tuple[np.ndarray, ...]:
+        """Both id lists, and how many tokens of each the groups hold; all empty if the pieces
+        spell other bytes than a space and the text."""
         if not text:
-            return [], [], [], []
-        a = np.frombuffer(self.first.encode(" " + text), "<u4").tolist()
-        b = self.second.encode(text)
-        spelled_a, spelled_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        whole = (" " + text).encode()
-        if b"".join(spelled_a) != whole or b"".join(spelled_b) != whole:
-            return [], [], [], []
-        at_a = dict(zip(accumulate(map(len, spelled_a)), range(1, len(a) + 1)))
-        at_b = dict(zip(accumulate(map(len, spelled_b)), range(1, len(b) + 1)))
-        common = sorted(at_a.keys() & at_b.keys())
-        cuts_a, cuts_b = [at_a[e] for e in common], [at_b[e] for e in common]
-        return (a, b, [y - x for x, y in zip([0, *cuts_a], cuts_a)],
-                [y - x for x, y in zip([0, *cuts_b], cuts_b)])
+            return NOTHING
+        pieces = self.second.encode(text)
+        if b"".join([self.second_bytes[i] for i in pieces]) != (" " + text).encode():
+            return NOTHING
+        a, b = np.frombuffer(self.first.encode(" " + text), "<u4"), np.array(pieces, np.uint32)
+        ends_a = np.cumsum(self.first_lengths[a]).tolist()
+        ends_b = np.cumsum(self.second_lengths[b]).tolist()
+        at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
+        common = [*filter(at_b.__contains__, ends_a)]  # ends ascend, so these are in order
+        return (a, b, *(np.diff([*map(at.__getitem__, common)], prepend=0) for at in (at_a, at_b)))
 
 
 _aligners: dict[tuple[str, bytes], Aligner] = {}
@@ -93,6 +94,12 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                     compute)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -111,7 +118,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     are never more such pairs than the two vocabularies have bytes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pairs, counts = np.unique(_links(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
@@ -141,24 +148,20 @@ def summarize_links(aligned: DataFrame, counts: DataFrame, id_column: str = "doc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, how_often, is_best = shared.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                links = np.searchsorted(pairs, _links(batch))
-
-                def per_row(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-                    sums, ends = np.append(0, np.cumsum(values)), np.cumsum(rows)
-                    return sums[ends] - sums[ends - rows]
-
-                n_a, n_b, n_groups = (
-                    np.array([len(x) for x in batch.column(c)], np.int64)
-                    for c in ("a_ids", "b_ids", "a_sizes"))
-                columns = [n_a, n_b, n_groups, n_groups, per_row(is_best[links].astype(np.int64), n_groups),
-                           per_row(how_often[links], n_groups)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(id_column), *map(pa.array, columns),
-                     pa.array(_digests(batch, n_a + n_b), pa.string())],
-                    names=[id_column, *numbers, "groups_sha256"])
+        for batch in _slices(batches):
+            links = np.searchsorted(pairs, _links(batch))
+            n_a, n_b, n_groups = (np.array([len(x) for x in batch.column(c)], np.int64)
+                                  for c in ("a_ids", "b_ids", "a_sizes"))
+
+            def per_row(values: np.ndarray) -> np.ndarray:
+                sums, ends = np.append(0, np.cumsum(values)), np.cumsum(n_groups)
+                return sums[ends] - sums[ends - n_groups]
+
+            columns = [n_a, n_b, n_groups, n_groups, per_row(is_best[links]), per_row(how_often[links])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_column), *map(pa.array, columns),
+                 pa.array(_digests(batch, n_a + n_b), pa.string())],
+                names=[id_column, *numbers, "groups_sha256"])
 
     kind = aligned.schema[id_column].dataType.simpleString()
     return aligned.select(id_column, "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(
