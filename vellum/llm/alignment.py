@@ -17,6 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from vellum.llm.tokens import ByteEncoder
 
 SPACE = "▁"
 BYTE = 6
-NOTHING = (np.zeros(0, np.uint32),) * 4
+NOTHING = (b"",) * 4
+#: Lists of ids and sizes travel as little-endian unsigned 32-bit integers.
+NUMBER = "<u4"
 #: Rows whose tokens are counted or compared in one go.
 ROWS = 256
 
@@ -44,7 +47,7 @@ class Aligner:
                              else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
         self.second_lengths = np.array([len(b) for b in self.second_bytes])
 
-    def align(self, text: str) -> tuple[np.ndarray, ...]:
+    def align(self, text: str) -> tuple[bytes, ...]:
         """Both id lists, and how many tokens of each the groups hold; all empty if the pieces
         spell other bytes than a space and the text."""
         if not text:
@@ -52,12 +55,13 @@ class Aligner:
         pieces = self.second.encode(text)
         if b"".join([self.second_bytes[i] for i in pieces]) != (" " + text).encode():
             return NOTHING
-        a, b = np.frombuffer(self.first.encode(" " + text), "<u4"), np.array(pieces, np.uint32)
-        ends_a = np.cumsum(self.first_lengths[a]).tolist()
+        a, b = self.first.encode(" " + text), np.array(pieces, NUMBER)
+        ends_a = np.cumsum(self.first_lengths[np.frombuffer(a, NUMBER)]).tolist()
         ends_b = np.cumsum(self.second_lengths[b]).tolist()
         at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
         common = [*filter(at_b.__contains__, ends_a)]  # ends ascend, so these are in order
-        return (a, b, *(np.diff([*map(at.__getitem__, common)], prepend=0) for at in (at_a, at_b)))
+        cuts = (np.array([*map(at.__getitem__, common)], NUMBER) for at in (at_a, at_b))
+        return (a, b.tobytes(), *(np.diff(c, prepend=np.uint32(0)).tobytes() for c in cuts))
 
 
 _aligners: dict[tuple[str, bytes], Aligner] = {}
@@ -77,6 +81,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     ``a_ids`` and ``b_ids`` are the ids of the byte-level and the SentencePiece
     encoding, without special tokens; special tokens' strings in a text are plain
     text. Group g holds the next ``a_sizes[g]`` and ``b_sizes[g]`` tokens of them.
+    All four are binary, little-endian unsigned 32-bit integers.
 
     SentencePiece puts a space in front of a text, so the other side gets one too.
     NULL and empty texts have no tokens, nor have texts that a vocabulary cannot
@@ -90,8 +95,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         align = _aligner(*shared.value).align
         return [*zip(*map(align, texts))]
 
-    return per_text(docs, "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>",
-                    compute)
+    return per_text(docs, "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary", compute)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +105,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(b"".join(batch.column(column).to_pylist()), NUMBER).astype(np.int64)
 
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
@@ -150,7 +154,7 @@ def summarize_links(aligned: DataFrame, counts: DataFrame, id_column: str = "doc
         pairs, how_often, is_best = shared.value
         for batch in _slices(batches):
             links = np.searchsorted(pairs, _links(batch))
-            n_a, n_b, n_groups = (np.array([len(x) for x in batch.column(c)], np.int64)
+            n_a, n_b, n_groups = (pc.binary_length(batch.column(c)).to_numpy().astype(np.int64) // 4
                                   for c in ("a_ids", "b_ids", "a_sizes"))
 
             def per_row(values: np.ndarray) -> np.ndarray:

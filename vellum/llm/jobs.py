@@ -132,7 +132,8 @@ def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = Non
     path = new_run_dir(spark, "aligned-tokens")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     alignment.align_tokens(docs, _tokenizer(tokenizers, "byte_bpe_50k.json"),
-                           _tokenizer(tokenizers, "piece_bpe_32k.model")).write.parquet(path)
+                           _tokenizer(tokenizers, "piece_bpe_32k.model")).write.option(
+                               "compression", "zstd").parquet(path)
     aligned = spark.read.parquet(path)
     return alignment.summarize_links(aligned, alignment.count_links(aligned))
 
