@@ -17,10 +17,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from vellum.llm.common import per_text
@@ -31,8 +31,6 @@ BYTE = 6
 NOTHING = (b"",) * 4
 #: Lists of ids and sizes travel as little-endian unsigned 32-bit integers.
 NUMBER = "<u4"
-#: Rows whose tokens are counted or compared in one go.
-ROWS = 256
 
 
 class Aligner:
@@ -46,6 +44,8 @@ class Aligner:
         self.second_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
                              else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
         self.second_lengths = np.array([len(b) for b in self.second_bytes])
+        if len(self.first_lengths) * len(self.second_bytes) >= 1 << 32:
+            raise ValueError("the two vocabularies have too many token pairs for 32 bits")
 
     def align(self, text: str) -> tuple[bytes, ...]:
         """Both id lists, and how many tokens of each the groups hold; all empty if the pieces
@@ -98,98 +98,106 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return per_text(docs, "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary", compute)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
+def summarize_alignment(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """As :func:`align_tokens`, but ``text`` gives way to what the groups look like in short.
 
+    ``n_a``, ``n_b``, ``n_groups`` are numbers of tokens and groups, ``groups_sha256`` the
+    digest of the groups as text, ``1,2|3;4|5,6`` (ids of both sides in order; empty without
+    tokens). ``links`` holds the pairs of tokens that end together, one per group, each as
+    the number ``a_id * pieces + b_id`` in 32 bits, ``pieces`` being the second vocabulary's size.
+    """
+    with open(byte_file, encoding="utf-8") as f, open(piece_file, "rb") as g:
+        shared = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
+
+    def compute(texts: Sequence[str]) -> list:
+        aligner = _aligner(*shared.value)
+        columns = [*zip(*map(aligner.align, texts))]
+        a, b, sizes_a, sizes_b = (np.frombuffer(b"".join(c), NUMBER).astype(np.int64) for c in columns)
+        n_a, n_b, n_groups = (np.array([len(x) // 4 for x in c]) for c in columns[:3])
+        pairs = a[np.cumsum(sizes_a) - 1] * len(aligner.second_bytes) + b[np.cumsum(sizes_b) - 1]
+        pairs, ends = pairs.astype(NUMBER), np.cumsum(n_groups)
+        links = [pairs[i:j].tobytes() for i, j in zip(ends - n_groups, ends)]
+        return [pa.array(n_a), pa.array(n_b), pa.array(n_groups),
+                _digests(a, b, sizes_a, sizes_b, n_a + n_b), links]
 
-def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column(column).to_pylist()), NUMBER).astype(np.int64)
+    return per_text(docs, "n_a long, n_b long, n_groups long, groups_sha256 string, links binary", compute)
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked tokens of all rows, one number per pair: the two that end each group together."""
-    a = _flat(batch, "a_ids")[np.cumsum(_flat(batch, "a_sizes")) - 1]
-    b = _flat(batch, "b_ids")[np.cumsum(_flat(batch, "b_sizes")) - 1]
-    return b << 32 | a
+@cache
+def _decimals(size: int, mark: str) -> np.ndarray:
+    """The numbers below ``size`` as text, each closed by ``mark``."""
+    return np.array([f"{i}{mark}" for i in range(size)], object)
+
+
+def _digests(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray,
+             tokens: np.ndarray) -> list[str]:
+    """SHA-256 of each row's groups as text; the rows' tokens are laid out in one go."""
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    laid = np.empty(len(a) + len(b), object)
+    for ids, sizes, ends, others, last in ((a, sizes_a, ends_a, ends_b - sizes_b, "|"),
+                                           (b, sizes_b, ends_b, ends_a, ";")):
+        size = 1 << int(ids.max(initial=1)).bit_length()
+        text = _decimals(size, ",")[ids]
+        text[ends - 1] = _decimals(size, last)[ids[ends - 1]]
+        laid[np.arange(len(ids)) + np.repeat(others, sizes)] = text
+    stops = np.cumsum(tokens)
+    return [sha256("".join(laid[i:j])[:-1].encode()).hexdigest() if j > i else ""
+            for i, j in zip(stops - tokens, stops)]
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each pair of tokens is linked: ``a_id, b_id, count``.
+def count_links(summary: DataFrame) -> DataFrame:
+    """How often each pair of tokens is linked in the whole corpus: ``link, count``.
 
     Linked tokens end at the same byte, so one spells the end of the other. There
     are never more such pairs than the two vocabularies have bytes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            pairs, counts = np.unique(_links(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
-                 pa.array((pairs >> 32).astype(np.int32)), pa.array(counts.astype(np.int64))],
-                names=["a_id", "b_id", "count"])
+        for batch in batches:
+            links, counts = np.unique(_packed(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int64)), pa.array(counts)],
+                                             names=["link", "count"])
+
+    return summary.select("links").mapInArrow(run, "link long, count long").groupBy("link").agg(
+        F.sum("count").alias("count"))
 
-    parts = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(
-        run, "a_id int, b_id int, count long")
-    return parts.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
 
+def _packed(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("links").to_pylist()), NUMBER)
 
-def summarize_links(aligned: DataFrame, counts: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Per row of ``aligned``: its token, group and link numbers, and how usual its links are.
 
-    ``n_best`` counts links that are their ``b_id``'s most frequent one (ties
-    included), ``count_sum`` adds up the counts of all links. ``groups_sha256`` is
-    the digest of the groups as text, ``1,2|3;4|5,6``: ids of both sides in order,
-    empty without tokens.
+def rate_links(summary: DataFrame, counts: DataFrame, pieces: int) -> DataFrame:
+    """Replace ``links`` by ``n_links``, ``n_best`` and ``count_sum``: how usual they are.
+
+    ``n_best`` counts the links that are the most frequent one of their second
+    token (ties included); ``count_sum`` adds up the counts of all links.
+    ``pieces`` is the size of the second vocabulary.
     """
-    table = counts.toPandas()  # bounded by the vocabularies, see count_links
-    table["pair"] = table["b_id"].to_numpy(np.int64) << 32 | table["a_id"].to_numpy(np.int64)
-    table = table.sort_values("pair")
-    most = table.groupby("b_id")["count"].transform("max")
-    shared = aligned.sparkSession.sparkContext.broadcast(
-        (table["pair"].to_numpy(), table["count"].to_numpy(), (table["count"] == most).to_numpy()))
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    table = counts.toPandas().sort_values("link")  # bounded by the vocabularies, see count_links
+    most = table.groupby(table["link"] % pieces)["count"].transform("max")
+    shared = summary.sparkSession.sparkContext.broadcast(
+        (table["link"].to_numpy(np.uint32), table["count"].to_numpy(), (table["count"] == most).to_numpy()))
+    kept = summary.drop("links")
+    names = [*kept.columns, "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, how_often, is_best = shared.value
-        for batch in _slices(batches):
-            links = np.searchsorted(pairs, _links(batch))
-            n_a, n_b, n_groups = (pc.binary_length(batch.column(c)).to_numpy().astype(np.int64) // 4
-                                  for c in ("a_ids", "b_ids", "a_sizes"))
+        links, how_often, is_best = shared.value
+        for batch in batches:
+            at = np.searchsorted(links, _packed(batch))
+            n = np.array([len(x) // 4 for x in batch.column("links").to_pylist()], np.int64)
 
-            def per_row(values: np.ndarray) -> np.ndarray:
-                sums, ends = np.append(0, np.cumsum(values)), np.cumsum(n_groups)
-                return sums[ends] - sums[ends - n_groups]
+            def per_row(values: np.ndarray) -> pa.Array:
+                sums, ends = np.append(0, np.cumsum(values)), np.cumsum(n)
+                return pa.array(sums[ends] - sums[ends - n])
 
-            columns = [n_a, n_b, n_groups, n_groups, per_row(is_best[links]), per_row(how_often[links])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column), *map(pa.array, columns),
-                 pa.array(_digests(batch, n_a + n_b), pa.string())],
-                names=[id_column, *numbers, "groups_sha256"])
-
-    kind = aligned.schema[id_column].dataType.simpleString()
-    return aligned.select(id_column, "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(
-        run, f"`{id_column}` {kind}, " + "".join(f"{n} long, " for n in numbers) + "groups_sha256 string")
+                [batch.column(c) for c in names[:-3]]
+                + [pa.array(n), per_row(is_best[at]), per_row(how_often[at])], names=names)
 
+    schema = StructType(kept.schema.fields)
+    for name in names[-3:]:
+        schema = schema.add(name, "long")
+    return summary.mapInArrow(run, schema)
 
-@cache
-def _decimals(size: int, mark: str) -> np.ndarray:
-    """The numbers below ``size`` as text, each closed by ``mark``."""
-    return np.array([f"{i}{mark}" for i in range(size)], object)
 
-
-def _digests(batch: pa.RecordBatch, tokens: np.ndarray) -> list[str]:
-    """SHA-256 of each row's groups as text; the rows' tokens are laid out in one go."""
-    sizes_a, sizes_b = _flat(batch, "a_sizes"), _flat(batch, "b_sizes")
-    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
-    laid = np.empty(int(tokens.sum()), object)
-    for ids, sizes, ends, others, last in (
-            (_flat(batch, "a_ids"), sizes_a, ends_a, ends_b - sizes_b, "|"),
-            (_flat(batch, "b_ids"), sizes_b, ends_b, ends_a, ";")):
-        size = 1 << int(ids.max(initial=1)).bit_length()
-        text = _decimals(size, ",")[ids]
-        text[ends - 1] = _decimals(size, last)[ids[ends - 1]]
-        laid[np.arange(len(ids)) + np.repeat(others, sizes)] = text
-    stops = np.cumsum(tokens)
-    return [sha256("".join(laid[a:b])[:-1].encode()).hexdigest() if b > a else ""
-            for a, b in zip(stops - tokens, stops)]
+def piece_count(piece_file: str) -> int:
+    return sentencepiece.SentencePieceProcessor(model_file=piece_file).get_piece_size()

@@ -129,13 +129,13 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """How two vocabularies' tokens line up in each document, and how usual its token pairs are."""
-    path = new_run_dir(spark, "aligned-tokens")
+    path, pieces_file = new_run_dir(spark, "aligned-tokens"), _tokenizer(tokenizers, "piece_bpe_32k.model")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    alignment.align_tokens(docs, _tokenizer(tokenizers, "byte_bpe_50k.json"),
-                           _tokenizer(tokenizers, "piece_bpe_32k.model")).write.option(
-                               "compression", "zstd").parquet(path)
-    aligned = spark.read.parquet(path)
-    return alignment.summarize_links(aligned, alignment.count_links(aligned))
+    alignment.summarize_alignment(docs, _tokenizer(tokenizers, "byte_bpe_50k.json"), pieces_file).write.option(
+        "compression", "zstd").parquet(path)
+    summary = spark.read.parquet(path)
+    rated = alignment.rate_links(summary, alignment.count_links(summary), alignment.piece_count(pieces_file))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
