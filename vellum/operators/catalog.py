@@ -145,6 +145,24 @@ def table_footprint(stats: DataFrame) -> DataFrame:
                     gb.alias("total_size_gb"))
 
 
+def stored_footprint(files: DataFrame, tables: DataFrame) -> DataFrame:
+    """Files, rows and bytes of each table in ``tables``, largest first, measured on its files.
+
+    ``files`` has one row per file: ``table_name``, ``size``, ``rows`` and
+    ``readable``. An unreadable file counts with its bytes and adds no rows.
+    """
+    sums = files.groupBy("table_name").agg(
+        F.count("*").alias("files"), F.count_if(~F.col("readable")).alias("unreadable_files"),
+        F.sum("rows").alias("total_rows"), F.sum("size").alias("total_bytes"))
+    # 2^30 bytes make a GB; whole numbers round half up exactly once.
+    gb = F.expr("cast((cast(total_bytes as decimal(38,0)) * 10000 + 536870912) div 1073741824 "
+                "as decimal(18,0)) / 10000").cast("decimal(18,4)")
+    return (tables.join(sums, "table_name", "left").fillna(0)
+            .select("table_name", "files", "unreadable_files", "total_rows", "total_bytes",
+                    gb.alias("total_size_gb"))
+            .orderBy(F.desc("total_bytes"), "table_name"))
+
+
 def quote_name(c):
     """Bracket-quote an identifier, doubling any ']' inside it."""
     return F.concat(F.lit("["), F.replace(c, F.lit("]"), F.lit("]]")), F.lit("]"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators import catalog as ops
+from vellum.sources.listing import below, has_footer, list_files, parquet_rows
 from vellum.sources.tables import (CATALOG_PREFIX, INSTALLATION_TABLES, declared_schema, read_table,
                                    stored_table, table_names, table_path)
 
@@ -56,6 +57,30 @@ def bulk_uid_locate(spark: SparkSession, root: str) -> DataFrame:
     return ops.locate_keys(ids, installation_catalog_tables(spark, root))
 
 
+def installation_table_sizes(spark: SparkSession, root: str,
+                             tables: list[str] | None = None) -> DataFrame:
+    """Rows and bytes that each table really takes on disk, largest first.
+
+    ``root`` is a folder of Parquet tables. File sizes come from the listing and
+    row counts from the files' footers, all tables in one pass; values are never
+    read. A table without files is reported with zeros, a broken file is counted
+    as unreadable.
+    """
+    names = tables or INSTALLATION_TABLES
+    wanted = spark.createDataFrame([(n,) for n in names], "table_name string")
+    paths = [table_path(root, n) for n in names if n in set(table_names(spark, root))]
+    if not paths:
+        none = "table_name string, size bigint, rows bigint, readable boolean"
+        return ops.stored_footprint(spark.createDataFrame([], none), wanted)
+    name = F.regexp_extract(below(spark, F.col("file"), root), r"^([^/]*)\.parquet(/|$)", 1)
+    files = (list_files(spark, *paths).join(parquet_rows(spark, *paths), "file", "left")
+             .select("file", name.alias("table_name"), "size", F.coalesce("rows", F.lit(0)).alias("rows")))
+    # A file without rows is empty or broken; there are few of them.
+    broken = [f for (f,) in files.filter("rows = 0").select("file").collect() if not has_footer(spark, f)]
+    readable = ~F.col("file").isin(broken) if broken else F.lit(True)
+    return ops.stored_footprint(files.withColumn("readable", readable), wanted)
+
+
 VALIDATION_SCHEMA = ("table_name string, rows bigint, repeated_rows bigint, null_first bigint, "
                      "schema_ok boolean")
 

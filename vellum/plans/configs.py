@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import configs as ops
 from vellum.session import new_run_dir
+from vellum.sources.files import read_host_tree, write_host_tree
 from vellum.sources.snapshot import write_report
 from vellum.sources.tables import read_table
 from vellum.sources.versioned import VersionedTable
@@ -182,6 +183,31 @@ def dal_timeout_patch_run(spark: SparkSession, root: str, run_ts: dt.datetime =
                      "dal_timeout_patch_log", run_ts, "timeouts")
 
 
+def host_tree_patch_run(spark: SparkSession, trees: str, run_ts: dt.datetime = RUN_TS,
+                        out_dir: str | None = None) -> DataFrame:
+    """Run the timeout rule on collected host files; write what must go back to the hosts.
+
+    ``trees`` holds a folder per host (see ``vellum.sources.files``) and is only
+    read. Below ``out_dir`` the run writes its log and reports like
+    :func:`dal_timeout_patch_run`, and ``trees``: each config that changed, and
+    the original of each config without a backup as ``<Path>.bak``. Once these are
+    copied over the hosts' files, another run has nothing to write.
+    Returns the files written, read back: ``host, Path, content``.
+    """
+    files = read_host_tree(spark, trees)
+    out_dir = out_dir or new_run_dir(spark, "host_tree_patch_run")
+    log = apply_run(spark, ops.timeout_patch_log(files, run_ts), out_dir, "dal_timeout_patch_log",
+                    run_ts, "timeouts")
+    old = ops.config_files(files, log.select("host", "Path")).select("host", "Path", "content")
+    changed = F.when(~F.col("new_content").eqNullSafe(F.col("content")), F.struct(
+        F.col("Path").alias("path"), F.col("new_content").alias("content")))
+    saved = F.when(F.col("BackupCreated"), F.struct(
+        F.concat("Path", F.lit(".bak")).alias("path"), "content"))
+    back = log.join(old, ["host", "Path"]).select("host", F.inline(F.array_compact(F.array(changed, saved))))
+    write_host_tree(back, f"{out_dir}/trees")
+    return read_host_tree(spark, f"{out_dir}/trees").select("host", F.col("path").alias("Path"), "content")
+
+
 def provider_checkversion_run(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
                               provider: str = PROVIDER, value: str = DESIRED_CHECK_VERSION,
                               out_dir: str | None = None, store: str | None = None) -> DataFrame:

@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vellum.operators import health as ops
 from vellum.session import new_run_dir
+from vellum.sources.error_log import read_error_logs
 from vellum.sources.tables import read_table
 
 
-def _server_log(spark: SparkSession, root: str) -> DataFrame | Exception:
+def log_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The listening lines of the server log joined into one text.
+
+    The log is read at once, because a damaged file shows only then. When it
+    cannot be read, the one row says so and why.
+    """
     try:
-        return read_table(spark, root, "server_log")
-    except Exception as e:  # a missing or unreadable log is reported, not fatal
-        return e
+        digest = ops.log_digest(read_table(spark, root, "server_log")).first()
+    except Exception as e:  # a missing or damaged log is reported, not fatal
+        return ops.unreadable_digest(spark, e)
+    return spark.createDataFrame([digest], "Info string")
 
 
-def log_digest(spark: SparkSession, root: str) -> DataFrame:
-    """The listening lines of the server log joined into one text.
+def load_error_logs(spark: SparkSession, logs: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of raw error log files into a log table; returns it as written.
 
-    When the log cannot be read, the one row says so and why.
+    Below ``out_dir`` the table is ``server_log.parquet``, so that folder can be
+    given to the jobs that read the server log. ``rejected`` beside it lists the
+    files that could not be decoded, with the reason.
     """
-    log = _server_log(spark, root)
-    if isinstance(log, Exception):
-        return ops.unreadable_digest(spark, log)
-    return ops.log_digest(log)
+    out_dir = out_dir or new_run_dir(spark, "error_logs")
+    entries, problems = read_error_logs(spark, logs, f"{out_dir}/lines")
+    problems.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    entries.write.mode("errorifexists").parquet(f"{out_dir}/server_log.parquet")
+    return read_table(spark, out_dir, "server_log")
 
 
 def database_login_failures(spark: SparkSession, root: str) -> DataFrame:

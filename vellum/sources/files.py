@@ -1,45 +1,141 @@
-"""Host file trees as a file listing.
+r"""Trees of host files: reading what was collected from hosts, writing what goes back.
 
-Configuration files collected from application hosts are kept as one folder
-per host whose sub-folders mirror the host's drives::
+Files of application hosts are kept as one folder per host whose sub-folders
+mirror the host's drives::
 
     <root>/<host>/C/Program Files/Paperloom/Web/Paperloom.DAL.dll.config
 
-:func:`read_host_tree` reads such a tree with Spark's ``binaryFile`` source
-(recursive, distributed over files) and returns rows shaped like the
-``host_files`` table: host, Windows path, size, modification time and bytes.
-``binaryFile`` does not list empty files, so an empty configuration shows up
-only in a listing table, not in a tree read this way.
+Characters that a file name or a reader of files cannot take are escaped as in
+``%2F``, so any host and Windows path can be told back exactly. ``%00`` stands
+for an empty part of a path, and at the end of the first part for "no drive".
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+import re
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+from vellum.sources.listing import below, one_spelling
+
+#: A leading dot or underscore would hide a file from Spark.
+ESCAPED = re.compile(r'[\\/%:*?"<>|\x00-\x1f\x7f]|^[._]')
+
+
+def _escape(name: str) -> str:
+    return ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", name) or "%00"
+
+
+def tree_path(host: str, path: str) -> str:
+    """Where a host's file lies below the root of a tree."""
+    drive, *rest = path.split("\\")
+    first = drive[:-1] if re.fullmatch("[^:]+:", drive) else None
+    first = _escape(first) if first else _escape(drive).removesuffix("%00") + "%00"
+    return "/".join([_escape(host), first, *map(_escape, rest)])
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent escapes; a text with other percent signs stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def read_host_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """(host, path, size, modified, content) for every file below ``root``."""
+    """``host, path, size, modified, content`` of every file below ``root``.
+
+    Contents are read in tasks and only if used. Spark's ``binaryFile`` lists
+    empty files but gives no rows for them; they are added from the listing,
+    without a time of modification.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(root)
-    # The part of the file URI after the root: "<host>/<drive>/<rest...>".
-    rel = F.regexp_replace(F.col("path"), _up_to(root), "")
-    parts = F.split(rel, "/", 3)
-    host = F.get(parts, 0)
-    drive = F.get(parts, 1)
-    rest = F.coalesce(F.get(parts, 2), F.lit(""))
-    win = F.concat(drive, F.lit(":\\"), F.regexp_replace(rest, "/", r"\\"))
-    return raw.select(host.alias("host"), win.alias("path"), F.col("length").alias("size"),
-                      F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-                      F.col("content"))
-
-
-def _up_to(root: str) -> str:
-    """Regex for the root in a file URI, which may spell scheme and host differently."""
-    path = urlsplit(root).path.rstrip("/")
-    before = r"^([^/:]+:)?(//[^/]*)?" if path.startswith("/") else "^.*?/"
-    return before + "\\Q" + path + "\\E/"
+    file = one_spelling(F.col("_metadata.file_path")).alias("file")
+    every = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string").select(
+        one_spelling(F.col("file")).alias("file"))
+    empty = every.join(raw.select(file), "file", "left_anti").select(
+        "file", F.lit(0).cast("long").alias("length"), F.lit(None).cast("timestamp").alias(
+            "modificationTime"), F.lit(b"").alias("content"))
+    rows = raw.select(file, "length", "modificationTime", "content").unionByName(empty)
+
+    parts = F.split(_unescape(below(spark, F.col("file"), root)), "/", 3)
+    nothing = F.lit("\0")
+    first = _unescape(F.get(parts, 1))
+    drive = F.when(F.endswith(first, nothing), F.replace(first, nothing, F.lit(""))).otherwise(
+        F.concat(first, F.lit(":")))
+    rest = F.replace(_unescape(F.replace(F.get(parts, 2), F.lit("/"), F.lit("\\"))), nothing, F.lit(""))
+    host = F.replace(_unescape(F.get(parts, 0)), nothing, F.lit(""))
+    return rows.select(host.alias("host"), F.concat_ws("\\", drive, rest).alias("path"),
+                       F.col("length").alias("size"),
+                       F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "content")
+
+
+def write_host_tree(files: DataFrame, root: str) -> None:
+    """Write ``host, path, content`` rows as the files of a new tree at ``root``.
+
+    Tasks write the files, in any number. The tree appears at ``root`` when all
+    are there, by one rename, or not at all. Rows that name the same file must be
+    equal. ``root`` must not exist; no rows give an empty folder.
+    """
+    files.sparkSession.dataSource.register(HostTree)
+    (files.select("host", "path", "content").write.format("host_tree").mode("append")
+     .option("root", root).option("draft", f"{root.rstrip('/')}.draft-{uuid.uuid4().hex}").save())
+
+
+class HostTree(DataSource):
+    """Spark's view of a tree as a place to write to."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "host_tree"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        return HostTreeWriter(self.options["root"], self.options["draft"])
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    files: int
+
+
+class HostTreeWriter(DataSourceWriter):
+    """Writes files into a draft beside the tree's place and moves it there at the end."""
+
+    def __init__(self, root: str, draft: str):
+        self.root, self.draft = root, draft
+
+    def _open(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+    def write(self, rows: Iterator) -> Written:
+        # Of several attempts at a task, each writes whole files elsewhere and moves them in.
+        fs, draft = self._open(self.draft)
+        own, n = f"{draft}/attempts/{uuid.uuid4().hex}", 0
+        fs.create_dir(own)
+        for n, row in enumerate(rows, 1):
+            target = f"{draft}/tree/{tree_path(row.host, row.path)}"
+            with fs.open_output_stream(f"{own}/file") as out:
+                out.write(bytes(row.content or b""))
+            fs.create_dir(target.rpartition("/")[0])
+            fs.move(f"{own}/file", target)
+        return Written(n)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        fs, draft = self._open(self.draft)
+        _, root = self._open(self.root)
+        fs.create_dir(f"{draft}/tree")
+        if fs.get_file_info(root).type != arrow_fs.FileType.NotFound:
+            raise FileExistsError(self.root)
+        fs.move(f"{draft}/tree", root)
+        fs.delete_dir(draft)
+
+    def abort(self, messages: list[Written | None]) -> None:
+        fs, draft = self._open(self.draft)
+        if fs.get_file_info(draft).type != arrow_fs.FileType.NotFound:
+            fs.delete_dir(draft)  # made by this very run

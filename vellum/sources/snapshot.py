@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_SNAPSHOT_COMPLETE"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -32,7 +33,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     The text goes to a file of another name, which is then renamed. An existing
     file is never replaced: the rename fails, so of two writers one wins.
     """
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     draft = p.suffix(f".{uuid.uuid4().hex}.tmp")
     out = fs.create(draft, False)
     try:
@@ -51,14 +52,14 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file is there and holds anything (an empty marker marks nothing)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p)) and (fs.getFileStatus(p).isDirectory()
                                    or fs.getFileStatus(p).getLen() > 0)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read a small text file (a marker) through the Hadoop file system of ``path``."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -105,7 +106,7 @@ def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 def latest_snapshot(spark: SparkSession, base: str) -> str | None:
     """The newest complete snapshot below ``base`` (incomplete ones are ignored)."""
-    fs, p = _fs(spark, base)
+    fs, p = file_system(spark, base)
     if not fs.exists(p):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p)

@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vellum.sources.snapshot import _fs, exists, read_text_file, write_text_file
+from vellum.sources.snapshot import file_system, exists, read_text_file, write_text_file
 
 COMMIT = "COMMITTED.json"
 
@@ -37,7 +37,7 @@ class VersionedTable:
 
     def newest(self, before: int | None = None) -> int | None:
         """The newest committed version below ``before``: only markers from there down are read."""
-        fs, p = _fs(self.spark, self.path)
+        fs, p = file_system(self.spark, self.path)
         if not fs.exists(p):
             return None
         names = [st.getPath().getName() for st in fs.listStatus(p)]
