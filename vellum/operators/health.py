@@ -8,7 +8,7 @@ Each settings document is parsed once; broken ones are left out of the sections.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.keys import hour_start
@@ -108,6 +108,52 @@ def database_login_failures(log: DataFrame) -> DataFrame:
         F.max("last").alias("last_failure"), F.max(in_hour).alias("worst_hour_failures"))
 
 
+BACKUP_LINE = "log was backed up. database: "
+
+
+def database_backup_gaps(log: DataFrame) -> DataFrame:
+    """Per database: its log backups, and the longest time it ever went without one.
+
+    The last backup is followed by the end of the whole log. Gaps are found
+    within days first and then between days, so the backups of one database are
+    never sorted in one piece.
+    """
+    rest = F.substring("text", len(BACKUP_LINE) + 1, 2**31 - 1)
+    backups = (log.filter(F.lower("text").startswith(BACKUP_LINE) & rest.contains(","))
+               .select(F.lower(F.trim(F.substring_index(rest, ",", 1))).alias("database_name"),
+                       F.col("log_date").alias("at")).distinct()
+               .withColumn("day", F.col("at").cast("date")))
+    in_day = Window.partitionBy("database_name", "day").orderBy("at")
+    days = (backups.withColumn("next", F.lead("at").over(in_day))
+            .groupBy("database_name", "day").agg(
+                F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
+                _longest(F.col("at"), F.col("next")).alias("inside")))
+    following = F.lead("first").over(Window.partitionBy("database_name").orderBy("day"))
+    days = days.withColumn("next", F.coalesce(following, log.agg(F.max("log_date")).scalar()))
+    gaps = days.groupBy("database_name").agg(
+        F.sum("n").alias("backups"), F.min("first").alias("first_backup"),
+        F.max("last").alias("last_backup"), F.max("inside").alias("inside"),
+        _longest(F.col("last"), F.col("next")).alias("between"))
+    longest = F.greatest("inside", "between")
+    return gaps.select("database_name", "backups", "first_backup", "last_backup",
+                       F.floor(longest["micros"] / 1_000_000).cast("long").alias("longest_gap_seconds"),
+                       F.timestamp_add("MICROSECOND", -longest["before"], F.lit(_EPOCH).cast(
+                           "timestamp_ntz")).alias("gap_start"))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _longest(start: Column, end: Column) -> Column:
+    """The longest gap of a group as (micros, before); of equal ones the earliest.
+
+    ``before`` is the start as microseconds before 1970, so that earlier is greater.
+    """
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    before = F.timestamp_diff("MICROSECOND", start, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.max(F.when(end.isNotNull(), F.struct(micros.alias("micros"), before.alias("before"))))
+
+
 # --------------------------------------------------------------------------- sections
 
 def version_section(versions: DataFrame, digest: DataFrame) -> DataFrame:

@@ -365,3 +365,36 @@ def group_member_counts(accounts: DataFrame, groups: DataFrame,
             .select("gid", "name", "active",
                     F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
                     F.coalesce("active_members", F.lit(0)).cast("bigint").alias("active_members")))
+
+
+CHANGE_COUNTS = {0: "created", 1: "changed", 2: "deleted"}  # by event type
+
+
+def user_changes_by_non_admins(accounts: DataFrame, audit: DataFrame, aliases: DataFrame,
+                               classes: DataFrame) -> DataFrame:
+    """Who creates, changes or deletes other people's accounts without being an active administrator.
+
+    One row per actor: ``actor_key, actor_status, created, changed, deleted, last_change``.
+    Changes to the actor's own accounts, under any of their ``aliases``, do not
+    count. ``classes`` are :func:`classify_accounts` rows. Changes are folded per
+    actor and object before they meet the directory, so one busy actor is few rows.
+    """
+    changes = (audit.filter((F.col("object_type") == 2) & F.col("event_type").isin(*CHANGE_COUNTS))
+               .select("audit_id", "event_type", match_key("user_initiated").alias("actor_key"),
+                       match_key("object_name").alias("object_key"), "event_logged_date")
+               .dropDuplicates(["audit_id"]))
+    folded = changes.groupBy("actor_key", "object_key").agg(
+        *[F.count_if(F.col("event_type") == kind).alias(name) for kind, name in CHANGE_COUNTS.items()],
+        F.max("event_logged_date").alias("last_change"))
+    logins = accounts.select("uid", match_key("shortname").alias("actor_key"))
+    own = logins.join(aliases, "uid").select("actor_key", match_key("MatchName").alias("object_key")).distinct()
+    active = F.col("UserStatus") == "Active"
+    actors = logins.join(classes, "uid").groupBy("actor_key").agg(
+        F.max(active).alias("active"), F.max(active & (F.col("IsAdministrator") == 1)).alias("admin"))
+    totals = folded.join(own, ["actor_key", "object_key"], "left_anti").groupBy("actor_key").agg(
+        *[F.sum(name).alias(name) for name in CHANGE_COUNTS.values()],
+        F.max("last_change").alias("last_change"))
+    status = (F.when(F.col("active").isNull(), "Missing").when(F.col("active"), "NotAdministrator")
+              .otherwise("Inactive"))
+    return (totals.join(actors, "actor_key", "left").filter(~F.coalesce("admin", F.lit(False)))
+            .select("actor_key", status.alias("actor_status"), *CHANGE_COUNTS.values(), "last_change"))

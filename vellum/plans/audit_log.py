@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.functions.keys import ntz_literal
 from vellum.functions.xml import xml_problem_col
 from vellum.session import new_run_dir
+from vellum.sources.snapshot import write_snapshot
 from vellum.sources.tables import TABLE_DDL, read_table
 from vellum.sources.versioned import VersionedTable
 
@@ -112,3 +115,59 @@ def merge_new_keys(table: VersionedTable, batch: DataFrame, key: str = "audit_id
 def audit_log_upsert(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFrame:
     """Merge an audit batch into the stored audit table at ``target_dir``."""
     return merge_new_keys(VersionedTable(spark, target_dir), batch.select(*AUDIT_COLUMNS))
+
+
+KEEP_SINCE = dt.datetime(2025, 3, 1)
+
+
+def archive_old_events(spark: SparkSession, audit: DataFrame, keep_since: dt.datetime, archive: str,
+                       out_base: str) -> DataFrame:
+    """Move events before ``keep_since`` to the archive; report what went where, per month.
+
+    ``archive`` is a folder that outlives the run; it holds each audit_id once, in
+    a folder per month. It is read back and compared with the table's old rows.
+    Only then are the rows that stay published, as a new snapshot below
+    ``out_base``: all others as they are, those without a date among them. A run
+    that stopped anywhere can be repeated: rows in the archive are not added again.
+    """
+    month = F.trunc(F.col("event_logged_date").cast("date"), "month").alias("event_month")
+    leaves = F.coalesce(F.col("event_logged_date") < ntz_literal(keep_since), F.lit(False))
+    old = audit.filter(leaves)
+    table = VersionedTable(spark, archive)
+    version, meta, stored = table.latest()
+    new = old.dropDuplicates(["audit_id"])
+    if stored is not None:
+        new = new.join(stored.select("audit_id"), "audit_id", "left_anti")
+    # By range, so that each task writes few months and a busy month has many tasks.
+    new = new.select(*AUDIT_COLUMNS, month).repartitionByRange("event_month", "audit_id")
+    table.commit_append(0 if version is None else version + 1, meta or {"parts": []}, new,
+                        {"partition_by": "event_month"})
+
+    def identity_of(rows: DataFrame) -> DataFrame:
+        return rows.select("audit_id", F.xxhash64(*AUDIT_COLUMNS).alias("content"))
+
+    missing = identity_of(old).join(identity_of(table.latest()[2]), ["audit_id", "content"], "left_anti")
+    if not missing.isEmpty():
+        raise RuntimeError("the archive does not hold all rows that should leave the table")
+    write_snapshot(spark, {"settings_audit": audit.filter(~leaves)}, out_base)
+
+    moved = (old.groupBy(month, "audit_id").agg(F.count("*").alias("n")).groupBy("event_month")
+             .agg(F.count("*").alias("archived"), (F.sum("n") - F.count("*")).alias("copies_dropped")))
+    kept = audit.filter(~leaves).groupBy(month).agg(F.count("*").alias("rows_kept"))
+    counts = ["archived", "copies_dropped", "rows_kept"]
+    both = moved.withColumn("rows_kept", F.lit(0)).unionByName(
+        kept.withColumns({c: F.lit(0) for c in counts[:2]}))
+    return both.groupBy("event_month").agg(*[F.sum(c).alias(c) for c in counts]).select(
+        "event_month", (F.col("archived") + F.col("copies_dropped") + F.col("rows_kept")).alias("rows_before"),
+        *counts)
+
+
+def audit_archive_run(spark: SparkSession, root: str, keep_since: dt.datetime = KEEP_SINCE,
+                      archive: str | None = None, out_base: str | None = None) -> DataFrame:
+    """Archive the audit log's old events before the table is emptied of them.
+
+    Name the installation's ``archive`` to go on with it; by default a run starts its own.
+    """
+    return archive_old_events(spark, read_table(spark, root, "settings_audit"), keep_since,
+                              archive or new_run_dir(spark, "audit_archive"),
+                              out_base or new_run_dir(spark, "audit_kept"))

@@ -121,6 +121,65 @@ def config_rollback_run(spark: SparkSession, root: str, out_dir: str | None = No
     return written
 
 
+def stored_originals(spark: SparkSession, store: str) -> DataFrame:
+    """``host, Path, content`` of every config with an original in ``store``, to put it back."""
+    originals = VersionedTable(spark, f"{store}/originals").latest()[2]
+    contents = VersionedTable(spark, f"{store}/contents").latest()[2]
+    return originals.join(contents, "content_sha256").select("host", "Path", "content")
+
+
+def keep_originals(spark: SparkSession, files: DataFrame, store: str, staging: str) -> DataFrame:
+    """Add the original of every config that has none in ``store`` yet; returns all references.
+
+    The original is the config's backup or, without one, its present bytes. Equal
+    bytes are stored once, under their SHA-256, however many hosts have them.
+    Contents are committed first and compared with what each config must get back;
+    only then do the references to them (``host, Path, content_sha256``) appear.
+    ``staging`` is a new folder for the originals of this run.
+    """
+    contents, originals = (VersionedTable(spark, f"{store}/{t}") for t in ("contents", "originals"))
+    found = ops.restore_backups(files, ops.discover_configs(files)).select(
+        "host", "Path", F.col("new_content").alias("content"))
+    _, _, known = originals.latest()
+    if known is not None:
+        found = found.join(known, ["host", "Path"], "left_anti")
+    found.withColumn("content_sha256", F.sha2("content", 256)).write.parquet(staging)
+    found = spark.read.parquet(staging)
+
+    def add(table: VersionedTable, rows: DataFrame) -> None:
+        version, meta, _ = table.latest()
+        if version is None:
+            table.commit(0, rows)
+        elif not rows.isEmpty():
+            table.commit_append(version + 1, meta, rows)
+
+    new = found.groupBy("content_sha256").agg(F.first("content").alias("content"))
+    _, _, held = contents.latest()
+    if held is not None:
+        new = new.join(held, "content_sha256", "left_anti")
+    add(contents, new.withColumn("size", F.octet_length("content").cast("long")))
+    stored = contents.latest()[2].select("content_sha256", F.col("content").alias("stored"))
+    wrong = found.join(stored, "content_sha256", "left").filter(~F.col("content").eqNullSafe(F.col("stored")))
+    if not wrong.isEmpty():
+        raise RuntimeError("the store gives other bytes back than were put in")
+    add(originals, found.select("host", "Path", "content_sha256"))
+    return originals.latest()[2]
+
+
+def config_backup_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keep every config's original in one store; how many configs and hosts share each.
+
+    Name the installation's ``store`` to keep originals across runs: a config that
+    has one keeps it, also once it has changed. By default a run starts its own.
+    """
+    store = store or new_run_dir(spark, "config_store")
+    kept = keep_originals(spark, _files(spark, root), store, new_run_dir(spark, "config_originals"))
+    sizes = VersionedTable(spark, f"{store}/contents").latest()[2].select("content_sha256", "size")
+    return (kept.groupBy("content_sha256").agg(F.count("*").alias("configs"),
+                                               F.countDistinct("host").alias("hosts"))
+            .join(sizes, "content_sha256").select("content_sha256", "size", "configs", "hosts"))
+
+
 def config_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per config and desired attribute: value found and whether it complies."""
     return ops.config_drift_report(ops.locate_settings_tag(_decoded(spark, root)))

@@ -42,6 +42,11 @@ def database_login_failures(spark: SparkSession, root: str) -> DataFrame:
     return ops.database_login_failures(read_table(spark, root, "server_log"))
 
 
+def database_backup_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When each database's log was last backed up, and how long it ever went without."""
+    return ops.database_backup_gaps(read_table(spark, root, "server_log"))
+
+
 def listening_endpoints(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listening endpoints with first and last time seen."""
     return ops.listening_endpoints(read_table(spark, root, "server_log"))

@@ -134,3 +134,11 @@ def alias_collision_components(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     aliases = ops.user_aliases(t.accounts, ops.rename_history(t.accounts, t.settings_audit))
     return linkage.alias_collision_components(aliases)
+
+
+def user_changes_by_non_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Changes to other people's accounts by anyone who is no active administrator."""
+    t = load_tables(spark, root)
+    aliases = ops.user_aliases(t.accounts, ops.rename_history(t.accounts, t.settings_audit))
+    classes = ops.classify_accounts(t.accounts, _roles_by_uid(t, known_accounts_only=False))
+    return ops.user_changes_by_non_admins(t.accounts, t.settings_audit, aliases, classes)

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vellum.sources.snapshot import file_system, exists, read_text_file, write_text_file
 
@@ -52,6 +54,10 @@ class VersionedTable:
         parts = meta.get("parts")
         if not parts:
             raise FileNotFoundError("version lists no data parts")
+        if meta.get("partition_by"):  # folders of several parts cannot be read as one partitioned table
+            schema = StructType.fromJson(meta["schema"])  # a part without rows has no files to tell it
+            return reduce(DataFrame.unionByName,
+                          [self.spark.read.schema(schema).parquet(f"{self.path}/{p}") for p in parts])
         return self.spark.read.parquet(*[f"{self.path}/{p}" for p in parts])
 
     def latest(self, before: int | None = None) -> tuple[int | None, dict, DataFrame | None]:
@@ -73,12 +79,17 @@ class VersionedTable:
 
     def commit_append(self, version: int, base_meta: dict, rows: DataFrame,
                       meta: dict | None = None) -> DataFrame:
-        """Commit ``version`` as the parts of ``base_meta`` plus ``rows``; returns those as written."""
+        """Commit ``version`` as the parts of ``base_meta`` plus ``rows``; returns those as written.
+
+        A ``partition_by`` column in ``meta`` gives each of its values a folder.
+        """
         part = self._new_part(version)
-        rows.write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        by = (meta or {}).get("partition_by")
+        rows.write.mode("errorifexists").partitionBy(*[by] if by else []).parquet(f"{self.path}/{part}")
+        meta = {**(meta or {}), **({"schema": rows.schema.jsonValue()} if by else {})}
         write_text_file(self.spark, f"{self._dir(version)}/{COMMIT}",
-                        json.dumps({**(meta or {}), "parts": base_meta["parts"] + [part]}))
-        return self.spark.read.parquet(f"{self.path}/{part}")
+                        json.dumps({**meta, "parts": base_meta["parts"] + [part]}))
+        return self._read({**meta, "parts": [part]})
 
     def commit_parts(self, version: int, meta: dict) -> None:
         """Commit ``version`` as a list of parts that the caller has written and keeps in ``meta``."""
