@@ -25,7 +25,7 @@ def test_any_path_comes_back_exactly(spark):
     assert sorted((r.host, r.path, bytes(r.content)) for r in got) == sorted(rows)
     assert all(r.size == len(r.content) for r in got)
     assert os.listdir(os.path.dirname(root)) == [os.path.basename(root)]  # no draft is left
-    with pytest.raises(Exception, match="FileExistsError"):
+    with pytest.raises(FileExistsError):
         write_host_tree(df, root)
     empty = new_run_dir(spark, "no-trees")
     write_host_tree(df.limit(0), empty)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import configs as ops
 from vellum.session import new_run_dir
-from vellum.sources.files import read_host_tree, write_host_tree
+from vellum.sources.files import read_config_trees, read_host_tree, write_host_tree
 from vellum.sources.snapshot import write_report
 from vellum.sources.tables import read_table
 from vellum.sources.versioned import VersionedTable
@@ -253,7 +253,7 @@ def host_tree_patch_run(spark: SparkSession, trees: str, run_ts: dt.datetime = R
     copied over the hosts' files, another run has nothing to write.
     Returns the files written, read back: ``host, Path, content``.
     """
-    files = read_host_tree(spark, trees)
+    files = read_config_trees(spark, trees)
     out_dir = out_dir or new_run_dir(spark, "host_tree_patch_run")
     log = apply_run(spark, ops.timeout_patch_log(files, run_ts), out_dir, "dal_timeout_patch_log",
                     run_ts, "timeouts")

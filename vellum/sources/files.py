@@ -15,12 +15,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from vellum.sources.listing import below, one_spelling
 
@@ -76,66 +75,52 @@ def read_host_tree(spark: SparkSession, root: str, glob: str | None = None) -> D
                        F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "content")
 
 
-def write_host_tree(files: DataFrame, root: str) -> None:
-    """Write ``host, path, content`` rows as the files of a new tree at ``root``.
+def read_config_trees(spark: SparkSession, root: str) -> DataFrame:
+    """All files of the trees as :func:`read_host_tree`, but only configurations with their bytes.
 
-    Tasks write the files, in any number. The tree appears at ``root`` when all
-    are there, by one rename, or not at all. Rows that name the same file must be
-    equal. ``root`` must not exist; no rows give an empty folder.
+    The other files, libraries among them, are listed and never opened.
     """
-    files.sparkSession.dataSource.register(HostTree)
-    (files.select("host", "path", "content").write.format("host_tree").mode("append")
-     .option("root", root).option("draft", f"{root.rstrip('/')}.draft-{uuid.uuid4().hex}").save())
+    configs = read_host_tree(spark, root, glob="?*.[cC][oO][nN][fF][iI][gG]*")
+    others = read_host_tree(spark, root).filter(~F.lower("path").rlike(r"[^\\]\.config[^\\]*$"))
+    return configs.unionByName(others.withColumn("content", F.lit(None).cast("binary")))
 
 
-class HostTree(DataSource):
-    """Spark's view of a tree as a place to write to."""
+def _open(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    return arrow_fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
 
-    @classmethod
-    def name(cls) -> str:
-        return "host_tree"
 
-    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
-        return HostTreeWriter(self.options["root"], self.options["draft"])
+def write_host_tree(files: DataFrame, root: str) -> int:
+    """Write ``host, path, content`` rows as the files of a new tree at ``root``; returns their number.
 
+    Tasks write the files into a draft beside ``root``. The tree appears there by
+    one rename when all are written, or not at all. Rows that name the same file
+    must be equal. ``root`` must not exist; no rows give an empty folder.
+    """
+    draft = f"{root.rstrip('/')}.draft-{uuid.uuid4().hex}"
 
-@dataclass
-class Written(WriterCommitMessage):
-    files: int
-
-
-class HostTreeWriter(DataSourceWriter):
-    """Writes files into a draft beside the tree's place and moves it there at the end."""
-
-    def __init__(self, root: str, draft: str):
-        self.root, self.draft = root, draft
-
-    def _open(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
-        return arrow_fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
-
-    def write(self, rows: Iterator) -> Written:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of several attempts at a task, each writes whole files elsewhere and moves them in.
-        fs, draft = self._open(self.draft)
-        own, n = f"{draft}/attempts/{uuid.uuid4().hex}", 0
+        fs, folder = _open(draft)
+        own = f"{folder}/attempts/{uuid.uuid4().hex}"
         fs.create_dir(own)
-        for n, row in enumerate(rows, 1):
-            target = f"{draft}/tree/{tree_path(row.host, row.path)}"
-            with fs.open_output_stream(f"{own}/file") as out:
-                out.write(bytes(row.content or b""))
-            fs.create_dir(target.rpartition("/")[0])
-            fs.move(f"{own}/file", target)
-        return Written(n)
-
-    def commit(self, messages: list[Written | None]) -> None:
-        fs, draft = self._open(self.draft)
-        _, root = self._open(self.root)
-        fs.create_dir(f"{draft}/tree")
-        if fs.get_file_info(root).type != arrow_fs.FileType.NotFound:
-            raise FileExistsError(self.root)
-        fs.move(f"{draft}/tree", root)
-        fs.delete_dir(draft)
-
-    def abort(self, messages: list[Written | None]) -> None:
-        fs, draft = self._open(self.draft)
-        if fs.get_file_info(draft).type != arrow_fs.FileType.NotFound:
-            fs.delete_dir(draft)  # made by this very run
+        for batch in batches:
+            for host, path, content in zip(*(c.to_pylist() for c in batch.columns)):
+                target = f"{folder}/tree/{tree_path(host, path)}"
+                with fs.open_output_stream(f"{own}/file") as out:
+                    out.write(content or b"")
+                fs.create_dir(target.rpartition("/")[0])
+                fs.move(f"{own}/file", target)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["files"])
+
+    fs, folder = _open(draft)
+    target = _open(root)[1]
+    if fs.get_file_info(target).type != arrow_fs.FileType.NotFound:
+        raise FileExistsError(root)
+    fs.create_dir(f"{folder}/tree")
+    try:
+        n = (files.select("host", "path", F.col("content").cast("binary")).mapInArrow(write, "files long")
+             .agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0])
+        fs.move(f"{folder}/tree", target)
+    finally:
+        fs.delete_dir(folder)  # this run's own draft
+    return n
