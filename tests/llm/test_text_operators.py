@@ -27,7 +27,8 @@ def prose(n):
 
 BASE = [prose(RND.randint(30, 200)) for _ in range(40)]
 TEXTS = [*BASE, BASE[0], BASE[0] + " end", BASE[1].upper(), "", None, " \n\t ", "one", "Two words",
-         prose(20_000), "It's  <|endoftext|>\n\n x1 ▁ \U0001f600 ΣΣ \x1c.", "a" * 3000]
+         prose(20_000), "It's  <|endoftext|>\n\n x1 ▁ \U0001f600 ΣΣ \x1c.", "a" * 3000,
+         "x<|endoftext|>y <|ENDOFTEXT|> z", "<|startoftext|> a", "<|EndOfText|>"]
 ROWS = [(i, t, "x", 1) for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], "x", 1), (None, "no id", "x", 1)]
 SCHEMA = "doc_id long, text string, fingerprint string, row int"
 
@@ -115,7 +116,6 @@ def test_token_files_round_trip(spark, docs, none):
     from tokenizers import Tokenizer
     path, file = new_run_dir(spark, "tokens"), tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     token_files.write_token_files(docs, path, file, end_id=1)
     rows = token_files.read_token_files(spark, path).orderBy("start").collect()
     assert [r.doc_id for r in rows] == sorted((r[0] for r in ROWS), key=lambda i: (i is not None, i))
@@ -135,9 +135,12 @@ def test_packing_places_every_token_once(docs, none):
     from tokenizers import Tokenizer
     file = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(docs, file, capacity=256).collect()
-    lengths = sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in ROWS)
+    ids = {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t, *_ in ROWS}
+    for r in rows:
+        piece = np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4")
+        assert len(piece) == r.length and crc32(piece.tobytes()) == r.ids_crc32
+    lengths = sum(len(ids[i]) for i, *_ in ROWS)
     assert sum(r.length for r in rows) == lengths
     sequences = {}
     for r in rows:
@@ -219,6 +222,36 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.nearest(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_lists_are_read_only_as_far_as_needed():
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-40, 41, (64, 16))
+    x = (centres[np.arange(2048) % 64] + rng.integers(-2, 3, (2048, 16))).astype(np.float32)
+    lists, queries = vector_search.Lists(x), x[:20]
+    parts = vector_search._read_block(lists, queries, np.full(20, -np.inf), 11)
+    assert lists.entries_read < 0.7 * queries.size * len(x)  # clustered: far from the ends
+    q, c, s = (np.concatenate(p) for p in zip(*parts))
+    for i in range(20):
+        want = np.sort(x @ queries[i])[::-1][:11]
+        assert np.sort(s[q == i])[::-1][:11].tolist() == want.tolist()
+
+
+def test_blocks_and_groups_of_queries_give_the_same_neighbours(monkeypatch):
+    monkeypatch.setattr(vector_search, "ROWS", 90)
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    x = np.random.default_rng(8).integers(-9, 10, (700, 12))
+    x[100:400:3] = x[100]
+    ids = np.arange(700)[::-1].copy()
+    q, c, s = vector_search.best_matches(x[:30], x, np.arange(30), np.arange(700), ids, 15)
+    want = [(i, *min_id) for i in range(30) for min_id in sorted(
+        (-int(x[i] @ x[j]), int(ids[j])) for j in range(700) if j != i)[:15]]
+    assert [(int(a), -int(b), int(ids[j])) for a, j, b in zip(q, c, s)] == want
+
+
+def test_new_columns_never_hide_old_ones(docs):
+    with pytest.raises(ValueError, match="ids"):
+        pieces.encode_pieces(docs.withColumn("ids", F.lit(1)), tokenizer("piece_bpe_32k.model"))
+
+
 def test_language_model_counts_and_held_out_gain(spark, docs, none):
     from collections import Counter
     rows = language_model.score_texts(docs, F.coalesce(F.col("doc_id") % 4 != 1, F.lit(False))).collect()

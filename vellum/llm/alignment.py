@@ -9,7 +9,6 @@ order, slice the two id lists.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 from functools import cache
 from hashlib import sha256
@@ -37,7 +36,7 @@ class Aligner:
     """Encodes a text with a byte-level and a SentencePiece vocabulary and slices both at common ends."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.first = ByteEncoder(json.loads(byte_level))
+        self.first = ByteEncoder(byte_level, special=False)
         self.first_lengths = np.array([len(b) for b in self.first.token_bytes()])
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         proto = sentencepiece_model_pb2.ModelProto.FromString(pieces)

@@ -56,10 +56,13 @@ def per_text(docs: DataFrame, new: str, compute: Callable[[Sequence[str]], Seque
 
     ``new`` declares the columns; ``compute`` gets some hundred whole texts
     (NULL as the empty text) and returns one list or Arrow array per column.
-    All other columns pass through unchanged.
+    All other columns pass through unchanged; one named like a new column is an error.
     """
     kept = docs.drop(text).schema
     added = StructType.fromDDL(new)
+    clash = {n.lower() for n in kept.names} & {n.lower() for n in added.names}
+    if clash:
+        raise ValueError(f"rename these columns first, the result has its own: {sorted(clash)}")
     schema = to_arrow_schema(StructType(kept.fields + added.fields))
     names = kept.names
 

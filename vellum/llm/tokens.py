@@ -1,7 +1,8 @@
 """Fast exact token ids from tokenizer files, for whole documents in Spark tasks.
 
-Encoders return a text's ids as little-endian unsigned 32-bit integers, without
-special tokens; the special tokens' own strings count as ordinary text.
+Encoders return a text's ids as little-endian unsigned 32-bit integers. They add
+no special tokens; where a special token's own string stands in a text, it gives
+that token's id, as in the tokenizers library.
 """
 
 from __future__ import annotations
@@ -27,19 +28,33 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
+def _special(parts: dict) -> list[str]:
+    return [t["content"] for t in parts["added_tokens"]]
+
+
+def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class ByteEncoder:
-    """For plain byte-level BPE, whose ids are the merges' ranks: the rank-based library."""
+    """For plain byte-level BPE, whose ids are the merges' ranks: the rank-based library.
 
-    def __init__(self, parts: dict):
+    Without ``special``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, special: bool = True):
+        parts = json.loads(definition)
+        self.special = _special(parts) if special else []
+        self.tokenizer = Tokenizer.from_str(definition) if special else None
         vocabulary = parts["model"]["vocab"]
         merged = ["".join(m if isinstance(m, list) else m.split(" "))
                   for m in parts["model"]["merges"]]
         if any(vocabulary[m] != 256 + i for i, m in enumerate(merged)):
             raise ValueError("this vocabulary's ids do not follow the order of its merges")
-        special = {t["content"] for t in parts["added_tokens"]}
+        added = {*_special(parts)}
         back = {chr(letter): byte for byte, letter in _byte_letters().items()}
         ranks = {bytes(back[c] for c in piece): i for piece, i in vocabulary.items()
-                 if piece not in special}
+                 if piece not in added}
         self.ranked = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks,
                                         special_tokens={})
 
@@ -48,6 +63,8 @@ class ByteEncoder:
         return [self.ranked.decode_single_token_bytes(i) for i in range(self.ranked.n_vocab)]
 
     def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return _library_ids(self.tokenizer, text)
         return self.ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
@@ -59,8 +76,11 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.special = _special(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # A word in lower case may look like a special token that the text does not hold.
+        self.words = Tokenizer.from_str(definition)
+        self.words.encode_special_tokens = True
         self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
@@ -71,26 +91,22 @@ class WordEncoder(dict):
                 self.letters)
             ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
         else:
-            ids = self._whole(word)
+            ids = _library_ids(self.words, word)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                        "<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
         # Python and the tokenizer agree on lower case, normal form and white space
         # but for these few characters; such texts take the plain way.
         low = text.lower()
         if not text.isascii() and ("\u03a3" in text or not unicodedata.is_normalized("NFC", text)
                                    or not unicodedata.is_normalized("NFC", low)):
-            return self._whole(text)
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._whole(text)
+            return _library_ids(self.tokenizer, text)
+        if any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self.special)):
+            return _library_ids(self.tokenizer, text)
         return b"".join([self[w] for w in low.split()])
 
 
@@ -100,7 +116,7 @@ def _build(definition: str) -> ByteEncoder | WordEncoder:
     parts = json.loads(definition)
     cut, norm = parts["pre_tokenizer"] or {}, parts["normalizer"] or {}
     if cut.get("type") == "ByteLevel" and not cut["add_prefix_space"] and not norm:
-        return ByteEncoder(parts)
+        return ByteEncoder(definition)
     steps = cut.get("pretokenizers", [])
     kinds = {n["type"] for n in norm.get("normalizers", [])}
     if (kinds == {"NFC", "Replace", "Lowercase"} and steps[0].get("behavior") == "Removed"

@@ -1,14 +1,16 @@
 """Exact nearest vectors by inner product, reading sorted lists without random access.
 
 For every component, the candidates of a block are held in sorted order: a list
-that a query reads from its best end. After some depth, the components read so
-far give each candidate a lower and an upper bound of its score, as unread
-values lie between the list's end and the last value read. Candidates whose
-upper bound is below the k-th best score are out; the few left are resolved.
-If too many are left, the lists are read further, at last to their ends.
-
-Bounds of a whole block of queries are matrix products. Vectors hold whole
-numbers, and the products run in a float type that represents every sum exactly.
+that a query reads from its best end. Each entry read is added once to the score
+of its candidate. What is unread bounds the rest: a component not yet read lies
+between the last value read and the far end of its list. Candidates whose upper
+bound is below the k-th best score are out. Once few are left, none unseen among
+them, a query stops reading and their scores are completed; a query for which
+many stay possible reads on, at last to the ends of the lists.
+
+Queries of a block read together, so what a stretch of the lists adds to all
+scores is one matrix product over its entries. Vectors hold whole numbers, kept in
+a float type that represents every sum exactly.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from vellum.llm.common import settled
 
 #: Vectors in one task's share of the queries and of the candidates, at most (on average).
 SHARE = 32_768
-#: Candidates and queries that are compared in one matrix product.
+#: Candidates of one set of lists, and queries that read them together.
 ROWS, QUERIES = 4096, 512
-#: Shares of the lists that are read before the bounds are looked at.
-DEPTHS = (1 / 8, 1 / 3)
+#: Shares of the lists after which the bounds are looked at.
+DEPTHS = (1 / 16, 1 / 4, 1 / 2, 3 / 4, 1)
 
 
 def whole_vectors(df: DataFrame, vector: str, scale: float = 64.0) -> Column:
@@ -41,20 +43,61 @@ def _exact_type(a: np.ndarray, b: np.ndarray) -> type:
     return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
-def _survivors(q: np.ndarray, x: np.ndarray, ordered: np.ndarray, rank: np.ndarray, depth: int,
-               least: np.ndarray, k: int) -> np.ndarray:
-    """Which candidates (rows) may still be among a query's (columns) k best at this depth."""
-    n = len(x)
-    plus, minus = np.maximum(q, 0).T, np.minimum(q, 0).T
-    high, low = rank >= n - depth, rank < depth  # read from the top, from the bottom
-    top, bottom = ordered[n - 1 - depth], ordered[depth]  # the best values not read yet
-    # Read components count as they are. Unread ones are at best the next value in the
-    # list, at worst the value at its far end.
-    upper = np.where(high, x, top) @ plus + np.where(low, x, bottom) @ minus
-    lower = np.where(high, x, ordered[0]) @ plus + np.where(low, x, ordered[-1]) @ minus
-    if n > k:
-        least = np.maximum(least, np.partition(lower, n - k - 1, axis=0)[n - k - 1])
-    return upper >= least
+class Lists:
+    """A block of candidates, each component in ascending order, cut at the depths of reading."""
+
+    def __init__(self, x: np.ndarray):
+        self.x, n = x, len(x)
+        self.values = np.sort(x, axis=0)
+        rank = np.argsort(np.argsort(x, axis=0, kind="stable"), axis=0)
+        self.depths = sorted({int(n * share) for share in DEPTHS} - {0})
+        # Per depth: the entries that reading on to it adds, from the top and from the bottom of
+        # the lists (0 where a candidate has none), and which are still unread after it.
+        self.added, self.unread = [], []
+        for start, stop in zip([0, *self.depths], self.depths):
+            self.added.append([np.where((r >= start) & (r < stop), x, 0) for r in (n - 1 - rank, rank)])
+            self.unread.append([(r >= stop).astype(x.dtype) for r in (n - 1 - rank, rank)])
+        self.entries_read = 0
+
+    def read(self, scores: np.ndarray, queries: np.ndarray, step: int) -> None:
+        """Add the entries up to the next depth to ``scores``, from each query's best end."""
+        top, bottom = self.added[step]
+        scores += top @ np.maximum(queries, 0).T + bottom @ np.minimum(queries, 0).T
+        self.entries_read += (self.depths[step] - (self.depths[step - 1] if step else 0)) * queries.size
+
+    def bounds(self, scores: np.ndarray, queries: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that each candidate's score can be after reading to a depth."""
+        n, depth = len(self.x), self.depths[step]
+        if depth == n:
+            return scores, scores
+        plus, minus = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+        top, bottom = self.unread[step]
+        v = self.values[:, :, None]
+        upper = scores + top @ (v[n - 1 - depth] * plus) + bottom @ (v[depth] * minus)
+        lower = scores + top @ (v[0] * plus) + bottom @ (v[-1] * minus)
+        return lower, upper
+
+
+def _read_block(lists: Lists, queries: np.ndarray, least: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
+    """(query, candidate, score) of all candidates that may be among each query's ``k`` best."""
+    n, todo, found = len(lists.x), np.arange(len(queries)), []
+    scores = np.zeros((n, len(queries)), lists.x.dtype)
+    for step, depth in enumerate(lists.depths):
+        lists.read(scores, queries[todo], step)
+        lower, upper = lists.bounds(scores, queries[todo], step)
+        enough = least[todo]
+        if n > k:
+            enough = np.maximum(enough, np.partition(lower, n - k, axis=0)[n - k])
+        possible = upper >= enough  # an equal score may win by its smaller id
+        done = (possible.sum(axis=0) <= max(k, n // 16)) | (depth == n)
+        c, q = np.nonzero(possible[:, done])
+        q = todo[done][q]
+        exact = np.einsum("ij,ij->i", lists.x[c], queries[q]) if depth < n else scores[:, done][possible[:, done]]
+        found.append((q, c, exact.astype(np.int64)))
+        todo, scores = todo[~done], scores[:, ~done]
+        if not len(todo):
+            break
+    return found
 
 
 def best_matches(queries: np.ndarray, candidates: np.ndarray, query_rows: np.ndarray,
@@ -68,29 +111,12 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, query_rows: np.nda
     found = [np.zeros(0, np.int64)] * 3
     least = np.full(len(queries), -np.inf if kind != np.int64 else np.iinfo(np.int64).min)
     for start in range(0, len(candidates), ROWS):
-        x = candidates[start:start + ROWS]
-        ordered = np.sort(x, axis=0)
-        rank = np.argsort(np.argsort(x, axis=0, kind="stable"), axis=0)
+        lists = Lists(candidates[start:start + ROWS])
         parts = [found]
         for at in range(0, len(queries), QUERIES):
-            todo = np.arange(at, min(len(queries), at + QUERIES))
-            for depth in (*(int(len(x) * d) for d in DEPTHS), None):
-                if depth is None or not depth:
-                    scores = x @ queries[todo].T
-                    enough = np.partition(scores, -k - 1, axis=0)[-k - 1] if len(x) > k + 1 else least[todo]
-                    c, q = np.nonzero(scores >= np.maximum(least[todo], enough))
-                    parts.append([todo[q], c + start, scores[c, q].astype(np.int64)])
-                    break
-                # One more than k: the query itself may be among them.
-                may = _survivors(queries[todo], x, ordered, rank, depth, least[todo], k + 1)
-                few = may.sum(axis=0) <= len(x) // 16
-                c, q = np.nonzero(may[:, few])
-                q = todo[few][q]
-                exact = np.einsum("ij,ij->i", x[c], queries[q])
-                parts.append([q, c + start, exact.astype(np.int64)])
-                todo = todo[~few]
-                if not len(todo):
-                    break
+            # One more than k: the query itself may be among them.
+            parts += [(q + at, c + start, s) for q, c, s in _read_block(
+                lists, queries[at:at + QUERIES], least[at:at + QUERIES], k + 1)]
         q, c, s = (np.concatenate(p) for p in zip(*parts))
         other = query_rows[q] != rows[c]
         q, c, s = q[other], c[other], s[other]
