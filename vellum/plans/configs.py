@@ -253,8 +253,10 @@ def host_tree_patch_run(spark: SparkSession, trees: str, run_ts: dt.datetime = R
     copied over the hosts' files, another run has nothing to write.
     Returns the files written, read back: ``host, Path, content``.
     """
-    files = read_config_trees(spark, trees)
     out_dir = out_dir or new_run_dir(spark, "host_tree_patch_run")
+    # Many small files are slow to open; the run needs them several times.
+    read_config_trees(spark, trees).write.mode("errorifexists").parquet(f"{out_dir}/collected")
+    files = spark.read.parquet(f"{out_dir}/collected")
     log = apply_run(spark, ops.timeout_patch_log(files, run_ts), out_dir, "dal_timeout_patch_log",
                     run_ts, "timeouts")
     old = ops.config_files(files, log.select("host", "Path")).select("host", "Path", "content")
