@@ -7,7 +7,9 @@ per-table aggregates with the key filter pushed into every scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +35,32 @@ class CatalogTable:
     name: str
     frame: DataFrame
 
+    @property
+    def columns(self) -> T.StructType:
+        return self.frame.schema
 
-def catalog_frame(spark: SparkSession, tables: list[CatalogTable]) -> DataFrame:
+
+@dataclass(frozen=True)
+class UnopenedTable:
+    """A table whose columns are known; its files are looked up only when its data is used."""
+    database: str
+    schema: str
+    name: str
+    columns: T.StructType
+    read: Callable[[], DataFrame]
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self.read()
+
+
+AnyTable = CatalogTable | UnopenedTable
+
+
+def catalog_frame(spark: SparkSession, tables: list[AnyTable]) -> DataFrame:
     """One row per column of every table: its placement, name and Spark SQL type."""
     rows = [(t.database, t.schema, t.name, f.name, f.dataType.simpleString(), i + 1)
-            for t in tables for i, f in enumerate(t.frame.schema.fields)]
+            for t in tables for i, f in enumerate(t.columns.fields)]
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
@@ -65,12 +88,12 @@ def _key_col(df: DataFrame, column: str) -> str:
     raise KeyError(column)
 
 
-def tables_with_key(tables: list[CatalogTable], column: str,
-                    types: tuple[str, ...] = INTEGER_TYPES) -> list[CatalogTable]:
+def tables_with_key(tables: list[AnyTable], column: str,
+                    types: tuple[str, ...] = INTEGER_TYPES) -> list[AnyTable]:
     """The tables that carry an integer column of that name (any case)."""
     out = []
     for t in tables:
-        for f in t.frame.schema.fields:
+        for f in t.columns.fields:
             if f.name.lower() == column.lower() and f.dataType.simpleString() in types:
                 out.append(t)
                 break
@@ -80,7 +103,7 @@ def tables_with_key(tables: list[CatalogTable], column: str,
 UID_SEARCH_SCHEMA = "DatabaseName string, SchemaName string, TableName string, MatchCount bigint"
 
 
-def find_key(spark: SparkSession, tables: list[CatalogTable], value: int,
+def find_key(spark: SparkSession, tables: list[AnyTable], value: int,
              column: str = "uid") -> tuple[DataFrame, DataFrame]:
     """Rows holding ``value`` in the key column, per candidate table.
 
@@ -111,7 +134,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return parts[0]
 
 
-def locate_keys(ids: DataFrame, tables: list[CatalogTable], column: str = "uid") -> DataFrame:
+def locate_keys(ids: DataFrame, tables: list[AnyTable], column: str = "uid") -> DataFrame:
     """For a whole list of ids: (uid, TableName, MatchCount) where a table holds the id.
 
     Each table is first counted per key (partial aggregation absorbs hot

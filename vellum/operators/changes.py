@@ -15,6 +15,16 @@ def _removed(key, lo: int, hi: int):
     return key.isNotNull() & key.between(lo, hi)
 
 
+def in_key_range(df: DataFrame, lo: int, hi: int, column: str = "uid") -> DataFrame:
+    """The rows whose key lies in [lo, hi]."""
+    return df.filter(_removed(F.col(column), lo, hi))
+
+
+def outside_key_range(df: DataFrame, lo: int, hi: int, column: str = "uid") -> DataFrame:
+    """All other rows, those without a key included."""
+    return df.filter(~_removed(F.col(column), lo, hi))
+
+
 def purge_key_range(tables: list[tuple[str, DataFrame]], lo: int, hi: int,
                     column: str = "uid") -> tuple[dict[str, DataFrame], DataFrame]:
     """Remove keys in [lo, hi] from every table; returns (new tables, per-table counts).
@@ -24,7 +34,7 @@ def purge_key_range(tables: list[tuple[str, DataFrame]], lo: int, hi: int,
     new, parts = {}, []
     for name, df in tables:
         k = F.col(column)
-        new[name] = df.filter(~_removed(k, lo, hi))
+        new[name] = outside_key_range(df, lo, hi, column)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows_before"),
                             F.count_if(_removed(k, lo, hi)).alias("rows_removed"))
                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_removed"))

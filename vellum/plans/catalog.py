@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vellum.operators import catalog as ops
-from vellum.sources.listing import below, has_footer, list_files, parquet_rows
+from vellum.sources.listing import has_footer, list_files, parquet_rows, table_of_file
+from vellum.sources.schemas import kept_schemas, read_schemas
+from vellum.sources.snapshot import read_snapshot
 from vellum.sources.tables import (CATALOG_PREFIX, INSTALLATION_TABLES, declared_schema, read_table,
                                    stored_table, table_names, table_path)
 
@@ -20,25 +24,54 @@ PLACEMENT = {
 }
 
 
-def installation_catalog_tables(spark: SparkSession, root: str) -> list[ops.CatalogTable]:
-    """Every table found on storage, known or not, with the schema it has there."""
-    return [ops.CatalogTable(*PLACEMENT.get(name, SYSTEM_PLACE), name,
-                             stored_table(spark, root, name))
-            for name in table_names(spark, root)]
+def installation_catalog_tables(spark: SparkSession, root: str,
+                                store: str | None = None) -> list[ops.AnyTable]:
+    """Every table found on storage, known or not, with the schema it has there.
+
+    With a ``store`` folder the schemas are kept there, and only tables whose
+    files changed since are opened again. Tables of the session catalog have
+    their schemas in it already.
+    """
+    names = table_names(spark, root)
+    if store and not root.startswith(CATALOG_PREFIX):
+        schemas, _ = kept_schemas(spark, root, names, store)
+    else:
+        schemas = read_schemas(spark, root, names)
+
+    def reader(name: str) -> Callable[[], DataFrame]:
+        if root.startswith(CATALOG_PREFIX):
+            return lambda: stored_table(spark, root, name)
+        return lambda: spark.read.schema(schemas[name]).parquet(table_path(root, name))
+
+    return [ops.UnopenedTable(*PLACEMENT.get(n, SYSTEM_PLACE), n, schemas[n], reader(n))
+            for n in names]
 
 
-def find_columns(spark: SparkSession, root: str, column: str = "uid") -> DataFrame:
+def find_columns(spark: SparkSession, root: str, column: str = "uid",
+                 store: str | None = None) -> DataFrame:
     """Every column of that name across the installation's tables, with its type."""
-    cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root))
+    cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root, store))
     return ops.find_columns(cat, column)
 
 
-def key_tables(spark: SparkSession, root: str, column: str = "uid") -> DataFrame:
+def key_tables(spark: SparkSession, root: str, column: str = "uid",
+               store: str | None = None) -> DataFrame:
     """Tables carrying an integer key column of that name."""
-    cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root))
+    cat = ops.catalog_frame(spark, installation_catalog_tables(spark, root, store))
     return ops.key_tables(cat, column)
 
 
+def snapshot_key_search(spark: SparkSession, path: str, value: int, column: str = "uid") -> DataFrame:
+    """Rows holding ``value`` in the key column, per table of a snapshot.
+
+    Snapshots carry a Bloom filter of each key column, so parts of the files that
+    lack the value are not read even where its neighbours are all around.
+    """
+    tables = [ops.CatalogTable(*PLACEMENT.get(n, SYSTEM_PLACE), n, df)
+              for n, df in read_snapshot(spark, path).items()]
+    return ops.find_key(spark, tables, value, column)[0]
+
+
 def uid_search_with_candidates(spark: SparkSession, root: str, value: int = 3,
                                column: str = "uid") -> tuple[DataFrame, DataFrame]:
     """Key search; returns (matches per table, candidate tables)."""
@@ -72,7 +105,7 @@ def installation_table_sizes(spark: SparkSession, root: str,
     if not paths:
         none = "table_name string, size bigint, rows bigint, readable boolean"
         return ops.stored_footprint(spark.createDataFrame([], none), wanted)
-    name = F.regexp_extract(below(spark, F.col("file"), root), r"^([^/]*)\.parquet(/|$)", 1)
+    name = table_of_file(spark, F.col("file"), root)
     files = (list_files(spark, *paths).join(parquet_rows(spark, *paths), "file", "left")
              .select("file", name.alias("table_name"), "size", F.coalesce("rows", F.lit(0)).alias("rows")))
     # A file without rows is empty or broken; there are few of them.

@@ -16,8 +16,8 @@ from vellum.operators import catalog as catalog_ops
 from vellum.operators.catalog import _union_all
 from vellum.plans.catalog import installation_catalog_tables
 from vellum.session import new_run_dir
-from vellum.sources.snapshot import read_snapshot, write_snapshot
-from vellum.sources.tables import read_table
+from vellum.sources.snapshot import Amended, read_snapshot, write_snapshot
+from vellum.sources.tables import CATALOG_PREFIX, read_table, table_path
 
 # User-keyed tables of the purge, in deletion order: the account itself last.
 PURGE_TABLES = ["account_roles", "account_groups", "accounts"]
@@ -34,16 +34,40 @@ def _none_left(held) -> Callable[[dict[str, DataFrame]], None]:
     return verify
 
 
+#: Beyond this many files to replace, a table is written anew instead of listing them.
+MOST_REPLACED = 10_000
+
+
+def without_rows(root: str, name: str, df: DataFrame, removed: Callable[[DataFrame], DataFrame],
+                 left: Callable[[DataFrame], DataFrame]) -> DataFrame | Amended:
+    """The table without some rows, of which only files that hold such rows are rewritten.
+
+    ``removed`` and ``left`` split rows of the table ``df`` in two. Tables of the session
+    catalog are written whole, because their files are managed there.
+    """
+    if root.startswith(CATALOG_PREFIX):
+        return left(df)
+    file = "_metadata.file_path"
+    held = removed(df.select("*", F.col(file).alias("__file"))).select("__file").distinct()
+    files = [f for (f,) in held.limit(MOST_REPLACED + 1).collect()]
+    if len(files) > MOST_REPLACED:
+        return left(df)
+    return Amended(table_path(root, name), files, left(df.filter(F.col(file).isin(files))))
+
+
 def purge_uid_range(spark: SparkSession, root: str, lo: int = PURGE_RANGE[0],
                     hi: int = PURGE_RANGE[1], out_base: str | None = None,
                     tables: list[str] | None = None) -> DataFrame:
     """Remove uids in [lo, hi] from every user-keyed table, as one new snapshot.
 
-    Returns per-table counts. The written tables are searched for any id in
-    the range before the snapshot becomes visible.
+    Files without such ids are taken over as they are. Returns per-table counts.
+    The new state is searched for any id in the range before the snapshot
+    becomes visible.
     """
-    names = tables or PURGE_TABLES
-    new, counts = ops.purge_key_range([(n, read_table(spark, root, n)) for n in names], lo, hi)
+    old = [(n, read_table(spark, root, n)) for n in tables or PURGE_TABLES]
+    _, counts = ops.purge_key_range(old, lo, hi)
+    new = {n: without_rows(root, n, df, lambda rows: ops.in_key_range(rows, lo, hi),
+                           lambda rows: ops.outside_key_range(rows, lo, hi)) for n, df in old}
     write_snapshot(spark, new, out_base or new_run_dir(spark, "purge_uid_range"),
                    verify=_none_left(lambda df: df.filter(F.col("uid").between(lo, hi))))
     return counts
@@ -62,7 +86,10 @@ def purge_inactive_accounts(spark: SparkSession, root: str,
            .select(F.col("uid").alias("purged")).distinct())
     before = {t.name: t.frame for t in found}
     path = write_snapshot(
-        spark, {n: df.join(ids, df["uid"] == ids["purged"], "left_anti") for n, df in before.items()},
+        spark, {n: without_rows(root, n, df,
+                                lambda rows: rows.join(ids, rows["uid"] == ids["purged"], "left_semi"),
+                                lambda rows: rows.join(ids, rows["uid"] == ids["purged"], "left_anti"))
+                for n, df in before.items()},
         out_base or new_run_dir(spark, "purge_inactive_accounts"),
         verify=_none_left(lambda df: df.join(ids, df["uid"] == ids["purged"], "left_semi")))
     after = read_snapshot(spark, path)

@@ -24,6 +24,12 @@ def below(spark: SparkSession, uri: Column, root: str) -> Column:
     return F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?\Q" + folder + r"\E/+", "")
 
 
+def table_of_file(spark: SparkSession, uri: Column, root: str) -> Column:
+    """The table that a file belongs to: ``x`` for ``<root>/x.parquet`` and all files below it."""
+    name = F.regexp_extract(below(spark, uri, root), r"^([^/]*)\.parquet(/|$)", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     """``file, size`` of every file below the paths, subfolders and empty files included.
 

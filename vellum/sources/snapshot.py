@@ -6,6 +6,14 @@ it, then a completion marker is written last. Readers only accept snapshots
 that carry the marker, so a set of tables appears whole or not at all, and a
 job that dies mid-write leaves nothing a reader would pick up. Inputs are
 never written over.
+
+A change that touches few files of a large table need not copy the others: the
+snapshot then refers to the old folder, names the files that no longer count,
+and holds only the rows that replace them (:class:`Amended`). The old folder
+must stay as long as the snapshot is in use.
+
+Key columns get a Bloom filter in every file written here, so that a search for
+one key skips the parts of the files that lack it.
 """
 
 from __future__ import annotations
@@ -13,12 +21,29 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKER = "_SNAPSHOT_COMPLETE"
 
+#: Columns that rows are looked up by.
+KEY_COLUMNS = ("uid",)
+
+
+@dataclass(frozen=True)
+class Amended:
+    """A table's new state: the folder ``base`` without the files ``replaced``, plus ``rows``.
+
+    Files are named as in ``_metadata.file_path``.
+    """
+    base: str
+    replaced: list[str]
+    rows: DataFrame
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as its object."""
@@ -72,7 +97,14 @@ def new_snapshot_path(base: str) -> str:
     return f"{base.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str,
+def key_filters(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> dict[str, str]:
+    """Writer options that give the key columns of ``df`` Bloom filters fitted to their values."""
+    wanted = {k.lower() for k in keys}
+    found = {f"parquet.bloom.filter.enabled#{c}": "true" for c in df.columns if c.lower() in wanted}
+    return {**found, "parquet.bloom.filter.adaptive.enabled": "true"} if found else {}
+
+
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame | Amended], base: str,
                    counts: dict[str, int] | None = None,
                    verify: Callable[[dict[str, DataFrame]], None] | None = None) -> str:
     """Write all tables into a new snapshot folder below ``base``; marker last.
@@ -82,16 +114,32 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     written; if it raises, the snapshot never becomes visible.
     """
     path = new_snapshot_path(base)
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    if verify is not None:
-        verify({name: spark.read.parquet(f"{path}/{name}") for name in tables})
-    meta = {"tables": list(tables), "counts": counts or {},
+    amended = {}
+    for name, table in tables.items():
+        df = table
+        if isinstance(table, Amended):
+            df = table.rows
+            amended[name] = {"base": table.base, "replaced": table.replaced,
+                             "schema": df.schema.jsonValue()}
+        df.write.mode("errorifexists").options(**key_filters(df)).parquet(f"{path}/{name}")
+    meta = {"tables": list(tables), "counts": counts or {}, "amended": amended,
             "written_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    if verify is not None:
+        verify(_read_tables(spark, path, meta))
     write_text_file(spark, f"{path}/{MARKER}", json.dumps(meta))
     return path
 
 
+def _read_tables(spark: SparkSession, path: str, meta: dict) -> dict[str, DataFrame]:
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in meta["tables"]}
+    for name, change in meta.get("amended", {}).items():
+        kept = spark.read.schema(StructType.fromJson(change["schema"])).parquet(change["base"])
+        if change["replaced"]:  # a condition on the file's name keeps it out of the scan
+            kept = kept.filter(~F.col("_metadata.file_path").isin(change["replaced"]))
+        tables[name] = tables[name].unionByName(kept)
+    return tables
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{MARKER}")
 
@@ -101,7 +149,7 @@ def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete snapshot at {path}")
     meta = json.loads(read_text_file(spark, f"{path.rstrip('/')}/{MARKER}"))
-    return {name: spark.read.parquet(f"{path}/{name}") for name in meta["tables"]}
+    return _read_tables(spark, path, meta)
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> str | None:
