@@ -46,11 +46,11 @@ def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = No
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Licence phrases and notices of each document: places, labels and the best match."""
+    """Licence phrases, notices and texts of each document: places, labels and the best match."""
     found = licenses.scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
     starts = F.transform("phrases", lambda p: p.first_word)
     base = F.transform("phrases", lambda p: p.label)
-    every = F.concat("phrases", "notices")
+    every = F.concat("phrases", "notices", "texts")
 
     def joined(labels):
         return F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
