@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from vellum.llm import (fingerprints, language_model, licenses, near_duplicates, packing, pieces,
+from vellum.llm import (common, fingerprints, language_model, licenses, near_duplicates, packing, pieces,
                         quality, repeated_lines, token_files, vector_search)
 from vellum.session import new_run_dir
 
@@ -266,3 +266,13 @@ def test_language_model_counts_and_held_out_gain(spark, docs, none):
         assert r.train_tokens == total and r.base_score == pytest.approx(base) and r.score < 0
     assert language_model.score_texts(none, F.lit(True)).collect() == []
     assert language_model.score_texts(docs, F.lit(False)).count() == len(ROWS)
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark):
+    rows = spark.range(20_000).selectExpr("id bucket", "xxhash64(id) map", "'x' `a b`")
+    for n in (0, 1, 500, 20_000):
+        keys = spark.range(n).select(F.xxhash64("id"))
+        possible, others = common.split_by_keys(rows, F.col("map"), keys)
+        found, rest = ({r.bucket for r in x.collect()} for x in (possible, others))
+        assert set(range(n)) <= found and found | rest == set(range(20_000)) and not found & rest
+        assert possible.columns == others.columns == rows.columns and len(found) <= 1.1 * n

@@ -26,6 +26,31 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Most bits of the map that :func:`split_by_keys` sends to all tasks: 32 MB.
+MOST_BITS = 2 ** 28
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be among ``keys``, and rows whose key surely is not; nothing is shuffled.
+
+    ``key`` is a hash (long), ``keys`` one column of such hashes. They are marked
+    in a map of bits that grows with their number up to ``MOST_BITS``. Where the
+    map is full, more rows count as possible ones, and the caller's join decides.
+    """
+    bits = min(MOST_BITS, 2 ** max(20, (16 * keys.count()).bit_length()))
+    marked = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(bits)).alias("bit"))
+    maps = settled(marked.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map")))
+    bit = F.pmod(key, F.lit(bits))
+    columns = F.struct(*[F.col(f"`{c}`") for c in rows.columns])  # no column can clash with the map's
+    met = rows.select(columns.alias("row"), F.bitmap_bucket_number(bit).alias("bucket"),
+                      F.bitmap_bit_position(bit).alias("at")).join(F.broadcast(maps), "bucket", "left")
+    byte = "cast(conv(hex(substring(map, cast(at div 8 as int) + 1, 1)), 16, 10) as int)"
+    held = F.expr(f"coalesce(shiftright({byte}, cast(at % 8 as int)) & 1 = 1, false)")
+    met = met.select("row", held.alias("held"))
+    return met.filter("held").select("row.*"), met.filter("NOT held").select("row.*")
+
+
 def id_remainder(doc_id: str, divisor: int) -> Column:
     """CRC-32 of an id as text, modulo ``divisor``; a NULL id counts as empty text."""
     text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.common import per_text, settled
+from vellum.llm.common import per_text, settled, split_by_keys
 from vellum.operators.components import connected_components
 
 BITS = 64
@@ -181,13 +181,17 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 2, shingle: int = 3) ->
     The document with the smallest id stays (then the smallest text hash). Of
     rows that repeat an id and a text, one stays.
     """
-    keep = (near_duplicate_groups(docs, radius, shingle).filter("first")
-            .select(F.coalesce("doc_id", F.lit(0)).alias("kept_id"),
-                    F.col("doc_id").isNull().alias("kept_null"),
-                    F.col("text_hash").alias("kept_hash")).distinct())
-    keys = [F.coalesce("doc_id", F.lit(0)).alias("kept_id"),
-            F.col("doc_id").isNull().alias("kept_null"), F.xxhash64("text").alias("kept_hash")]
-    names = ["kept_id", "kept_null", "kept_hash"]
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_text")
+    groups = (near_duplicate_groups(docs, radius, shingle)
+              .groupBy(id_text, F.col("doc_id").isNull().alias("no_id"), "text_hash")
+              .agg(F.bool_or("first").alias("stays"), F.count("*").alias("copies")))
+    # Texts that neither go nor repeat stay where they are; only the others are looked at.
+    doubtful = settled(groups.filter("copies > 1 OR NOT stays"))
+    keys = [id_text, F.col("doc_id").isNull().alias("no_id"), F.xxhash64("text").alias("text_hash")]
+    names = ["id_text", "no_id", "text_hash"]
+    possible, others = split_by_keys(docs, F.xxhash64(*keys), doubtful.select(F.xxhash64(*names)))
     # The table's own columns travel in a struct, so that none can clash with the keys.
-    rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(keep, names, "left_semi").dropDuplicates(names).select("row.*")
+    rows = possible.select(*keys, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    gone = doubtful.filter("NOT stays").select(*names)
+    kept = rows.join(gone, names, "left_anti").dropDuplicates(names).select("row.*")
+    return kept.union(others)

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.common import settled
+from vellum.llm.common import settled, split_by_keys
 
 
 def _window_hashes(lines: Column, window: int) -> Column:
-    """A hash of each run of ``window`` lines; NULL where all of them are blank."""
+    """Two hashes of each run of ``window`` lines; NULL where all of them are blank.
+
+    With 128 bits, even 10^15 windows hold no two different ones that look equal.
+    """
     def one(i: Column) -> Column:
         run = [F.get(lines, i + k) for k in range(window)]
-        return F.when(F.concat(*[F.trim(x) for x in run]) != "", F.xxhash64(*run))
+        return F.when(F.concat(*[F.trim(x) for x in run]) != "",
+                      F.struct(F.xxhash64(*run), F.xxhash64(F.lit("second"), *run)))
 
     last = F.size(lines) - window
     # "last" uses the lines a second time, so they are split once, not for every window.
@@ -30,14 +34,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, removed: str | None =
     ``docs`` needs ``doc_id`` and ``text``; all columns stay, and ``removed``
     names an extra one for the number of lines taken out. The occurrence with the
     smallest id (then text hash, then position) stays; within one document, too,
-    only the first does. Lines are compared exactly. Texts shorter than the window,
+    only the first does. Lines are compared to the last character. Texts shorter than the window,
     NULL and empty texts are unchanged, and a document of which nothing new is left
     becomes an empty text. Rows that repeat both id and text are treated as one, so
     they keep the same lines. An empty table gives no rows.
 
     A passage that a third of all documents share costs no more than others:
     occurrences are counted with partial sums, and the join that finds the later
-    ones can be split anywhere.
+    ones can be split anywhere. Only texts that lose lines are shuffled.
     """
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_text"),
            F.xxhash64("text").alias("text_hash")]
@@ -53,9 +57,12 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, removed: str | None =
     covered = (windows.join(settled(repeated), "hash").filter(~place.eqNullSafe(F.col("first")))
                .groupBy("id_text", "text_hash").agg(F.collect_set("at").alias("starts")))
 
+    covered = settled(covered)
+    cut_texts, whole = split_by_keys(docs, F.xxhash64(*key), covered.select(
+        F.xxhash64("id_text", "text_hash")))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(*key, F.struct(*columns).alias("row"))  # no column can clash with a key
-    joined = rows.join(settled(covered), ["id_text", "text_hash"], "left")
+    rows = cut_texts.select(*key, F.struct(*columns).alias("row"))  # no column can clash with a key
+    joined = rows.join(covered, ["id_text", "text_hash"], "left")
     lines = F.split("row.text", "\n")
     gone = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
@@ -67,4 +74,5 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, removed: str | None =
     if removed:
         n = F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
         out.append(n.cast("long").alias(removed))
-    return joined.select(*out)
+        whole = whole.select(*columns, F.lit(0).cast("long").alias(removed))
+    return joined.select(*out).union(whole)
