@@ -38,8 +38,8 @@ BLOCKS = ("part int, block int, dictionary string, first_id long, last_id long,
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, texts: int = 1000,
                      samples: int = 4000, size: int = 65536) -> bytes:
-    """A dictionary for serialized ids, from a bounded sample: the ``texts`` documents whose
-    text hashes are smallest, of which ``samples`` runs of ``SAMPLE_BYTES`` are used.
+    """A dictionary for serialized ids, from a bounded sample: the ``texts`` different texts
+    with the smallest hashes, of which ``samples`` runs of ``SAMPLE_BYTES`` are used.
 
     Empty if there is too little text to train one; frames then stand alone.
     """
@@ -52,8 +52,13 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, texts: int = 1000,
                 cut = [ids[i:i + SAMPLE_BYTES] for i in range(0, len(ids), SAMPLE_BYTES)]
                 yield pa.RecordBatch.from_arrays([pa.array(cut, pa.binary())], names=["ids"])
 
-    chosen = docs.select("text").orderBy(F.xxhash64("text")).limit(texts)
-    rows = (chosen.mapInArrow(run, "ids binary").orderBy(F.xxhash64("ids")).limit(samples).collect())
+    # Only hashes and ids are compared to choose the texts; one row stands for all copies.
+    own = docs.select(F.xxhash64("text").alias("own_hash"), "doc_id", "text")
+    chosen = (own.groupBy(F.col("own_hash").alias("hash")).agg(F.min("doc_id").alias("least"))
+              .orderBy("hash").limit(texts))
+    same = (F.col("own_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("least"))
+    picked = own.join(F.broadcast(chosen), same, "left_semi").dropDuplicates(["own_hash"]).select("text")
+    rows = (picked.mapInArrow(run, "ids binary").orderBy(F.xxhash64("ids")).limit(samples).collect())
     try:
         return zstandard.train_dictionary(size, [bytes(r.ids) for r in rows]).as_bytes()
     except zstandard.ZstdError:
