@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vellum.plans import configs
 from vellum.session import new_run_dir
-from vellum.sources.files import read_host_tree, write_host_tree
+from vellum.sources.files import read_config_trees, read_host_tree, write_host_tree
 from vellum.sources.tables import read_table
 
 PATHS = ["C:\\a.txt", "C:\\_hidden\\.x", "C:\\a\\\\b", "\\\\server\\share\\f", "relative\\f", "plain", "c:\\A.txt",
@@ -32,6 +32,29 @@ def test_any_path_comes_back_exactly(spark):
     assert read_host_tree(spark, empty).collect() == []
 
 
+def test_the_driver_holds_no_list_of_the_files(spark):
+    root = new_run_dir(spark, "many-files")
+    write_host_tree(spark.range(200).select(
+        F.concat(F.lit("h"), F.col("id") % 50).alias("host"), F.concat(F.lit("C:\\"), "id").alias("path"),
+        F.lit(b"x").alias("content")), root)
+    for read in (read_host_tree, read_config_trees):
+        files = read(spark, root)
+        assert files.inputFiles() == []
+        assert files.count() == 200
+
+
+def test_a_store_that_only_spark_opens_reads_alike(spark):
+    root = new_run_dir(spark, "store").removeprefix("file:")
+    for name in ("h/C/a.config", "h/C/x/b.txt.gz", "h/C/empty.config", "h/C/.hidden", "h/C/_hidden/c", "h/D/_k=1"):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as file:
+            file.write(b"" if "empty" in name else name.encode())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trees.link./in", f"file://{root}")
+    for read in (read_host_tree, read_config_trees):
+        got, same = (sorted(map(tuple, read(spark, r).collect())) for r in (root, "viewfs://trees/in"))
+        assert got == same and [r[1] for r in got] == ["C:\\a.config", "C:\\empty.config", "C:\\x\\b.txt.gz", "D:\\_k=1"]
+
+
 def test_a_failed_run_shows_nothing(spark):
     root = new_run_dir(spark, "failed-trees")
     df = spark.range(20).select(
