@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vellum.llm import (common, fingerprints, language_model, licenses, near_duplicates, packing, pieces,
-                        quality, repeated_lines, token_files, vector_search)
+                        quality, repeated_lines, token_files, tokens, vector_search)
 from vellum.session import new_run_dir
 
 RND = random.Random(3)
@@ -131,6 +131,40 @@ def test_token_files_round_trip(spark, docs, none):
     assert token_files.read_token_files(spark, empty).collect() == []
 
 
+def test_new_words_cost_no_more_than_known_ones():
+    from time import process_time
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.encoder_for(f.read())
+    text = " ".join("".join(RND.choices("aeinorstlé", k=9)) + RND.choice(["", ",", "!?", "'s", "-1"])
+                    for _ in range(30_000))
+    took = []
+    for _ in range(4):
+        start = process_time()
+        ids = encoder.encode(text)
+        took.append(process_time() - start)
+    assert took[0] < 4 * min(took)
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_vocabularies_in_another_order_give_the_same_tokens():
+    """Ids that do not rank the merges, and letters newer than Python's own tables."""
+    import json
+
+    from tokenizers import Tokenizer
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        parts = json.load(f)
+    texts = [t or "" for t in TEXTS[:5] + TEXTS[-5:]] + ["x\u1c89b \ua7cb1, it's 12!?", "don't--stop ..."]
+    for turned in (False, True):
+        if turned:
+            last = len(parts["model"]["vocab"]) - 1
+            parts["model"]["vocab"] = {p: last - i for p, i in parts["model"]["vocab"].items()}
+        definition = json.dumps(parts)
+        encoder, plain = tokens.WordEncoder(definition), Tokenizer.from_str(definition)
+        for text in texts:
+            ids = plain.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def test_packing_places_every_token_once(docs, none):
     from tokenizers import Tokenizer
     file = tokenizer("byte_bpe_50k.json")

@@ -10,13 +10,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from string import punctuation
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; all are forgotten at once beyond that.
-REMEMBERED = 1_000_000
 #: How byte-level tokenizers without an own pattern cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,6 +31,11 @@ def _special(parts: dict) -> list[str]:
     return [t["content"] for t in parts["added_tokens"]]
 
 
+def _merged(model: dict) -> list[str]:
+    """What the merges make, in their order."""
+    return ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+
+
 def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -47,9 +51,7 @@ class ByteEncoder:
         self.special = _special(parts) if special else []
         self.tokenizer = Tokenizer.from_str(definition) if special else None
         vocabulary = parts["model"]["vocab"]
-        merged = ["".join(m if isinstance(m, list) else m.split(" "))
-                  for m in parts["model"]["merges"]]
-        if any(vocabulary[m] != 256 + i for i, m in enumerate(merged)):
+        if any(vocabulary[m] != 256 + i for i, m in enumerate(_merged(parts["model"]))):
             raise ValueError("this vocabulary's ids do not follow the order of its merges")
         added = {*_special(parts)}
         back = {chr(letter): byte for byte, letter in _byte_letters().items()}
@@ -68,35 +70,44 @@ class ByteEncoder:
         return self.ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
-class WordEncoder(dict):
-    """For lower-case BPE that drops white space: each distinct word is encoded once.
+class WordEncoder:
+    """For lower-case BPE that drops white space and marks where words end: the rank-based library.
 
-    The dictionary maps a word, without white space and in lower case, to its ids.
+    A blank after each word stands for the mark. It joins the word's last byte
+    before anything else merges, as those pairs have the lowest ranks.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
-        self.special = _special(json.loads(definition))
+        parts = json.loads(definition)
+        self.special = _special(parts)
         self.tokenizer = Tokenizer.from_str(definition)
-        # A word in lower case may look like a special token that the text does not hold.
-        self.words = Tokenizer.from_str(definition)
-        self.words.encode_special_tokens = True
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".,;:!?|%$&*#-" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # letters and punctuation never merge
-        elif word.isalpha():
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(
-                self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        else:
-            ids = _library_ids(self.words, word)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        self.cut = self.tokenizer.pre_tokenizer[0].pre_tokenize_str
+        self.ranked = self._ranked(parts["model"], {*self.special})
+
+    @staticmethod
+    def _ranked(model: dict, added: set[str]) -> tiktoken.Encoding | None:
+        """None if the ids do not rank the merges; the tokenizers library then encodes all texts."""
+        vocabulary, mark = model["vocab"], model["end_of_word_suffix"]
+        letters = {chr(letter): byte for byte, letter in _byte_letters().items()}
+        if not mark or any(c not in vocabulary or c + mark not in vocabulary for c in letters):
+            return None
+        order = [max(vocabulary[c + mark] for c in letters), *(vocabulary[m] for m in _merged(model))]
+        if order != sorted({*order}):
+            return None
+        ranks = {}
+        for piece, i in vocabulary.items():
+            if piece not in added:
+                bare = piece.removesuffix(mark)
+                ranks[bytes(letters[c] for c in bare) + b" " * (bare != piece)] = i
+        return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def _pieces(self, word: str) -> str:
+        bare = word.rstrip(punctuation)
+        if not bare or bare.isalpha():  # letters and punctuation are a piece each
+            return f"{bare} {word[len(bare):]}"
+        if not word.isascii():  # the library knows the case of newer letters too
+            word = self.tokenizer.normalizer.normalize_str(word)
+        return " ".join([piece for piece, _ in self.cut(word)])
 
     def encode(self, text: str) -> bytes:
         # Python and the tokenizer agree on lower case, normal form and white space
@@ -105,9 +116,10 @@ class WordEncoder(dict):
         if not text.isascii() and ("\u03a3" in text or not unicodedata.is_normalized("NFC", text)
                                    or not unicodedata.is_normalized("NFC", low)):
             return _library_ids(self.tokenizer, text)
-        if any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self.special)):
+        if not self.ranked or any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *self.special)):
             return _library_ids(self.tokenizer, text)
-        return b"".join([self[w] for w in low.split()])
+        words = [w if w.isalpha() else self._pieces(w) for w in low.split()]
+        return np.array(self.ranked.encode_ordinary(" ".join(words) + " "), "<u4").tobytes()
 
 
 def _build(definition: str) -> ByteEncoder | WordEncoder:
